@@ -68,9 +68,9 @@ def tuning_rows(log: DataFrame, min_fields: int = 6) -> DataFrame:
     )
 
 
-def power_rows(log: DataFrame) -> DataFrame:
+def power_rows(log: DataFrame, min_fields: int = 6) -> DataFrame:
     """Usable code-101 rows with ``power_state`` (last value, verbatim)."""
-    ev = select_events(log, [POWER], min_fields=6)
+    ev = select_events(log, [POWER], min_fields=min_fields)
     return ev.select("line_id", "received_at", "device_id", text_last("attrs", "PowerState").alias("power_state"))
 
 
@@ -85,20 +85,20 @@ def purchase_rows(log: DataFrame, min_fields: int = 5) -> DataFrame:
     )
 
 
-def button_rows(log: DataFrame) -> DataFrame:
+def button_rows(log: DataFrame, min_fields: int = 6) -> DataFrame:
     """Usable code-107 rows with ``button_name`` (last non-empty value)."""
-    ev = select_events(log, [BUTTON], min_fields=6)
+    ev = select_events(log, [BUTTON], min_fields=min_fields)
     return ev.select("line_id", "received_at", "device_id", text_last_nonempty("attrs", "ButtonName").alias("button_name"))
 
 
 def recording_rows(log: DataFrame, min_fields: int = 5, guarded: bool = True, codes=RECORDING) -> DataFrame:
-    """Usable recording rows with ``program_id``, ``duration_secs`` and ``frequency``."""
+    """Usable recording rows with ``program_id``, ``duration_secs``, ``frequency`` and ``guarded``."""
     ev = select_events(
         log, codes, min_fields=min_fields, guarded=guarded,
         columns=("line_id", "received_at", "device_id", "event_code"),
     )
     return ev.select(
-        "line_id", "received_at", "device_id", "event_code",
+        "line_id", "received_at", "device_id", "event_code", F.col("payload").contains("<d>").alias("guarded"),
         text_last("attrs", "ProgramId").alias("program_id"),
         int_last_nonempty("attrs", "DurationSecs").alias("duration_secs"),
         text_last_nonempty("attrs", "Frequency").alias("frequency"),
