@@ -1,0 +1,47 @@
+"""A folder of Parquet snapshots, one ``version=N`` partition per committed write.
+
+This is how the current-state tables (latest registry version per device, the
+de-duplicated decoded log) are kept without a table format: every upsert
+appends a new version and readers take the highest one.  Appending never
+removes files, so a failed or repeated run cannot damage an earlier version,
+and an old version stays readable until an operator prunes it.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"/version=(\d+)/")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions under ``path``, oldest first; ``[]`` when nothing was written yet."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+
+
+def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The newest version under ``path`` without its version column, or None."""
+    found = versions(spark, path)
+    if not found:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, version BIGINT")
+    return reader.parquet(path).where(F.col("version") == found[-1]).drop("version")
+
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Append ``df`` as the next version under ``path`` and return its number."""
+    spark = df.sparkSession
+    found = versions(spark, path)
+    number = (found[-1] + 1) if found else 1
+    writer = df.withColumn("version", F.lit(number).cast("bigint")).write.mode("append")
+    writer.partitionBy("version", *(partition_by or [])).parquet(path)
+    return number
