@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from boxlog.session import local_path
+
 BOX_LOG_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -86,8 +88,17 @@ def read_box_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_box_log(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw activity log read as a stream of newly landed Parquet files."""
+    """The raw activity log read as a stream of newly landed Parquet files.
+
+    The log is normally a folder that collectors keep adding files to.  When
+    it is a single file, the stream watches ``tables_dir`` and picks that
+    file by name.
+    """
     reader = spark.readStream.schema(BOX_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, "box_log"))
+    path = table_path(tables_dir, "box_log")
+    local = local_path(path)
+    if local is not None and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
+    return reader.parquet(path)

@@ -1,47 +1,71 @@
 """A folder of Parquet snapshots, one ``version=N`` partition per committed write.
 
-This is how the current-state tables (latest registry version per device, the
-de-duplicated decoded log) are kept without a table format: every upsert
-appends a new version and readers take the highest one.  Appending never
-removes files, so a failed or repeated run cannot damage an earlier version,
-and an old version stays readable until an operator prunes it.
+This is how current-state tables (latest registry version per device, the
+running results of streaming aggregations) are kept without a table format:
+every write appends a new version and readers take the highest committed one.
+A version counts as committed once its marker row exists under ``_commits``,
+which is written only after the data, so a write that dies half-way is never
+read.  Appending never removes files, so a failed or repeated run cannot
+damage an earlier version, and old versions stay readable until an operator
+prunes them.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_COMMITS_SCHEMA = "version BIGINT, committed_at TIMESTAMP, note STRING"
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions under ``path``, oldest first; ``[]`` when nothing was written yet."""
+    """Committed versions under ``path``, oldest first; ``[]`` when nothing was committed yet."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        rows = spark.read.schema(_COMMITS_SCHEMA).parquet(f"{path}/_commits").select("version").distinct().collect()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if _missing(err):
             return []
         raise
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+    return sorted(r.version for r in rows)
+
+
+def read_version(spark: SparkSession, path: str, number: int, schema: str | None = None) -> DataFrame:
+    """Version ``number`` under ``path``, without its version column."""
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, version BIGINT")
+    return reader.parquet(path).where(F.col("version") == number).drop("version")
 
 
 def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The newest version under ``path`` without its version column, or None."""
+    """The newest committed version under ``path``, or None."""
     found = versions(spark, path)
-    if not found:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(f"{schema}, version BIGINT")
-    return reader.parquet(path).where(F.col("version") == found[-1]).drop("version")
+    return read_version(spark, path, found[-1], schema) if found else None
+
 
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, note: str = "") -> int:
+    """Append ``df`` as the next version under ``path``, commit it and return its number.
 
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append ``df`` as the next version under ``path`` and return its number."""
+    Numbers come from every version folder present, committed or not, so a
+    retry after a failed write never reuses the failed write's folder.
+    """
     spark = df.sparkSession
-    found = versions(spark, path)
-    number = (found[-1] + 1) if found else 1
+    committed = versions(spark, path)
+    try:
+        present = {int(f.split("/version=")[1].split("/")[0]) for f in spark.read.parquet(path).inputFiles()
+                   if "/version=" in f}
+    except Exception as err:
+        if not _missing(err):
+            raise
+        present = set()
+    number = max([0, *committed, *present]) + 1
     writer = df.withColumn("version", F.lit(number).cast("bigint")).write.mode("append")
     writer.partitionBy("version", *(partition_by or [])).parquet(path)
+    marker = spark.createDataFrame([(number, dt.datetime.now(dt.timezone.utc), note)], _COMMITS_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
     return number

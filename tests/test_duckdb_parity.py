@@ -10,7 +10,7 @@ from compare import assert_same, duckdb_connection
 
 from boxlog.operators import duckdb as duck
 
-JOB_MODULES = ("analyses", "tables", "enrich", "incremental", "sessions", "sketches")
+JOB_MODULES = ("analyses", "tables", "enrich", "incremental", "sessions", "sketches", "streams")
 
 # Queries whose row order is part of the result.
 ORDERED = {
