@@ -103,6 +103,11 @@ def decoded_table(log: DataFrame) -> DataFrame:
     return decode(log).select(*DECODED_COLUMNS)
 
 
+def is_decoded(df: DataFrame) -> bool:
+    """True for a decoded event table (see :func:`decoded_table`) rather than the raw log."""
+    return {"attrs", "bad_xml", "event_code", "payload", "device_id"} <= set(df.columns)
+
+
 def select_events(
     log: DataFrame,
     codes: Iterable[int],
@@ -112,13 +117,22 @@ def select_events(
 ) -> DataFrame:
     """Decoded rows an analysis can use: right code, enough fields, well-formed XML.
 
+    ``log`` is either the raw log or an already decoded event table.
     ``min_fields`` is 6 when the analysis reads the device id and 5 when it
     only needs the payload.  With ``guarded`` the payload must contain the
     literal text ``<d>``, which also excludes ``<d/>`` and roots with
-    attributes.  The cheap checks run before the XML is parsed, so payloads
-    of dropped rows are never parsed.  Output: ``columns`` plus ``payload``,
-    ``attrs`` and ``bad_xml``.
+    attributes.  On the raw log the cheap checks run before the XML is
+    parsed, so payloads of dropped rows are never parsed; on a decoded table
+    partitioned by event code only the wanted partitions are read.  Output:
+    ``columns`` plus ``payload``, ``attrs`` and ``bad_xml``.
     """
+    if is_decoded(log):
+        present = F.col("device_id").isNotNull() if min_fields >= 6 else F.col("payload").isNotNull()
+        cond = present & ~F.col("bad_xml")
+        if guarded:
+            cond = cond & guard()
+        keep = [c for c in dict.fromkeys([*columns, "payload", "attrs", "bad_xml"]) if c in log.columns]
+        return with_codes(log, codes).where(cond).select(*keep)
     split = with_codes(split_log(log), codes)
     cond = F.col("field_count") >= min_fields
     if guarded:
