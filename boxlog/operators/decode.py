@@ -73,7 +73,7 @@ def decode_payload(split: DataFrame, columns: Iterable[str] | None = None) -> Da
     """
     if columns is None:
         columns = [c for c in split.columns if c != "fields"]
-    split = split.select(*dict.fromkeys([*columns, "payload"]))
+    split = spread(split.select(*dict.fromkeys([*columns, "payload"])))
     payload = F.col("payload")
     parsed = xml.parse_payload(payload)
     with_parse = split.withColumn("_parsed", parsed)
@@ -84,6 +84,23 @@ def decode_payload(split: DataFrame, columns: Iterable[str] | None = None) -> Da
     return barrier(decoded)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before the XML parse when the input has too few partitions.
+
+    A log that lands as a few large files (or files with one row group)
+    scans in a few tasks; the parse, the costly step, would then use only as
+    many cores.  Such input is redistributed round-robin; input that already
+    has enough partitions, the normal case on a cluster, is left alone and
+    costs no shuffle.  Streams are left alone too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def barrier(df: DataFrame) -> DataFrame:
     """Materialise every column through a one-row generator so filters above cannot be pushed below."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
