@@ -1,10 +1,12 @@
-"""Job entry points for forecasts and models: ``(spark, tables_dir) -> DataFrame``."""
+"""Job entry points for forecasts, models and program communities: ``(spark, tables_dir) -> DataFrame``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxlog.operators import communities
 from boxlog.operators import models as ops
+from boxlog.session import shared_dir
 from boxlog.sources.box_log import read_box_log, read_table
 
 
@@ -26,3 +28,9 @@ def offer_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame
 def device_fault_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each device reports bad blocks next week."""
     return ops.device_fault_classifier(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
+
+
+def program_co_recording_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of programs recorded by the same devices."""
+    shared_dir(spark)
+    return communities.co_recording_communities(read_box_log(spark, tables_dir))
