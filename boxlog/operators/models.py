@@ -3,6 +3,9 @@
 Features are per-device (or per-channel) aggregates computed with one
 partial aggregation each, so a model's input has one row per device however
 much a device logs.  Training uses Spark MLlib, which fits on the executors.
+The training table is checkpointed to the shared folder before fitting:
+scaling and the optimiser pass over it many times, and without the
+checkpoint every pass would parse the log again.
 """
 
 from __future__ import annotations
@@ -82,7 +85,7 @@ def forecast_from_volume(volume: DataFrame, first_day: dt.date, weeks: int, hori
 
 def daily_volume_forecast(log: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Next week's daily tuning volume per channel, from the full weeks of arrivals in the log."""
-    volume = daily_tuning_volume(log)
+    volume = daily_tuning_volume(log).checkpoint()
     first, last = volume.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return volume.select("channel_number", "day", F.lit(0.0).alias("forecast_events")).limit(0)
@@ -138,7 +141,7 @@ def _assembler(cols):
 
 def device_viewing_clusters(log: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster devices by their viewing mix with k-means on standardised features."""
-    feats = device_features(log)
+    feats = device_features(log).checkpoint()
     pipeline = Pipeline(stages=[
         _assembler(FEATURES),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -178,7 +181,7 @@ def fit_purchase_model(table: DataFrame):
 
 def offer_purchase_propensity(log: DataFrame, offers: DataFrame | None = None) -> DataFrame:
     """Score each device's likelihood of buying an offer from its viewing mix (logistic regression)."""
-    data = purchase_training_table(log, offers)
+    data = purchase_training_table(log, offers).checkpoint()
     scored = fit_purchase_model(data).transform(data)
     return scored.select(
         "device_id", vector_to_array("probability")[1].alias("propensity"), F.col("bought").cast("boolean").alias("bought"))
@@ -233,9 +236,9 @@ def device_fault_classifier(log: DataFrame, registry: DataFrame) -> DataFrame:
                           F.lit(False).alias("faulty_last_week")).limit(0)
     end = last.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
     label_start = end - dt.timedelta(days=7)
-    train = fault_training_table(log, registry, label_start)
+    train = fault_training_table(log, registry, label_start).checkpoint()
     model = fit_fault_model(train)
-    current = fault_training_table(log, registry, end)
+    current = fault_training_table(log, registry, end).checkpoint()
     scored = model.transform(current).select("device_id", vector_to_array("probability")[1].alias("fault_probability"))
     return scored.join(train.select("device_id", F.col("faulty").cast("boolean").alias("faulty_last_week")),
                        "device_id", "left")

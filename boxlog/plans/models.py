@@ -12,21 +12,25 @@ from boxlog.sources.box_log import read_box_log, read_table
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily tuning volume per channel."""
+    shared_dir(spark)
     return ops.daily_volume_forecast(read_box_log(spark, tables_dir))
 
 
 def device_viewing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices grouped into viewing-behaviour clusters."""
+    shared_dir(spark)
     return ops.device_viewing_clusters(read_box_log(spark, tables_dir))
 
 
 def offer_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's likelihood of buying a video-on-demand offer."""
+    shared_dir(spark)
     return ops.offer_purchase_propensity(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "vod_offers"))
 
 
 def device_fault_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each device reports bad blocks next week."""
+    shared_dir(spark)
     return ops.device_fault_classifier(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
 
 
