@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxlog.functions.fields import utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
 
@@ -61,6 +62,32 @@ def registry_intervals(registry: DataFrame) -> DataFrame:
     )
 
 
+def firmware_rollout(registry: DataFrame) -> DataFrame:
+    """Per firmware and UTC day: devices whose latest registry version by the end of that day runs it.
+
+    Each version adds one device on the day it was written and removes it on
+    the day the next version was written, so a running sum of these changes
+    per firmware gives the daily count.  The work grows with the number of
+    versions and of (firmware, day) rows, not with devices times days.  Days
+    run from the first registry change to the last; rows with no device are
+    left out.
+    """
+    versions = registry_intervals(registry)
+    deltas = versions.select("firmware", utc_day("valid_from").alias("day"), F.lit(1).alias("change")).unionByName(
+        versions.where(F.col("valid_to").isNotNull()).select(
+            "firmware", utc_day("valid_to").alias("day"), F.lit(-1).alias("change")))
+    per_day = deltas.groupBy("firmware", "day").agg(F.sum("change").alias("change"))
+    last_day = versions.agg(F.max(utc_day("valid_from"))).scalar()
+    spans = per_day.groupBy("firmware").agg(F.min("day").alias("first_day"))
+    days = spans.select("firmware", F.explode(F.sequence("first_day", last_day)).alias("day"))
+    running = Window.partitionBy("firmware").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # A union rather than a join, so that versions without a firmware (null) keep their group.
+    grid = days.select("firmware", "day", F.lit(0).alias("change")).unionByName(per_day)
+    daily = grid.groupBy("firmware", "day").agg(F.sum("change").alias("change"))
+    counted = daily.select("firmware", "day", F.sum("change").over(running).cast("bigint").alias("devices"))
+    return counted.where(F.col("devices") > 0)
+
+
 def firmware_at_arrival(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach the firmware of the registry version current when each line arrived (as-of join).
 

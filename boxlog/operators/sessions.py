@@ -93,23 +93,35 @@ def transition_events(log: DataFrame) -> DataFrame:
         "device_id", "received_at", "line_id", "channel_number")
 
 
-def channel_transitions_from(events: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
-    """Counts of consecutive (from_channel, to_channel) pairs with different channels, over all devices."""
+def consecutive_pairs(events: DataFrame, value: str, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Each event's ``value`` with the same device's previous ``value``, in (received_at, line_id) order.
+
+    Returns ``device_id, prev, curr``; a device's first event has no row.
+    ``value`` must not be null.  Pairs inside an arrival bucket come from a
+    window per (device, bucket); the pair that crosses into a bucket comes
+    from the previous bucket's last event, found on one summary row per bucket.
+    """
     events = events.withColumn("bucket", _bucket("received_at", bucket_secs))
     local = Window.partitionBy("device_id", "bucket").orderBy("received_at", "line_id")
-    inside = events.select(F.lag("channel_number").over(local).alias("from_channel"), F.col("channel_number").alias("to_channel"))
+    inside = events.select("device_id", F.lag(value).over(local).alias("prev"), F.col(value).alias("curr"))
     ends = events.groupBy("device_id", "bucket").agg(
-        F.min(F.struct("received_at", "line_id", "channel_number")).alias("first"),
-        F.max(F.struct("received_at", "line_id", "channel_number")).alias("last"),
+        F.min(F.struct("received_at", "line_id", value)).alias("first"),
+        F.max(F.struct("received_at", "line_id", value)).alias("last"),
     )
     per_device = Window.partitionBy("device_id").orderBy("bucket")
     across = ends.select(
-        F.lag(F.col("last.channel_number")).over(per_device).alias("from_channel"),
-        F.col("first.channel_number").alias("to_channel"),
+        "device_id",
+        F.lag(F.col(f"last.{value}")).over(per_device).alias("prev"),
+        F.col(f"first.{value}").alias("curr"),
     )
-    pairs = inside.unionByName(across).where(
-        F.col("from_channel").isNotNull() & (F.col("from_channel") != F.col("to_channel")))
-    return pairs.groupBy("from_channel", "to_channel").agg(F.count(F.lit(1)).alias("transitions"))
+    return inside.unionByName(across).where(F.col("prev").isNotNull())
+
+
+def channel_transitions_from(events: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Counts of consecutive (from_channel, to_channel) pairs with different channels, over all devices."""
+    pairs = consecutive_pairs(events, "channel_number", bucket_secs).where(F.col("prev") != F.col("curr"))
+    return pairs.groupBy(F.col("prev").alias("from_channel"), F.col("curr").alias("to_channel")).agg(
+        F.count(F.lit(1)).alias("transitions"))
 
 
 def channel_transitions(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
@@ -183,6 +195,26 @@ def channel_switch_rank(
     return rank.select(F.col("node").cast("int").alias("channel_number"), "rank")
 
 
+# ---------------------------------------------------------------------------
+# Power cycles.
+
+
+def power_cycle_counts(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Per device with ``ON``/``OFF`` events: how often an ``OFF`` is directly followed by an ``ON``.
+
+    Events are the power rows whose state is exactly ``ON`` or ``OFF``, in
+    arrival order (received_at, then line_id); other states are skipped.
+    Copies of a line sit side by side in that order and repeat the same
+    state, so they add no cycle.  A box that reboots often shows up here.
+    """
+    events = an.power_rows(log).where(F.col("power_state").isin(*an.POWER_STATES)).select(
+        "device_id", "received_at", "line_id", "power_state")
+    pairs = consecutive_pairs(events, "power_state", bucket_secs)
+    cycle = ((F.col("prev") == "OFF") & (F.col("curr") == "ON")).cast("int")
+    marks = events.select("device_id", F.lit(0).alias("cycle")).unionByName(pairs.select("device_id", cycle.alias("cycle")))
+    return marks.groupBy("device_id").agg(F.sum("cycle").cast("bigint").alias("power_cycles"))
+
+
 # ---------------------------------------------------------------------------
 # Duration anomalies.
 

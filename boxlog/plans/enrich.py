@@ -68,3 +68,8 @@ def program_recordings_with_guide(spark: SparkSession, tables_dir: str) -> DataF
 def top_programs_by_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most recorded programs with titles."""
     return ops.top_programs_by_recordings(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "program_guide"))
+
+
+def firmware_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per firmware and day, from the registry's version history."""
+    return ops.firmware_rollout(read_table(spark, tables_dir, "device_registry"))

@@ -33,3 +33,8 @@ def channel_switch_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewing_duration_anomalies(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
     """Tuning events far above their channel's median duration."""
     return ops.viewing_duration_anomalies(read_box_log(spark, tables_dir), factor)
+
+
+def power_cycle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OFF-to-ON transitions per device."""
+    return ops.power_cycle_counts(read_box_log(spark, tables_dir))

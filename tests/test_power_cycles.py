@@ -1,0 +1,38 @@
+"""Power cycles: OFF directly followed by ON, in arrival order, across hour buckets and copies."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from boxlog.operators import sessions
+
+
+def _power(state, device):
+    return f's^0^101^t^<d><nv n="PowerState" v="{state}"/></d>^{device}'
+
+
+def test_hand_worked_cycles(spark):
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    rows = [
+        # device A: OFF ON | ON (copy) OFF On OFF | ON  -> two cycles; hours 8, 9 and 11
+        (1, t0, _power("OFF", "A")),
+        (2, t0 + dt.timedelta(minutes=59), _power("ON", "A")),
+        (2, t0 + dt.timedelta(minutes=59), _power("ON", "A")),
+        (3, t0 + dt.timedelta(minutes=70), _power("OFF", "A")),
+        (4, t0 + dt.timedelta(minutes=80), _power("On", "A")),
+        (5, t0 + dt.timedelta(minutes=90), _power("OFF", "A")),
+        (6, t0 + dt.timedelta(hours=3), _power("ON", "A")),
+        # device B: only ON -> no cycle
+        (7, t0, _power("ON", "B")),
+        # device C: same instant, line id decides the order: OFF(8) then ON(9) -> one cycle
+        (9, t0 + dt.timedelta(hours=5), _power("ON", "C")),
+        (8, t0 + dt.timedelta(hours=5), _power("OFF", "C")),
+        # device D: only a state that is not exactly ON or OFF -> no row
+        (10, t0, _power(" ON ", "D")),
+    ]
+    log = spark.createDataFrame(
+        [(i, ts, "edge00/20260302/stb_08_test.log", line) for i, ts, line in rows],
+        "line_id BIGINT, received_at TIMESTAMP, source_file STRING, line STRING")
+    got = {r.device_id: r.power_cycles for r in sessions.power_cycle_counts(log).collect()}
+    assert got == {"A": 2, "B": 0, "C": 1}
+    assert got == {r.device_id: r.power_cycles for r in sessions.power_cycle_counts(log, bucket_secs=60).collect()}
