@@ -207,3 +207,22 @@ def hourly_event_volume(log: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .orderBy(F.col("hour").asc(), F.col("event_code").asc_nulls_last())
     )
+
+
+def channel_type_mix_by_day(log: DataFrame) -> DataFrame:
+    """Per arrival day and channel type (verbatim, ``''`` when missing): tuning events and devices.
+
+    Events are distinct lines, so re-delivered copies count once.  The first
+    aggregation collapses copies on (day, type, device, line), the second
+    counts a device's lines, the third adds devices up; every step is a
+    partial aggregation, so a busy device or type never lands whole in one task.
+    """
+    rows = an.tuning_rows(log).select(
+        utc_day("received_at").alias("day"), "channel_type", "device_id", "line_id")
+    lines = rows.distinct()
+    per_device = lines.groupBy("day", "channel_type", "device_id").agg(F.count(F.lit(1)).alias("events"))
+    return (
+        per_device.groupBy("day", "channel_type")
+        .agg(F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("devices"))
+        .orderBy("day", "channel_type")
+    )

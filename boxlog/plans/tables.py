@@ -174,3 +174,8 @@ def daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per hour and event code."""
     return profiles.hourly_event_volume(_log(spark, tables_dir))
+
+
+def channel_type_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuning events and devices per day and channel type."""
+    return profiles.channel_type_mix_by_day(_log(spark, tables_dir))
