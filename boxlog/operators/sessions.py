@@ -37,10 +37,12 @@ def _bucket(ts: str, bucket_secs: int):
 # Viewing sessions.
 
 
-def viewing_sessions_from(events: DataFrame, gap_secs: int = 1800, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
-    """Sessions of ``events`` (``device_id, received_at, line_id, duration``), split by silences over ``gap_secs``.
+def session_pieces(events: DataFrame, gap_secs: int = 1800, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Sessions of ``events`` inside each (device, arrival bucket); copies of a line count once.
 
-    Copies of a line (same ``line_id``) count once.
+    ``events`` has ``device_id, received_at, line_id, duration``.  Returns
+    ``device_id, session_start, session_end, events, total_duration``;
+    :func:`stitch_sessions` joins pieces that belong together.
     """
     gap = int(gap_secs) * 1_000_000
     ts = F.unix_micros("received_at")
@@ -54,17 +56,28 @@ def viewing_sessions_from(events: DataFrame, gap_secs: int = 1800, bucket_secs:
     starts = (F.col("since_prev").isNull() | (F.col("since_prev") > gap)).cast("int")
     step1 = step1.withColumn("local_session", F.sum(starts).over(local.rowsBetween(Window.unboundedPreceding, 0)))
     first_copy = F.coalesce(~F.col("copy"), F.lit(True))
-    pieces = step1.groupBy("device_id", "bucket", "local_session").agg(
+    return step1.groupBy("device_id", "bucket", "local_session").agg(
         F.min("received_at").alias("session_start"),
         F.max("received_at").alias("session_end"),
         F.count(F.when(first_copy, 1)).alias("events"),
         F.sum(F.when(first_copy, F.col("duration"))).cast("bigint").alias("total_duration"),
-    )
-    per_device = Window.partitionBy("device_id").orderBy("session_start")
-    since_prev = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(per_device))
-    new = (since_prev.isNull() | (since_prev > gap)).cast("int")
-    pieces = pieces.withColumn("session", F.sum(new).over(per_device.rowsBetween(Window.unboundedPreceding, 0)))
-    return pieces.groupBy("device_id", "session").agg(
+    ).drop("bucket", "local_session")
+
+
+def stitch_sessions(pieces: DataFrame, gap_secs: int = 1800) -> DataFrame:
+    """Merge session pieces of a device that are no more than ``gap_secs`` apart.
+
+    Pieces may overlap or come in any order (the running maximum of earlier
+    ends decides), so pieces of different origin, such as open sessions and a
+    new batch of events, can be stitched together.  The window is per device
+    but holds one row per piece, which is bounded by the time covered.
+    """
+    gap = int(gap_secs) * 1_000_000
+    per_device = Window.partitionBy("device_id").orderBy("session_start", "session_end")
+    prev_end = F.max(F.unix_micros("session_end")).over(per_device.rowsBetween(Window.unboundedPreceding, -1))
+    new = (prev_end.isNull() | (F.unix_micros("session_start") - prev_end > gap)).cast("int")
+    numbered = pieces.withColumn("session", F.sum(new).over(per_device.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("device_id", "session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),
@@ -72,6 +85,14 @@ def viewing_sessions_from(events: DataFrame, gap_secs: int = 1800, bucket_secs:
     ).drop("session")
 
 
+def viewing_sessions_from(events: DataFrame, gap_secs: int = 1800, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Sessions of ``events`` (``device_id, received_at, line_id, duration``), split by silences over ``gap_secs``.
+
+    Copies of a line (same ``line_id``) count once.
+    """
+    return stitch_sessions(session_pieces(events, gap_secs, bucket_secs), gap_secs)
+
+
 def session_events(log: DataFrame) -> DataFrame:
     """Tuning events kept by the duration ranking: six fields, well-formed XML, duration parses."""
     return an.tuning_rows(log).where(F.col("duration").isNotNull()).select(

@@ -48,6 +48,26 @@ def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return read_version(spark, path, found[-1], schema) if found else None
 
 
+def notes(spark: SparkSession, path: str) -> list[str]:
+    """Notes of the committed versions under ``path``, oldest first."""
+    try:
+        rows = spark.read.schema(_COMMITS_SCHEMA).parquet(f"{path}/_commits").select("version", "note").collect()
+    except Exception as err:
+        if _missing(err):
+            return []
+        raise
+    return [r.note for r in sorted(rows, key=lambda r: r.version)]
+
+
+def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of every committed version under ``path`` together, for append-only use."""
+    found = versions(spark, path)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(f"{schema}, version BIGINT").parquet(path)
+            .where(F.col("version").isin(found)).drop("version"))
+
+
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, note: str = "") -> int:
     """Append ``df`` as the next version under ``path``, commit it and return its number.
 

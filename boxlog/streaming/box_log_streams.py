@@ -35,6 +35,7 @@ from boxlog.functions.fields import utc_floor
 from boxlog.operators import analyses as an
 from boxlog.operators import tables
 from boxlog.operators.decode import DECODED_COLUMNS, decoded_table, split_log
+from boxlog.operators.sessions import session_events, session_pieces, stitch_sessions
 from boxlog.sources import versioned
 from boxlog.sources.box_log import BOX_LOG_SCHEMA, stream_box_log
 
@@ -190,3 +191,73 @@ def run_distinct_devices_by_hour(spark, tables_dir, work_dir, max_files_per_trig
 
     _complete(pairs, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", per_hour)
     return _latest(spark, f"{work_dir}/result", "hour TIMESTAMP, devices BIGINT")
+
+
+# ---------------------------------------------------------------------------
+# Viewing sessions.
+
+SESSION_SCHEMA = "device_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT, total_duration BIGINT"
+
+
+def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allowed_lateness_secs: int | None = None,
+                         input_complete: bool = True, max_files_per_trigger=None) -> DataFrame:
+    """Close viewing sessions per device as tuning lines stream in; return every session emitted so far.
+
+    Lines are de-duplicated on ``line_id`` (stream state), then each
+    micro-batch is cut into session pieces and stitched with the sessions
+    still open.  A session is emitted once, when it can no longer grow:
+
+    * with ``allowed_lateness_secs``, lines are promised to arrive at most that
+      much behind the newest line seen, so a session ends for good once the
+      newest line is more than ``gap_secs + allowed_lateness_secs`` past its
+      last event;
+    * with ``input_complete`` (the default), the caller declares that all
+      input has landed, and every session still open is emitted when the run
+      has consumed it.
+
+    Without a lateness bound nothing is emitted before the input is complete,
+    because a late line could still join or bridge any session.  No line is
+    ever dropped as late: a line that breaks the lateness promise starts a
+    session of its own.
+
+    Open sessions and emitted sessions are versioned tables tagged with the
+    micro-batch id, so a batch replayed after a failure is recognised and
+    neither loses nor repeats a session.
+    """
+    open_path, out_path = f"{work_dir}/open", f"{work_dir}/sessions"
+    gap_micros = int(gap_secs) * 1_000_000
+    empty = spark.createDataFrame([], SESSION_SCHEMA)
+
+    def open_sessions() -> DataFrame:
+        return versioned.read_latest(spark, open_path, SESSION_SCHEMA) or empty
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch {batch_id}"
+        if tag in versioned.notes(spark, open_path):
+            return
+        pieces = session_pieces(batch, gap_secs).checkpoint()
+        merged = stitch_sessions(open_sessions().unionByName(pieces), gap_secs).checkpoint()
+        closed = F.lit(False)
+        if allowed_lateness_secs is not None:
+            newest = merged.agg(F.max(F.unix_micros("session_end"))).first()[0]
+            if newest is not None:
+                horizon = newest - gap_micros - int(allowed_lateness_secs) * 1_000_000
+                closed = F.unix_micros("session_end") < F.lit(horizon)
+        if tag not in versioned.notes(spark, out_path):
+            versioned.write_version(merged.where(closed), out_path, note=tag)
+        versioned.write_version(merged.where(~closed), open_path, note=tag)
+
+    events = session_events(stream_box_log(spark, tables_dir, max_files_per_trigger)).dropDuplicates(["line_id"])
+    query = (events.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/sessions")
+             .foreachBatch(step).trigger(availableNow=True).start())
+    _await(query)
+
+    if input_complete:
+        found = versioned.versions(spark, open_path)
+        if found:
+            flush = f"flush of open version {found[-1]}"
+            remaining = versioned.read_version(spark, open_path, found[-1], SESSION_SCHEMA)
+            if flush not in versioned.notes(spark, out_path) and not remaining.isEmpty():
+                versioned.write_version(remaining, out_path, note=flush)
+                versioned.write_version(empty, open_path, note=flush)
+    return versioned.read_all(spark, out_path, SESSION_SCHEMA)

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same, duckdb_connection
 from pyspark.sql import functions as F
 
-from boxlog.operators import analyses, profiles
+from boxlog.operators import analyses, profiles, sessions
 from boxlog.operators import duckdb as duck
 from boxlog.plans import streams as stream_jobs
 from boxlog.sources.box_log import read_box_log
@@ -68,3 +68,49 @@ def test_stream_only_results_match_duckdb(spark, data_root, name):
     rows = getattr(stream_jobs, name)(spark, tables_dir).collect()
     con = duckdb_connection(tables_dir)
     assert_same(rows, con.execute(duck.statement(name)).fetchall(), False, name)
+
+
+def _session_keys_once(rows):
+    keys = [(r.device_id, r.session_start) for r in rows]
+    assert len(keys) == len(set(keys))
+
+
+def test_sessions_stream_emits_each_session_once_after_out_of_order_slices(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    tables_dir = str(tmp_path / "tables")
+    work = str(tmp_path / "work")
+    for _ in _land_in_slices(spark, source, os.path.join(tables_dir, "box_log.parquet")):
+        early = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=False)
+        assert early.count() == 0  # without a lateness bound no session is final before the input is
+    result = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    _session_keys_once(result)
+    expected = sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect()
+    assert_same(result, expected, False, "stream sessions")
+    again = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    assert_same(again, expected, False, "stream sessions after a restart with nothing new")
+
+
+def test_sessions_stream_with_lateness_bound_emits_as_time_moves(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    tables_dir = str(tmp_path / "tables")
+    landing = os.path.join(tables_dir, "box_log.parquet")
+    work = str(tmp_path / "work")
+    log = read_box_log(spark, source)
+    lo, hi = log.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    third = F.least(F.floor((F.unix_micros("received_at") - F.lit(lo)) * 3 / F.lit(hi - lo + 1)), F.lit(2))
+    emitted = []
+    for i in range(3):
+        log.where(third == i).coalesce(1).write.mode("append").parquet(landing)
+        emitted.append(streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0,
+                                                    input_complete=False).count())
+    assert 0 < emitted[0] <= emitted[1] <= emitted[2]
+    result = streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0).collect()
+    _session_keys_once(result)
+    assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "lateness")
+
+
+def test_sessions_stream_job_on_odd_tables(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    rows = stream_jobs.stream_viewing_sessions(spark, tables_dir).collect()
+    _session_keys_once(rows)
+    assert_same(rows, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "odd")
