@@ -8,7 +8,7 @@ of a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlog.functions.attributes import text_last
@@ -226,3 +226,55 @@ def channel_type_mix_by_day(log: DataFrame) -> DataFrame:
         .agg(F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("devices"))
         .orderBy("day", "channel_type")
     )
+
+
+def week_start(day) -> Column:
+    """Monday of the week holding ``day`` (a date)."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def weekly_device_retention(log: DataFrame) -> DataFrame:
+    """Per arrival week (Monday, UTC): active devices and how they relate to the week before.
+
+    A device is active in a week when it sends a well-formed record (integer
+    code, six fields, non-empty device id) that week.  ``new`` devices were
+    never active before; ``returning`` ones were active the week before;
+    ``resumed`` ones were active earlier but not the week before; ``lapsed``
+    counts the devices active the week before but not this one.  Every week
+    from the first to the last active one has a row.
+
+    One row per (device, week) is kept (a partial aggregation), and the
+    window that looks at a device's previous and next active week holds one
+    row per week, however busy the device is.
+    """
+    active = _well_formed_records(log).where(F.col("device_id") != "").select(
+        "device_id", week_start(utc_day("received_at")).alias("week")).distinct()
+    per_device = Window.partitionBy("device_id").orderBy("week")
+    seq = active.select(
+        "device_id", "week",
+        F.lag("week").over(per_device).alias("prev_week"),
+        F.lead("week").over(per_device).alias("next_week"),
+    )
+    last_week = active.agg(F.max("week")).scalar()
+    first_week = active.agg(F.min("week")).scalar()
+    one_week_on = F.date_add("week", 7)
+    present = seq.select(
+        "week",
+        F.lit(1).alias("active"),
+        F.col("prev_week").isNull().cast("int").alias("new"),
+        (F.col("prev_week") == F.date_sub("week", 7)).cast("int").alias("returning"),
+        (F.col("prev_week") < F.date_sub("week", 7)).cast("int").alias("resumed"),
+        F.lit(0).alias("lapsed"),
+    )
+    lapsed = seq.where((F.col("next_week").isNull() | (F.col("next_week") > one_week_on)) & (one_week_on <= last_week)).select(
+        one_week_on.alias("week"), *[F.lit(0).alias(c) for c in ("active", "new", "returning", "resumed")],
+        F.lit(1).alias("lapsed"))
+    weeks = log.sparkSession.range(1).select(
+        F.explode(F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    zero = weeks.select("week", *[F.lit(0).alias(c) for c in ("active", "new", "returning", "resumed", "lapsed")])
+    marks = present.unionByName(lapsed).unionByName(zero)
+    return (
+        marks.groupBy("week")
+        .agg(*[F.sum(c).cast("bigint").alias(f"{c}_devices") for c in ("active", "new", "returning", "resumed", "lapsed")])
+        .orderBy("week")
+    )

@@ -117,14 +117,18 @@ def transition_events(log: DataFrame) -> DataFrame:
 def consecutive_pairs(events: DataFrame, value: str, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
     """Each event's ``value`` with the same device's previous ``value``, in (received_at, line_id) order.
 
-    Returns ``device_id, prev, curr``; a device's first event has no row.
-    ``value`` must not be null.  Pairs inside an arrival bucket come from a
+    Returns ``device_id, prev, curr, prev_line_id, line_id``; a device's first
+    event has no row.  ``value`` must not be null.  A copy of a line follows
+    the line itself, so ``prev_line_id == line_id`` marks a copy.  Pairs inside an arrival bucket come from a
     window per (device, bucket); the pair that crosses into a bucket comes
     from the previous bucket's last event, found on one summary row per bucket.
     """
     events = events.withColumn("bucket", _bucket("received_at", bucket_secs))
     local = Window.partitionBy("device_id", "bucket").orderBy("received_at", "line_id")
-    inside = events.select("device_id", F.lag(value).over(local).alias("prev"), F.col(value).alias("curr"))
+    inside = events.select(
+        "device_id", F.lag(value).over(local).alias("prev"), F.col(value).alias("curr"),
+        F.lag("line_id").over(local).alias("prev_line_id"), "line_id",
+    )
     ends = events.groupBy("device_id", "bucket").agg(
         F.min(F.struct("received_at", "line_id", value)).alias("first"),
         F.max(F.struct("received_at", "line_id", value)).alias("last"),
@@ -134,6 +138,8 @@ def consecutive_pairs(events: DataFrame, value: str, bucket_secs: int = DEFAULT_
         "device_id",
         F.lag(F.col(f"last.{value}")).over(per_device).alias("prev"),
         F.col(f"first.{value}").alias("curr"),
+        F.lag(F.col("last.line_id")).over(per_device).alias("prev_line_id"),
+        F.col("first.line_id").alias("line_id"),
     )
     return inside.unionByName(across).where(F.col("prev").isNotNull())
 
@@ -236,6 +242,23 @@ def power_cycle_counts(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -
     return marks.groupBy("device_id").agg(F.sum("cycle").cast("bigint").alias("power_cycles"))
 
 
+# ---------------------------------------------------------------------------
+# Key-press sequences.
+
+
+def button_transitions(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+    """Counts of consecutive key presses (from_button, to_button) over all devices, in arrival order.
+
+    Repeated presses of one key count (``VolUp`` then ``VolUp``); a copy of a
+    line does not.  Buttons are read as in the per-button jobs, with ``''``
+    for a press without a name.
+    """
+    events = an.button_rows(log).select("device_id", "received_at", "line_id", "button_name")
+    pairs = consecutive_pairs(events, "button_name", bucket_secs).where(F.col("prev_line_id") != F.col("line_id"))
+    return pairs.groupBy(F.col("prev").alias("from_button"), F.col("curr").alias("to_button")).agg(
+        F.count(F.lit(1)).alias("transitions"))
+
+
 # ---------------------------------------------------------------------------
 # Duration anomalies.
 

@@ -38,3 +38,8 @@ def viewing_duration_anomalies(spark: SparkSession, tables_dir: str, factor: flo
 def power_cycle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OFF-to-ON transitions per device."""
     return ops.power_cycle_counts(read_box_log(spark, tables_dir))
+
+
+def button_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive key-press pairs over all devices."""
+    return ops.button_transitions(read_box_log(spark, tables_dir))

@@ -179,3 +179,8 @@ def hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_type_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tuning events and devices per day and channel type."""
     return profiles.channel_type_mix_by_day(_log(spark, tables_dir))
+
+
+def weekly_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, new, returning, resumed and lapsed devices per week."""
+    return profiles.weekly_device_retention(_log(spark, tables_dir))
