@@ -268,14 +268,16 @@ def viewing_duration_anomalies(log: DataFrame, factor: float = 5.0) -> DataFrame
 
     The exact median keeps one counter per distinct duration of a channel,
     not its rows, and is computed with partial aggregation; the per-channel
-    medians are then joined back (broadcast once their count is proven small).
+    medians are then joined back.  Both sides come from the same
+    de-duplicated events, so the plan shuffles them once and reuses that
+    shuffle; the medians side is one row per channel, and adaptive execution
+    turns the join into a broadcast from its measured size.  (Counting the
+    medians up front to prove them small would run the whole parse twice.)
     """
     rows = an.tuning_rows(log, min_fields=5).where(F.col("duration").isNotNull() & F.col("channel_number").isNotNull())
     events = rows.select("line_id", "device_id", "channel_number", "duration").dropDuplicates(["line_id"])
     medians = events.groupBy("channel_number").agg(F.median("duration").alias("channel_median"))
     medians = medians.where(F.col("channel_median") > 0)
-    if bounded(medians, BROADCAST_MAX_ROWS):
-        medians = F.broadcast(medians)
     joined = events.join(medians, "channel_number")
     return joined.where(F.col("duration") > F.lit(float(factor)) * F.col("channel_median")).select(
         "line_id", "device_id", "channel_number", "duration", "channel_median")
