@@ -119,6 +119,33 @@ def box_log_rejects(log: DataFrame) -> DataFrame:
     return early.unionByName(rejects_from_decoded(parsed))
 
 
+class RejectedLine(ValueError):
+    """A line that an analysis depends on cannot be used (strict mode)."""
+
+
+def require_usable(log: DataFrame, codes) -> DataFrame:
+    """Return ``log`` unchanged, or raise :class:`RejectedLine` for the first line an analysis cannot use.
+
+    This is the strict alternative to skipping bad lines: a line without an
+    integer event code counts against every analysis, and a line of one of
+    ``codes`` counts when it lacks a field, its payload is not well formed or
+    one of its numbers does not parse (the reasons of :func:`box_log_rejects`).
+    It costs one extra pass, which ends as soon as one offender is found;
+    only the payloads of ``codes`` are parsed.
+    """
+    split = split_log(log)
+    no_code = split.where(F.col("event_code").isNull()).select("raw_line", F.lit("bad_event_code").alias("reason"))
+    mine = split.where(F.col("event_code").isin(*[int(c) for c in codes]))
+    short = mine.where(F.col("field_count") < 6).select("raw_line", F.lit("missing_field").alias("reason"))
+    parsed = decode_payload(mine.where(F.col("field_count") >= 6),
+                            ["line_id", "received_at", "raw_line", "event_code", "device_id"])
+    bad = rejects_from_decoded(parsed).select("raw_line", "reason")
+    first = no_code.unionByName(short).unionByName(bad).limit(1).collect()
+    if first:
+        raise RejectedLine(f"{first[0].reason}: {first[0].raw_line}")
+    return log
+
+
 # ---------------------------------------------------------------------------
 # Raw fields and attribute pairs.
 
