@@ -10,7 +10,6 @@ re-running the decode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxlog.functions.xml import ATTRIBUTES
 from boxlog.operators import profiles, tables
