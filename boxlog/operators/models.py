@@ -1,11 +1,13 @@
 """Models over the log: volume forecast, fault and purchase scoring, viewing clusters.
 
-Features are per-device (or per-channel) aggregates computed with one
-partial aggregation each, so a model's input has one row per device however
-much a device logs.  Training uses Spark MLlib, which fits on the executors.
-The training table is checkpointed to the shared folder before fitting:
-scaling and the optimiser pass over it many times, and without the
-checkpoint every pass would parse the log again.
+Device features come from a per-(device, day) activity table that two
+partial aggregations build from the log (:func:`device_daily_activity`); a
+feature window is a sum over its days, so a model's input has one row per
+device however much a device logs, and several windows cost one read of the
+log.  Training uses Spark MLlib, which fits on the executors.  The training
+table is checkpointed to the shared folder before fitting: scaling and the
+optimiser pass over it many times, and without the checkpoint every pass
+would go back to the log.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxlog.functions.attributes import int_last, text_last
+from boxlog.functions.attributes import has_attribute, int_last, text_last
 from boxlog.functions.fields import utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
@@ -96,25 +98,70 @@ def daily_volume_forecast(log: DataFrame, horizon_days: int = 7) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Per-device activity features.
 
+_COUNTS = ("lines", "tuning", "power", "purchases", "buttons", "recordings", "diagnostics")
 
-def device_features(log: DataFrame) -> DataFrame:
-    """Per-device activity counts and viewing mix from the log (no payload parse except tuning)."""
-    activity = profiles.device_activity_profile(log).select(
-        "device_id", "lines", "tuning", "power", "purchases", "buttons", "recordings", "diagnostics")
-    tuning = select_events(log, [an.TUNING], min_fields=6, columns=("device_id",))
-    viewing = tuning.select(
-        "device_id", text_last("attrs", "ChannelType").alias("channel_type"),
-        int_last("attrs", "Duration").alias("duration"), int_last("attrs", "ChannelNumber").alias("channel"),
-    ).groupBy("device_id").agg(
-        _count_if(F.col("channel_type") == an.LIVE_TV).alias("live_events"),
-        _count_if(F.col("channel_type") == "VodMediaChannel").alias("vod_events"),
-        F.coalesce(F.avg("duration"), F.lit(0.0)).alias("mean_duration"),
-        F.approx_count_distinct("channel").alias("channels"),
+
+def device_daily_activity(log: DataFrame) -> DataFrame:
+    """One row per (device, UTC arrival day): what every feature window is summed from.
+
+    Two passes over the log, each a partial aggregation to (device, day): the
+    split-only pass counts well-formed lines per kind of event, and the parse
+    pass, which parses only tuning and diagnostic payloads, adds the viewing
+    mix, duration sums, a HyperLogLog sketch of the channels watched and the
+    bad-block lines.  The result is far smaller than the log, so a job
+    checkpoints it once and derives any number of training or scoring windows
+    from it without reading the log again.
+    """
+    code = F.col("event_code")
+    day = utc_day("received_at").alias("day")
+    counts = profiles._well_formed_records(log).groupBy("device_id", day).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _count_if(code == an.TUNING).alias("tuning"),
+        _count_if(code == an.POWER).alias("power"),
+        _count_if(code.isin(*an.PURCHASE)).alias("purchases"),
+        _count_if(code == an.BUTTON).alias("buttons"),
+        _count_if(code.isin(*an.RECORDING)).alias("recordings"),
+        _count_if(code == an.DIAGNOSTIC).alias("diagnostics"),
+    )
+    parsed = select_events(log, [an.TUNING, an.DIAGNOSTIC], min_fields=5,
+                           columns=("received_at", "device_id", "field_count", "event_code"))
+    tuning = (code == an.TUNING) & (F.col("field_count") >= 6)
+    junk = (code == an.DIAGNOSTIC) & F.col("payload").contains("<d>") & has_attribute("attrs", an.BAD_BLOCKS)
+    duration = F.when(tuning, int_last("attrs", "Duration"))
+    channel_type = text_last("attrs", "ChannelType")
+    viewing = parsed.where(F.col("device_id").isNotNull()).groupBy("device_id", day).agg(
+        _count_if(tuning & (channel_type == an.LIVE_TV)).alias("live_events"),
+        _count_if(tuning & (channel_type == "VodMediaChannel")).alias("vod_events"),
+        F.sum(duration).alias("duration_sum"),
+        F.count(duration).alias("duration_n"),
+        F.hll_sketch_agg(F.when(tuning, int_last("attrs", "ChannelNumber")), HLL_LG_K).alias("channel_sketch"),
+        _count_if(junk).alias("bad_block_lines"),
+    )
+    return counts.join(viewing, ["device_id", "day"], "left")
+
+
+# Precision of the per-day channel sketches (2^12 registers, about 1.6% error).
+HLL_LG_K = 12
+
+
+def features_from_daily(daily: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Per-device features over the days in ``[start, end)`` (all days when open), from :func:`device_daily_activity`."""
+    rows = daily
+    if start is not None:
+        rows = rows.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("day") < F.lit(end))
+    totals = rows.groupBy("device_id").agg(
+        *[F.sum(c).alias(c) for c in _COUNTS],
+        F.coalesce(F.sum("live_events"), F.lit(0)).alias("live_events"),
+        F.coalesce(F.sum("vod_events"), F.lit(0)).alias("vod_events"),
+        (F.sum("duration_sum") / F.sum("duration_n")).alias("mean_duration"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("channel_sketch", True)), F.lit(0)).alias("channels"),
+        F.coalesce(F.sum("bad_block_lines"), F.lit(0)).alias("bad_block_lines"),
     )
-    joined = activity.join(viewing, "device_id", "left").fillna(0)
     total = F.greatest(F.col("lines"), F.lit(1))
-    return joined.select(
-        "device_id", "lines", "purchases", "diagnostics",
+    return totals.select(
+        "device_id", "lines", "purchases", "diagnostics", "bad_block_lines",
         F.log1p("lines").alias("log_lines"),
         (F.col("tuning") / total).alias("tuning_share"),
         (F.col("buttons") / total).alias("button_share"),
@@ -122,11 +169,16 @@ def device_features(log: DataFrame) -> DataFrame:
         (F.col("power") / total).alias("power_share"),
         (F.col("live_events") / F.greatest(F.col("tuning"), F.lit(1))).alias("live_share"),
         (F.col("vod_events") / F.greatest(F.col("tuning"), F.lit(1))).alias("vod_share"),
-        F.log1p("mean_duration").alias("log_mean_duration"),
+        F.log1p(F.coalesce(F.col("mean_duration"), F.lit(0.0))).alias("log_mean_duration"),
         F.log1p("channels").alias("log_channels"),
     )
 
 
+def device_features(log: DataFrame) -> DataFrame:
+    """Per-device activity counts and viewing mix over the whole log."""
+    return features_from_daily(device_daily_activity(log))
+
+
 FEATURES = ("log_lines", "tuning_share", "button_share", "recording_share", "power_share",
             "live_share", "vod_share", "log_mean_duration", "log_channels")
 
@@ -191,25 +243,24 @@ def offer_purchase_propensity(log: DataFrame, offers: DataFrame | None = None) -
 # Fault classifier.
 
 
-def fault_training_table(log: DataFrame, registry: DataFrame, label_start: dt.datetime, label_days: int = 7,
-                         history_days: int = 21) -> DataFrame:
+def fault_training_table(log_or_daily: DataFrame, registry: DataFrame, label_start: dt.datetime,
+                         label_days: int = 7, history_days: int = 21) -> DataFrame:
     """Per device: features from ``history_days`` before ``label_start`` and whether it reports bad blocks after.
 
     A device reports bad blocks when a bad-block diagnostic line of it
-    arrives within ``label_days`` from ``label_start``.
+    arrives within ``label_days`` from ``label_start`` (a UTC midnight).
+    Accepts the log or its :func:`device_daily_activity` table.
     """
-    hist_from = label_start - dt.timedelta(days=history_days)
-    label_to = label_start + dt.timedelta(days=label_days)
-    ts = F.col("received_at")
-    history = log.where((ts >= F.lit(hist_from)) & (ts < F.lit(label_start)))
-    future = log.where((ts >= F.lit(label_start)) & (ts < F.lit(label_to)))
-    feats = device_features(history)
-    past_junk = an.junk_rows(history).groupBy("device_id").agg(F.count(F.lit(1)).alias("past_bad_block_lines"))
-    labels = an.junk_rows(future).select("device_id").distinct().withColumn("faulty", F.lit(1.0))
+    daily = log_or_daily if "channel_sketch" in log_or_daily.columns else device_daily_activity(log_or_daily)
+    label_day = label_start.date() if isinstance(label_start, dt.datetime) else label_start
+    feats = features_from_daily(daily, label_day - dt.timedelta(days=history_days), label_day)
+    future = daily.where((F.col("day") >= F.lit(label_day))
+                         & (F.col("day") < F.lit(label_day + dt.timedelta(days=label_days))))
+    labels = future.where(F.col("bad_block_lines") > 0).select("device_id").distinct().withColumn("faulty", F.lit(1.0))
     known = registry.select("device_id").distinct().withColumn("registered", F.lit(1.0))
-    table = (feats.join(past_junk, "device_id", "left").join(labels, "device_id", "left")
-             .join(known, "device_id", "left").fillna(0.0, ["past_bad_block_lines", "faulty", "registered"]))
-    return table.withColumn("log_past_bad_blocks", F.log1p("past_bad_block_lines"))
+    table = (feats.join(labels, "device_id", "left").join(known, "device_id", "left")
+             .fillna(0.0, ["faulty", "registered"]))
+    return table.withColumn("log_past_bad_blocks", F.log1p("bad_block_lines"))
 
 
 FAULT_FEATURES = FEATURES + ("log_past_bad_blocks", "registered")
@@ -236,9 +287,10 @@ def device_fault_classifier(log: DataFrame, registry: DataFrame) -> DataFrame:
                           F.lit(False).alias("faulty_last_week")).limit(0)
     end = last.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
     label_start = end - dt.timedelta(days=7)
-    train = fault_training_table(log, registry, label_start).checkpoint()
+    daily = device_daily_activity(log).checkpoint()
+    train = fault_training_table(daily, registry, label_start).checkpoint()
     model = fit_fault_model(train)
-    current = fault_training_table(log, registry, end).checkpoint()
+    current = fault_training_table(daily, registry, end).checkpoint()
     scored = model.transform(current).select("device_id", vector_to_array("probability")[1].alias("fault_probability"))
     return scored.join(train.select("device_id", F.col("faulty").cast("boolean").alias("faulty_last_week")),
                        "device_id", "left")

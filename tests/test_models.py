@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from boxlog.operators import models
+from boxlog.operators import analyses, models, profiles
 from boxlog.sources.box_log import read_box_log, read_table
 from conftest import make_log
 
@@ -148,3 +148,25 @@ def test_propensity_scores_every_device(spark, tables):
     rows = models.offer_purchase_propensity(log, read_table(spark, tables, "vod_offers")).collect()
     assert len({r.device_id for r in rows}) == len(rows) == models.device_features(log).count()
     assert all(0.0 <= r.propensity <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_daily_sums_equal_whole_log_counts(spark, data_root, name):
+    log = read_box_log(spark, os.path.join(data_root, name))
+    feats = {r.device_id: r for r in models.device_features(log).collect()}
+    profile = {r.device_id: r for r in profiles.device_activity_profile(log).collect()}
+    assert set(feats) == set(profile)
+    assert all((feats[d].lines, feats[d].purchases, feats[d].diagnostics)
+               == (p.lines, p.purchases, p.diagnostics) for d, p in profile.items())
+    junk = {r.device_id: r["count"] for r in analyses.junk_rows(log).groupBy("device_id").count().collect()}
+    assert all(feats[d].bad_block_lines == junk.get(d, 0) for d in feats)
+    # A window is the sum of its days: two halves add up to the whole.
+    daily = models.device_daily_activity(log).cache()
+    days = sorted({r.day for r in daily.select("day").distinct().collect()})
+    mid = days[len(days) // 2]
+    halves = [models.features_from_daily(daily, None, mid), models.features_from_daily(daily, mid, None)]
+    summed = {}
+    for half in halves:
+        for r in half.collect():
+            summed[r.device_id] = summed.get(r.device_id, 0) + r.lines
+    assert summed == {d: p.lines for d, p in profile.items()}
