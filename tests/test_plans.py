@@ -74,3 +74,24 @@ def test_event_windows_are_split_by_arrival_bucket(spark, tables_dir, job):
 def test_no_cartesian_products(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir), "extended")
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+CORE = ["top_devices_by_duration", "top_channels_by_duration", "live_tv_events_by_device", "live_tv_device_total",
+        "power_state_events_by_device", "power_state_device_totals", "max_price_by_offer", "duration_extremes",
+        "junk_records", "junk_record_total", "devices_by_button", "button_press_counts", "durations_by_program",
+        "program_duration_counts", "once_events_by_device", "once_device_total"]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_plans_parse_once_in_the_jvm(spark, tables_dir, name):
+    plan = _plan(getattr(analyses, name)(spark, tables_dir), "extended")
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert "EvalPython" not in physical and "PythonUDF" not in physical
+    assert physical.count("from_xml(") == 1
+
+
+@pytest.mark.parametrize("name", ["top_devices_by_duration", "top_channels_by_duration"])
+def test_top_k_keeps_k_rows_per_task_not_a_global_sort(spark, tables_dir, name):
+    plan = _plan(getattr(analyses, name)(spark, tables_dir), "extended")
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert "TakeOrderedAndProject" in physical and "rangepartitioning" not in physical
