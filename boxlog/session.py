@@ -31,13 +31,20 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse is used and registered as the checkpoint folder, so later
     ``checkpoint()`` calls share it.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local SparkContext; the server's setting applies.
+        sc = None
+    if not configured and sc is not None:
+        configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = warehouse.rstrip("/") + "/_boxlog"
-    sc.setCheckpointDir(folder)
+    if sc is not None:
+        sc.setCheckpointDir(folder)
     return folder
 
 
