@@ -69,6 +69,34 @@ def late_arrival_lines(log: DataFrame, max_delay: int = 3600) -> DataFrame:
     )
 
 
+# Rank accuracy of the delay quantiles: the rank error is at most n / accuracy.
+DELAY_QUANTILE_ACCURACY = 10_000
+
+
+def device_clock_skew(log: DataFrame, accuracy: int = DELAY_QUANTILE_ACCURACY) -> DataFrame:
+    """Per device: how far arrival lags the box clock, over its distinct lines with a usable clock.
+
+    ``delay = received_at - box clock`` in whole seconds (negative when the box
+    clock runs ahead).  Count, minimum and maximum are exact; the median and
+    95th percentile come from a fixed-size quantile sketch merged across tasks,
+    so a device that sends a large share of the log costs no more memory than
+    any other.  A box whose typical delay is far from the others' has a wrong
+    clock, not a slow network.
+    """
+    split = split_log(dedupe_box_log(log)).where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
+    box_time = parse_clock(field("fields", CLOCK_FIELD))
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros(box_time)) / 1_000_000).cast("bigint")
+    clocked = split.select("device_id", delay.alias("delay")).where(F.col("delay").isNotNull())
+    q = F.percentile_approx("delay", [0.5, 0.95], int(accuracy))
+    return clocked.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("clocked_lines"),
+        F.min("delay").alias("min_delay_secs"),
+        q.alias("q"),
+        F.max("delay").alias("max_delay_secs"),
+    ).select("device_id", "clocked_lines", "min_delay_secs", F.col("q")[0].alias("approx_median_delay_secs"),
+             F.col("q")[1].alias("approx_p95_delay_secs"), "max_delay_secs")
+
+
 # ---------------------------------------------------------------------------
 # Device rollups.
 

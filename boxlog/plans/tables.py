@@ -183,3 +183,8 @@ def channel_type_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active, new, returning, resumed and lapsed devices per week."""
     return profiles.weekly_device_retention(_log(spark, tables_dir))
+
+
+def device_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between box clock and arrival per device."""
+    return profiles.device_clock_skew(_log(spark, tables_dir))

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from boxlog.functions.fields import CLOCK_FIELD, field, parse_clock
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles, sketches
 from boxlog.operators.decode import split_log
@@ -84,3 +85,26 @@ def test_sample_is_reproducible_and_within_bounds(log):
     kept = {r[0]: r[1] for r in split_log(a.select("line_id", "received_at", "line")).groupBy(code).count().collect()}
     for key, n in strata.items():
         assert abs(kept.get(key, 0) - n * 0.01) <= 5 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def _exact_rank_value(values, p):
+    ordered = sorted(values)
+    return ordered[max(math.ceil(p * len(ordered)) - 1, 0)]
+
+
+def test_clock_skew_against_exact_ranks(log):
+    lines = split_log(profiles.dedupe_box_log(log)).where(F.col("device_id") != "")
+    clock = parse_clock(field("fields", CLOCK_FIELD))
+    delays = lines.select("device_id", F.floor((F.unix_micros("received_at") - F.unix_micros(clock)) / 1_000_000)
+                          .cast("bigint").alias("d")).where(F.col("d").isNotNull()).collect()
+    per_device = {}
+    for r in delays:
+        per_device.setdefault(r.device_id, []).append(r.d)
+    got = {r.device_id: r for r in profiles.device_clock_skew(log).collect()}
+    assert set(got) == set(per_device)
+    for device, values in per_device.items():
+        row = got[device]
+        assert (row.clocked_lines, row.min_delay_secs, row.max_delay_secs) == (len(values), min(values), max(values))
+        # Fewer values than the sketch accuracy: the sketch keeps them all, so the ranks are exact.
+        assert row.approx_median_delay_secs == _exact_rank_value(values, 0.5)
+        assert row.approx_p95_delay_secs == _exact_rank_value(values, 0.95)
