@@ -257,7 +257,9 @@ def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allo
         if found:
             flush = f"flush of open version {found[-1]}"
             remaining = versioned.read_version(spark, open_path, found[-1], SESSION_SCHEMA)
-            if flush not in versioned.notes(spark, out_path) and not remaining.isEmpty():
-                versioned.write_version(remaining, out_path, note=flush)
+            if not remaining.isEmpty():
+                # Each step is skipped when a previous, interrupted flush already did it.
+                if flush not in versioned.notes(spark, out_path):
+                    versioned.write_version(remaining, out_path, note=flush)
                 versioned.write_version(empty, open_path, note=flush)
     return versioned.read_all(spark, out_path, SESSION_SCHEMA)

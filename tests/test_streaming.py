@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boxlog.operators import analyses, profiles, sessions
 from boxlog.operators import duckdb as duck
 from boxlog.plans import streams as stream_jobs
+from boxlog.sources import versioned
 from boxlog.sources.box_log import read_box_log
 from boxlog.streaming import box_log_streams as streams
 
@@ -114,3 +115,17 @@ def test_sessions_stream_job_on_odd_tables(spark, data_root):
     rows = stream_jobs.stream_viewing_sessions(spark, tables_dir).collect()
     _session_keys_once(rows)
     assert_same(rows, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "odd")
+
+
+def test_sessions_flush_interrupted_after_emitting_is_not_repeated(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    work = str(tmp_path / "work")
+    streams.run_viewing_sessions(spark, tables_dir, work, input_complete=False)
+    found = versioned.versions(spark, f"{work}/open")
+    remaining = versioned.read_version(spark, f"{work}/open", found[-1], streams.SESSION_SCHEMA)
+    # Act out a flush that wrote the sessions but stopped before clearing the open state.
+    versioned.write_version(remaining, f"{work}/sessions", note=f"flush of open version {found[-1]}")
+    result = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    _session_keys_once(result)
+    assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "flush")
+    assert versioned.read_latest(spark, f"{work}/open", streams.SESSION_SCHEMA).count() == 0
