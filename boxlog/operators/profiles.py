@@ -306,3 +306,25 @@ def weekly_device_retention(log: DataFrame) -> DataFrame:
         .agg(*[F.sum(c).cast("bigint").alias(f"{c}_devices") for c in ("active", "new", "returning", "resumed", "lapsed")])
         .orderBy("week")
     )
+
+
+def viewing_by_hour_of_day(log: DataFrame) -> DataFrame:
+    """Per channel type (verbatim) and UTC hour of the day (0-23): tuning lines, devices and total duration.
+
+    Lines are distinct line ids, so copies count once; durations that do not
+    parse add nothing.  Copies are collapsed on (type, hour, device, line)
+    first, then counted per device and added up, each step a partial
+    aggregation, so no hour or type lands whole in one task.
+    """
+    rows = an.tuning_rows(log).select(
+        "channel_type", F.pmod(F.floor(F.unix_seconds("received_at") / 3600), F.lit(24)).cast("int").alias("hour"),
+        "device_id", "line_id", "duration")
+    lines = rows.groupBy("channel_type", "hour", "device_id", "line_id").agg(F.max("duration").alias("duration"))
+    per_device = lines.groupBy("channel_type", "hour", "device_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("duration").alias("duration"))
+    return (
+        per_device.groupBy("channel_type", "hour")
+        .agg(F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("devices"),
+             F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("total_duration"))
+        .orderBy("channel_type", "hour")
+    )

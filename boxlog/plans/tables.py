@@ -188,3 +188,8 @@ def weekly_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay between box clock and arrival per device."""
     return profiles.device_clock_skew(_log(spark, tables_dir))
+
+
+def viewing_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuning lines, devices and duration per channel type and hour of the day."""
+    return profiles.viewing_by_hour_of_day(_log(spark, tables_dir))

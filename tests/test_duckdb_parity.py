@@ -20,7 +20,7 @@ ORDERED = {
     "channel_viewing_summary", "channel_viewing_with_lineup", "offer_price_stats", "offer_price_vs_list",
     "top_programs_by_recordings", "bad_blocks_by_firmware", "unregistered_devices", "daily_active_devices",
     "hourly_event_volume", "daily_purchase_revenue", "recording_frequency_mix", "channel_type_mix_by_day",
-    "weekly_device_retention",
+    "weekly_device_retention", "viewing_by_hour_of_day",
 }
 
 
