@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlog.operators import analyses as an
+from boxlog.operators import profiles
 from boxlog.operators.enrich import BROADCAST_MAX_ROWS, bounded
 
 DEFAULT_BUCKET_SECS = 3600
@@ -259,6 +260,44 @@ def button_transitions(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -
         F.count(F.lit(1)).alias("transitions"))
 
 
+# ---------------------------------------------------------------------------
+# Purchases after browsing.
+
+VOD_CHANNEL = "VodMediaChannel"
+
+
+def purchases_after_vod_tuning(log: DataFrame, window_secs: int = 3600) -> DataFrame:
+    """Per offer: purchases, and how many followed a video-on-demand tuning event of the same device.
+
+    A purchase (a distinct priced purchase line with a device id) follows
+    browsing when the device has a tuning event on a ``VodMediaChannel`` that
+    arrived at most ``window_secs`` before it (or at the same instant).
+    Arrival time is cut into buckets of ``window_secs``; each tuning event is
+    placed in its own bucket and the next, so the look-back of every purchase
+    lies inside its own (device, bucket) window partition, which holds at most
+    two buckets of one device's events however busy the device is.
+    """
+    width = int(window_secs) * 1_000_000
+    buys = (profiles.priced_purchases(log).where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
+            .select("line_id", "device_id", "received_at", "offer_id").dropDuplicates(["line_id"]))
+    vod = an.tuning_rows(log).where(F.col("channel_type") == VOD_CHANNEL).select("device_id", "received_at")
+    bucket = _bucket("received_at", window_secs)
+    marks = vod.select("device_id", "received_at", bucket.alias("bucket")).unionByName(
+        vod.select("device_id", "received_at", (bucket + 1).alias("bucket")))
+    events = marks.select("device_id", "received_at", "bucket", F.lit(0).alias("kind"),
+                          F.lit(None).cast("string").alias("offer_id")).unionByName(
+        buys.select("device_id", "received_at", bucket.alias("bucket"), F.lit(1).alias("kind"), "offer_id"))
+    w = (Window.partitionBy("device_id", "bucket").orderBy("received_at", "kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    last_vod = F.max(F.when(F.col("kind") == 0, F.unix_micros("received_at"))).over(w)
+    flagged = events.select("kind", "offer_id", "received_at", last_vod.alias("last_vod")).where(F.col("kind") == 1)
+    after = F.col("last_vod").isNotNull() & (F.unix_micros("received_at") - F.col("last_vod") <= F.lit(width))
+    counts = flagged.groupBy("offer_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count(F.when(after, 1)).alias("after_vod_tuning"))
+    return counts.select("offer_id", "purchases", "after_vod_tuning",
+                         (F.col("after_vod_tuning") / F.col("purchases")).alias("share"))
+
+
 # ---------------------------------------------------------------------------
 # Duration anomalies.
 

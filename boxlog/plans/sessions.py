@@ -43,3 +43,8 @@ def power_cycle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def button_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive key-press pairs over all devices."""
     return ops.button_transitions(read_box_log(spark, tables_dir))
+
+
+def purchases_after_vod_tuning(spark: SparkSession, tables_dir: str, window_secs: int = 3600) -> DataFrame:
+    """Per offer, purchases that came within an hour after the device tuned a video-on-demand channel."""
+    return ops.purchases_after_vod_tuning(read_box_log(spark, tables_dir), window_secs)

@@ -1,4 +1,4 @@
-"""Power cycles: OFF directly followed by ON, in arrival order, across hour buckets and copies."""
+"""Hand-worked edges of the per-device sequence jobs: power cycles and purchases after video-on-demand tuning."""
 
 from __future__ import annotations
 
@@ -36,3 +36,30 @@ def test_hand_worked_cycles(spark):
     got = {r.device_id: r.power_cycles for r in sessions.power_cycle_counts(log).collect()}
     assert got == {"A": 2, "B": 0, "C": 1}
     assert got == {r.device_id: r.power_cycles for r in sessions.power_cycle_counts(log, bucket_secs=60).collect()}
+
+
+def _vod(device):
+    return (f's^0^100^t^<d><nv n="Duration" v="60"/><nv n="ChannelNumber" v="900"/>'
+            f'<nv n="ChannelType" v="VodMediaChannel"/></d>^{device}')
+
+
+def _buy(offer, device):
+    return f's^0^102^t^<d><nv n="OfferId" v="{offer}"/><nv n="Price" v="3.99"/></d>^{device}'
+
+
+def test_purchases_after_vod_tuning_window_edges(spark):
+    t0 = dt.datetime(2026, 3, 2, 8, 59, 30)  # the window crosses the 09:00 bucket boundary
+    h = dt.timedelta(hours=1)
+    rows = [
+        (1, t0, _vod("A")),
+        (2, t0 + h, _buy("o1", "A")),  # exactly one hour later: counts
+        (3, t0 + h + dt.timedelta(seconds=1), _buy("o1", "A")),  # one second too late
+        (4, t0 + h, _buy("o2", "B")),  # another device's tuning does not count
+        (5, t0, _buy("o2", "A")),  # same instant as the tuning: counts
+        (5, t0, _buy("o2", "A")),  # a copy of that purchase counts once
+    ]
+    log = spark.createDataFrame(
+        [(i, ts, "edge00/20260302/stb_08_test.log", line) for i, ts, line in rows],
+        "line_id BIGINT, received_at TIMESTAMP, source_file STRING, line STRING")
+    got = {r.offer_id: (r.purchases, r.after_vod_tuning) for r in sessions.purchases_after_vod_tuning(log).collect()}
+    assert got == {"o1": (2, 1), "o2": (2, 1)}
