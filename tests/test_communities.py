@@ -70,5 +70,6 @@ def test_tables_match_brute_force(spark, data_root, tables):
     edges = [tuple(r) for r in communities.program_recording_edges(log).collect()]
     labels, steps, converged = communities.label_propagation(communities.program_recording_edges(log))
     got = {r.program_id: r.label for r in labels.collect()}
+    assert converged and steps < 50
     assert got == _brute_labels(edges)
     assert all(label in got for label in got.values())
