@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,11 @@ def spans(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
+def text_lengths(column: pa.Array) -> list[int]:
+    """Bytes of each text in an Arrow column."""
+    return pc.fill_null(pc.binary_length(column), 0).to_pylist()
+
+
 def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow list column from its flat values and each row's number of them."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -94,3 +100,34 @@ def word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     running = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _power(_STEP, len(codes)), out=running[1:])
     return mix((running[ends] - running[starts]) * _power(_BACK, len(codes) + 1)[starts])
+
+
+_BLANK = re.compile(r"[\x20\x09-\x0D]")
+_WORDS_AT_ONCE = 1_000_000
+
+
+def _hashed(text: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
+    edge = np.ones(len(codes) + 2, bool)
+    edge[1:-1] = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    starts, ends = np.flatnonzero(edge[:-2] & ~edge[1:-1]), np.flatnonzero(~edge[1:-1] & edge[2:]) + 1
+    return word_hashes(codes, starts, ends), starts
+
+
+def lower_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, A to Z in lower case, and each text's number of words.
+
+    A single long text is cut between words, so memory beyond it grows with its words alone.
+    """
+    if len(texts) == 1:
+        text, parts, start = texts[0], [], 0
+        while len(text) - start > _WORDS_AT_ONCE and (place := _BLANK.search(text, start + _WORDS_AT_ONCE)):
+            parts.append(_hashed(text[start:place.start()])[0])
+            start = place.start()
+        parts.append(_hashed(text[start:])[0])
+        found = np.concatenate(parts)
+        return found, np.array([len(found)])
+    found, starts = _hashed("\n".join(texts))
+    firsts = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return found, np.diff(np.searchsorted(starts, firsts))

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import CUT, list_array, ranges, spans, text_or_empty, word_hashes
+from boxlog.llm.blocks import CUT, list_array, ranges, spans, text_lengths, text_or_empty, word_hashes
 
 #: Characters that a task encodes at a time; a longer text is cut between words.
-BLOCK = 4_000_000
+BLOCK = 1_500_000
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 #: Unicode's white space, as the tokenizer's split rule has it.
 SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -255,13 +255,13 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
         vocabulary = _parsed(shared.value)
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
-            texts = column.to_pylist()
-            for low, high in spans([len(t) for t in texts], BLOCK):
-                if high - low == 1 and len(texts[low]) > BLOCK:
-                    parts = [encode_texts(vocabulary, [p])[0] for p in _cut(texts[low])]
+            for low, high in spans(text_lengths(column), BLOCK):
+                texts = column.slice(low, high - low).to_pylist()
+                if len(texts) == 1:
+                    parts = [encode_texts(vocabulary, [p])[0] for p in _cut(texts[0])]
                     ids, sizes = np.concatenate(parts), np.array([sum(map(len, parts))])
                 else:
-                    ids, sizes = encode_texts(vocabulary, texts[low:high])
+                    ids, sizes = encode_texts(vocabulary, texts)
                 kept = [c.slice(low, high - low) for c in batch.columns[:-1]]
                 yield pa.RecordBatch.from_arrays([*kept, list_array(ids, sizes)], names=[*others, ids_col])
 
