@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxlog.llm import byte_pairs, exact_dedup, mixing, perplexity
+from boxlog.llm import byte_pairs, exact_dedup, mixing, near_dedup, perplexity
 from boxlog.llm.blocks import save
 
 
@@ -21,6 +21,11 @@ def distinct_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def unlike_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some of them twice, so that the sources come near their targets."""
     return mixing.mix_documents(docs)
@@ -34,6 +39,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("good text", good_text),
     ("distinct text", distinct_text),
+    ("unlike text", unlike_text),
     ("mixed sources", mixed_sources),
     ("tokens", tokens),
 ]
