@@ -106,28 +106,30 @@ _BLANK = re.compile(r"[\x20\x09-\x0D]")
 _WORDS_AT_ONCE = 1_000_000
 
 
-def _hashed(text: str) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(text: str, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
     edge = np.ones(len(codes) + 2, bool)
     edge[1:-1] = (codes == 32) | ((codes >= 9) & (codes <= 13))
     starts, ends = np.flatnonzero(edge[:-2] & ~edge[1:-1]), np.flatnonzero(~edge[1:-1] & edge[2:]) + 1
-    return word_hashes(codes, starts, ends), starts
+    return word_hashes(codes, starts, ends if first is None else np.minimum(ends, starts + first)), starts
 
 
-def lower_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def lower_words(texts: list[str], first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, A to Z in lower case, and each text's number of words.
 
+    With ``first``, only so many characters of each word count.
+
     A single long text is cut between words, so memory beyond it grows with its words alone.
     """
     if len(texts) == 1:
         text, parts, start = texts[0], [], 0
         while len(text) - start > _WORDS_AT_ONCE and (place := _BLANK.search(text, start + _WORDS_AT_ONCE)):
-            parts.append(_hashed(text[start:place.start()])[0])
+            parts.append(_hashed(text[start:place.start()], first)[0])
             start = place.start()
-        parts.append(_hashed(text[start:])[0])
+        parts.append(_hashed(text[start:], first)[0])
         found = np.concatenate(parts)
         return found, np.array([len(found)])
-    found, starts = _hashed("\n".join(texts))
+    found, starts = _hashed("\n".join(texts), first)
     firsts = np.cumsum([0] + [len(t) + 1 for t in texts])
     return found, np.diff(np.searchsorted(starts, firsts))

@@ -191,7 +191,8 @@ def add_surprise(docs: DataFrame, model: Model, text_col: str = "text", name: st
                     sums, sizes = sums.sum(keepdims=True), sizes.sum(keepdims=True)
                 total.append(sums)
                 lengths.append(sizes)
-            value = (np.concatenate(total) + PRIOR * model.usual) / (np.concatenate(lengths) + PRIOR) if texts else np.zeros(0)
+            sums, sizes = (np.concatenate(x) if x else np.zeros(0) for x in (total, lengths))
+            value = np.where(sizes > 1, (sums + PRIOR * model.usual) / (sizes + PRIOR), model.usual)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], names=columns)
 
     return docs.mapInArrow(score, schema)
