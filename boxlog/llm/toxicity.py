@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from boxlog.llm.blocks import list_array, lower_words, spans, text_lengths, text_or_empty
 
-BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 16, 12, (1, 2, 3)
+BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 16, 8, (1, 2, 3)
 #: Documents of each label that the network learns from, at most.
 SAMPLE = 3000
 BLOCK = 500_000
