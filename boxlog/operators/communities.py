@@ -38,11 +38,12 @@ def _most_common(edges: DataFrame, labels: DataFrame, on: str, by: str) -> DataF
     return edges.join(labels, on).groupBy(by).agg(F.mode("label", deterministic=True).alias("label"))
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 50) -> tuple[DataFrame, int, bool]:
-    """Program labels after propagation until no program changes label (or ``max_iterations``).
+def label_propagation(edges: DataFrame, max_iterations: int = 10_000) -> tuple[DataFrame, int]:
+    """Program labels after propagation until no program changes label.
 
-    Returns ``(labels, iterations, converged)`` where ``labels`` has
-    ``program_id, label``.
+    Returns ``(labels, iterations)`` where ``labels`` has ``program_id,
+    label``.  Raises an error if labels still change after
+    ``max_iterations``, rather than returning unfinished communities.
     """
     edges = edges.checkpoint()
     labels = edges.select("program_id").distinct().select("program_id", F.col("program_id").alias("label"))
@@ -54,14 +55,14 @@ def label_propagation(edges: DataFrame, max_iterations: int = 50) -> tuple[DataF
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
         if changed == 0:
-            return labels, step, True
-    return labels, max_iterations, False
+            return labels, step
+    raise RuntimeError(f"program communities still change after {max_iterations} steps")
 
 
-def co_recording_communities(log: DataFrame, max_iterations: int = 50) -> DataFrame:
+def co_recording_communities(log: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """Per program: its community, the number of programs in it, and the devices that recorded the program."""
     edges = program_recording_edges(log)
-    labels, _, _ = label_propagation(edges, max_iterations)
+    labels, _ = label_propagation(edges, max_iterations)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_programs"))
     devices = edges.groupBy("program_id").agg(F.count(F.lit(1)).alias("devices"))
     return (labels.join(sizes, "label").join(devices, "program_id")

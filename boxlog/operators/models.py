@@ -44,25 +44,28 @@ def daily_tuning_volume(log: DataFrame) -> DataFrame:
     return once.groupBy("channel_number", utc_day("received_at").alias("day")).agg(F.count(F.lit(1)).alias("events"))
 
 
-def forecast_from_volume(volume: DataFrame, first_day: dt.date, weeks: int, horizon_days: int = 7) -> DataFrame:
+def forecast_from_volume(volume: DataFrame, first_day: dt.date, weeks: int, horizon_days: int = 7,
+                         earliest: dt.date | None = None) -> DataFrame:
     """Forecast daily volume per channel for ``horizon_days`` after ``weeks`` full weeks starting ``first_day``.
 
     The forecast for a day is the channel's mean volume on that weekday over
     the observed weeks, scaled by the channel's linear trend in weekly totals
     (least squares over week numbers 0..weeks-1, extrapolated one week).  Days
     without events count as zero, so no channel-by-day grid is needed: every
-    sum is taken over the days that have rows.
+    sum is taken over the days that have rows.  Days from ``earliest`` up to
+    ``first_day`` are too few for a week of their own; they count for the mean
+    of their weekday, but not for the trend.
     """
     start = F.lit(first_day)
     obs = volume.select(
-        "channel_number", "events",
+        "channel_number", "events", "day",
         F.floor(F.datediff("day", start) / 7).cast("int").alias("week"),
         F.pmod(F.datediff("day", start), F.lit(7)).alias("weekday"),
-    ).where((F.col("week") >= 0) & (F.col("week") < weeks))
+    ).where((F.col("week") < weeks) & (F.col("day") >= F.lit(earliest or first_day)))
     n = float(weeks)
     sum_k = sum(range(weeks))
     sum_k2 = sum(k * k for k in range(weeks))
-    per_channel = obs.groupBy("channel_number").agg(
+    per_channel = obs.where("week >= 0").groupBy("channel_number").agg(
         F.sum("events").alias("total"),
         F.sum(F.col("week") * F.col("events")).alias("week_weighted"),
     )
@@ -73,7 +76,10 @@ def forecast_from_volume(volume: DataFrame, first_day: dt.date, weeks: int, hori
     trend = per_channel.select(
         "channel_number", "total",
         F.when(F.col("total") > 0, next_week / mean_week).otherwise(F.lit(0.0)).alias("scale"))
-    seasonal = obs.groupBy("channel_number", "weekday").agg((F.sum("events") / F.lit(n)).alias("weekday_mean"))
+    extra = (first_day - (earliest or first_day)).days  # the weekdays just before the first day occur once more
+    occurs = F.lit(n) + (F.col("weekday") >= 7 - extra).cast("int")
+    seasonal = obs.groupBy("channel_number", "weekday").agg(F.sum("events").alias("events")).select(
+        "channel_number", "weekday", (F.col("events") / occurs).alias("weekday_mean"))
     horizon_start = first_day + dt.timedelta(days=7 * weeks)
     days = F.sequence(F.lit(horizon_start), F.lit(horizon_start + dt.timedelta(days=horizon_days - 1)))
     ahead = trend.select("channel_number", "scale", F.explode(days).alias("day")).withColumn(
@@ -86,13 +92,14 @@ def forecast_from_volume(volume: DataFrame, first_day: dt.date, weeks: int, hori
 
 
 def daily_volume_forecast(log: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Next week's daily tuning volume per channel, from the full weeks of arrivals in the log."""
+    """Daily tuning volume per channel for the days after the log's last one, from all its days."""
     volume = daily_tuning_volume(log).checkpoint()
     first, last = volume.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return volume.select("channel_number", "day", F.lit(0.0).alias("forecast_events")).limit(0)
     weeks = max(1, ((last - first).days + 1) // 7)
-    return forecast_from_volume(volume, first, weeks, horizon_days)
+    start = last - dt.timedelta(days=7 * weeks - 1)
+    return forecast_from_volume(volume, start, weeks, horizon_days, min(first, start))
 
 
 # ---------------------------------------------------------------------------

@@ -220,6 +220,8 @@ def channel_switch_rank(
             change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             if change is not None and change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"channel ranks still change after {max_iterations} steps")
     return rank.select(F.col("node").cast("int").alias("channel_number"), "rank")
 
 

@@ -8,7 +8,7 @@ stored per day and merged later (``hll_union_agg``) instead of re-reading the lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlog.functions.fields import utc_day
@@ -78,10 +78,16 @@ def approx_heavy_hitter_devices(log: DataFrame, share: float = 0.01, tracked: in
 
 
 def sample_box_log_by_code(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed keeps the same rows.
+    """Keep each row with probability ``fraction``; the same seed keeps the same rows, however the log is split.
 
-    The fraction is the same in every event-code stratum, so one Bernoulli
-    pass is a stratified sample; rows stay exactly as they are in the log.
+    A row is drawn by a hash of the seed, its ``line_id`` and which copy of
+    the line it is.  The fraction is the same for every event code, so this
+    is a stratified sample.  Only lines of which any copy could be drawn are
+    shuffled to number their copies; the 17th copy shares the first one's draw.
     """
-    return log.sample(withReplacement=False, fraction=float(fraction), seed=int(seed)).select(
+    bound = int(float(fraction) * 2**32)
+    drawn = lambda copy: F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "line_id", copy), 32) < bound
+    possible = log.where(F.exists(F.sequence(F.lit(0), F.lit(15)), drawn))
+    copy = F.row_number().over(Window.partitionBy("line_id").orderBy("received_at", "source_file", "line")) - 1
+    return possible.withColumn("_copy", copy % 16).where(drawn(F.col("_copy"))).select(
         "line_id", "received_at", "source_file", "line")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxlog.operators import enrich as ops
-from boxlog.session import run_dir
+from boxlog.session import job_dir
 from boxlog.sources import versioned
 from boxlog.sources.box_log import read_box_log, read_table
 
@@ -29,7 +29,7 @@ def upsert_registry_current(spark: SparkSession, target: str, changes: DataFrame
 
 def device_registry_current(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the registry feed into the current-state table and return that table."""
-    target = target or run_dir(spark, "device_registry_current")
+    target = target or job_dir(spark, "device_registry_current", tables_dir)
     return upsert_registry_current(spark, target, read_table(spark, tables_dir, "device_registry"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -54,10 +55,9 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """The stable folder of a job that keeps state between runs (targets, stream checkpoints)."""
-    root = (base or shared_dir(spark)).rstrip("/")
-    return f"{root}/{job}"
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The stable folder of a job that keeps its table between runs over the tables in ``tables_dir``."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
 def local_path(path: str) -> str | None:

@@ -68,8 +68,16 @@ def test_built_log_matches_brute_force(spark):
 def test_tables_match_brute_force(spark, data_root, tables):
     log = read_box_log(spark, os.path.join(data_root, tables))
     edges = [tuple(r) for r in communities.program_recording_edges(log).collect()]
-    labels, steps, converged = communities.label_propagation(communities.program_recording_edges(log))
+    labels, steps = communities.label_propagation(communities.program_recording_edges(log))
     got = {r.program_id: r.label for r in labels.collect()}
-    assert converged and steps < 50
+    assert steps < 50
     assert got == _brute_labels(edges)
     assert all(label in got for label in got.values())
+
+
+def test_chain_of_programs_is_one_community_or_an_error(spark):
+    edges = spark.createDataFrame([(f"p{i + k:02}", f"d{i:02}") for i in range(7) for k in (0, 1)], "program_id string, device_id string")
+    labels, _ = communities.label_propagation(edges)
+    assert {r.label for r in labels.collect()} == {"p00"}
+    with pytest.raises(RuntimeError, match="still change after 1 steps"):
+        communities.label_propagation(edges, max_iterations=1)
