@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import save, spans, text_or_empty
+from boxlog.llm.blocks import save, spans
 
 #: Characters with a symbol of their own; 0 is the edge of a text, 1 any other character.
 ALPHABET = 250

@@ -8,7 +8,6 @@ candidates are searched with the expression.  A pattern without such trigrams is
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from re import _constants as kinds
 from re import _parser as parser
