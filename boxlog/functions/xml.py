@@ -11,10 +11,12 @@ malformed-input detection all run in the JVM:
 1. every element is renamed to ``nv`` first, because ``from_xml`` silently
    drops children whose tag is not in its schema;
 2. surrounding spaces are kept, so ``v=" ON "`` stays ``" ON "``;
-3. a payload counts as bad XML when ``from_xml`` reports it as corrupt or when
-   it is not one root element closed by its own end tag with nothing after it
-   (``from_xml`` alone tolerates trailing text and, after the renaming, a
-   mismatched root end tag).
+3. the payload is parsed inside an enclosing element, which must then hold
+   exactly one element, so two elements side by side are bad XML.  A pattern
+   excludes text around the root, which ``from_xml`` tolerates;
+4. the renaming hides end tags that close the wrong element.  Only a payload
+   with more than one end tag can have them unnoticed, so only those are
+   parsed a second time, as delivered.  Children usually close themselves.
 """
 
 from __future__ import annotations
@@ -27,26 +29,34 @@ ATTRIBUTE = T.StructType([T.StructField("name", T.StringType()), T.StructField("
 ATTRIBUTES = T.ArrayType(ATTRIBUTE)
 
 _ANY_TAG = r"<(/?)[^\s/>!?]+"
-_PARSE_SCHEMA = "nv ARRAY<STRUCT<_n: STRING, _v: STRING>>, _corrupt_record STRING"
+_PARSE_SCHEMA = "nv ARRAY<STRUCT<nv: ARRAY<STRUCT<_n: STRING, _v: STRING>>>>, _corrupt_record STRING"
+_CHECK_SCHEMA = "_corrupt_record STRING"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 # One root element: either self-closing, or opened and closed by the same tag, with
 # only white space around it.
 _SINGLE_ROOT = r"(?s)^\s*<([^\s/>!?]+)(\s[^>]*)?(/>|>.*</\1\s*>)\s*$"
+_TWO_END_TAGS = r"(?s)</.*</"
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """``STRUCT<nv, _corrupt_record>`` parsed from a payload column (null stays null)."""
+    """``STRUCT<nv, _corrupt_record>`` parsed from a payload column (null stays null); ``nv`` holds the roots."""
     payload = F.col(payload) if isinstance(payload, str) else payload
     normalised = F.regexp_replace(payload, _ANY_TAG, "<$1nv")
-    return F.from_xml(normalised, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_xml(F.concat(F.lit("<r>"), normalised, F.lit("</r>")), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def is_bad_xml(payload: Column, parsed: Column) -> Column:
     """True when a present payload is not one well-formed XML element."""
-    return payload.isNotNull() & (parsed["_corrupt_record"].isNotNull() | ~payload.rlike(_SINGLE_ROOT))
+    wrong_end_tag = F.when(
+        payload.rlike(_TWO_END_TAGS),
+        F.from_xml(payload, _CHECK_SCHEMA, _PARSE_OPTIONS)["_corrupt_record"].isNotNull(),
+    ).otherwise(F.lit(False))
+    one_root = F.coalesce(F.size(parsed["nv"]) == 1, F.lit(False))
+    return payload.isNotNull() & (
+        parsed["_corrupt_record"].isNotNull() | ~one_root | ~payload.rlike(_SINGLE_ROOT) | wrong_end_tag)
 
 
 def attributes(parsed: Column, bad: Column) -> Column:
     """Ordered ``(name, value)`` list of the root's children; ``[]`` for bad or empty payloads."""
-    pairs = F.transform(parsed["nv"], lambda a: F.struct(a["_n"].alias("name"), a["_v"].alias("value")))
+    pairs = F.transform(F.get(parsed["nv"], 0)["nv"], lambda a: F.struct(a["_n"].alias("name"), a["_v"].alias("value")))
     return F.when(bad, F.array().cast(ATTRIBUTES)).otherwise(F.coalesce(pairs, F.array().cast(ATTRIBUTES)))

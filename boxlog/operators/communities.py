@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxlog.operators import analyses as an
-from boxlog.operators.enrich import BROADCAST_MAX_ROWS, bounded
 
 
 def program_recording_edges(log: DataFrame) -> DataFrame:
@@ -33,8 +32,6 @@ def program_recording_edges(log: DataFrame) -> DataFrame:
 
 def _most_common(edges: DataFrame, labels: DataFrame, on: str, by: str) -> DataFrame:
     """For each ``by`` node, the most common label among its ``on`` neighbours (smallest on ties)."""
-    if bounded(labels, BROADCAST_MAX_ROWS):
-        labels = F.broadcast(labels)
     return edges.join(labels, on).groupBy(by).agg(F.mode("label", deterministic=True).alias("label"))
 
 

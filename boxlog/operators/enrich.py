@@ -2,9 +2,8 @@
 
 Every join aggregates the log side first (per device, channel, offer or
 program), so what crosses the shuffle is one row per key, not the log, and a
-hot device or channel cannot skew the join.  A side is broadcast only after
-:func:`bounded` has proved it holds at most ``max_rows`` rows; otherwise the
-planner (and adaptive execution, which measures real sizes) decides.
+hot device or channel cannot skew the join.  Adaptive execution measures the
+sides and broadcasts one where it is small enough.
 """
 
 from __future__ import annotations
@@ -16,22 +15,6 @@ from boxlog.functions.fields import utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
 
-# Largest side, in rows, that a join broadcasts without asking the planner.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is proven small."""
-    if bounded(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 # ---------------------------------------------------------------------------
 # Device registry.
 
@@ -156,7 +139,7 @@ def channel_viewing_with_lineup(log: DataFrame, lineup: DataFrame) -> DataFrame:
     """Channel viewing summary labelled from the lineup; ``in_lineup`` flags unknown channels."""
     summary = profiles.channel_viewing_summary(log).drop("max_duration")
     labels = lineup.select("channel_number", "channel_name", "service_type", "genre", F.lit(True).alias("in_lineup"))
-    joined = join_small(summary, labels, "channel_number", "left")
+    joined = summary.join(labels, "channel_number", "left")
     return joined.select(
         "channel_number", F.coalesce("in_lineup", F.lit(False)).alias("in_lineup"),
         "channel_name", "service_type", "genre", "events", "devices", "total_duration",
@@ -171,7 +154,7 @@ def offer_price_vs_list(log: DataFrame, offers: DataFrame, tolerance: float = 0.
     """
     per_price = profiles.priced_purchases(log).groupBy("offer_id", "price").agg(F.count(F.lit(1)).alias("n"))
     catalogue = offers.select("offer_id", "title", "list_price", "currency")
-    joined = join_small(per_price, catalogue, "offer_id", "inner")
+    joined = per_price.join(catalogue, "offer_id", "inner")
     off_list = F.when(F.abs(F.col("price") - F.col("list_price")) > tolerance, F.col("n")).otherwise(F.lit(0))
     return (
         joined.groupBy("offer_id", "title", "list_price", "currency").agg(
@@ -197,7 +180,7 @@ def program_recordings(log: DataFrame) -> DataFrame:
 def program_recordings_with_guide(log: DataFrame, guide: DataFrame) -> DataFrame:
     """Per guide program with recordings: title, genre, recordings, devices and seconds recorded."""
     titles = guide.select("program_id", "title", "genre")
-    joined = join_small(program_recordings(log), titles, "program_id", "inner")
+    joined = program_recordings(log).join(titles, "program_id", "inner")
     return joined.select("program_id", "title", "genre", "recordings", "devices", "total_duration_secs")
 
 

@@ -58,15 +58,17 @@ def late_arrival_lines(log: DataFrame, max_delay: int = 3600) -> DataFrame:
     """Distinct lines received more than ``max_delay`` seconds after their box clock.
 
     Lines without a usable clock ('0', '', dates before 2000) are skipped.
+    Copies of a line are identical, so only the late lines' few columns are
+    shuffled to remove them.
     """
-    split = split_log(dedupe_box_log(log))
+    split = split_log(log)
     box_time = parse_clock(field("fields", CLOCK_FIELD))
     with_clock = split.select("line_id", "event_code", "device_id", box_time.alias("box_time"), "received_at")
     diff_micros = F.unix_micros("received_at") - F.unix_micros("box_time")
     return with_clock.where(F.col("box_time").isNotNull() & (diff_micros > F.lit(int(max_delay) * 1_000_000))).select(
         "line_id", "event_code", "device_id", "box_time", "received_at",
         F.floor(diff_micros / 1_000_000).cast("bigint").alias("lateness_secs"),
-    )
+    ).dropDuplicates(["line_id"])
 
 
 # Rank accuracy of the delay quantiles: the rank error is at most n / accuracy.
@@ -83,10 +85,11 @@ def device_clock_skew(log: DataFrame, accuracy: int = DELAY_QUANTILE_ACCURACY) -
     any other.  A box whose typical delay is far from the others' has a wrong
     clock, not a slow network.
     """
-    split = split_log(dedupe_box_log(log)).where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
+    split = split_log(log).where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
     box_time = parse_clock(field("fields", CLOCK_FIELD))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros(box_time)) / 1_000_000).cast("bigint")
-    clocked = split.select("device_id", delay.alias("delay")).where(F.col("delay").isNotNull())
+    clocked = split.select("line_id", "device_id", delay.alias("delay")).where(
+        F.col("delay").isNotNull()).dropDuplicates(["line_id"])
     q = F.percentile_approx("delay", [0.5, 0.95], int(accuracy))
     return clocked.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("clocked_lines"),
@@ -286,7 +289,7 @@ def weekly_device_retention(log: DataFrame) -> DataFrame:
     last_week = active.agg(F.max("week")).scalar()
     first_week = active.agg(F.min("week")).scalar()
     one_week_on = F.date_add("week", 7)
-    present = seq.select(
+    present = F.struct(
         "week",
         F.lit(1).alias("active"),
         F.col("prev_week").isNull().cast("int").alias("new"),
@@ -294,13 +297,15 @@ def weekly_device_retention(log: DataFrame) -> DataFrame:
         (F.col("prev_week") < F.date_sub("week", 7)).cast("int").alias("resumed"),
         F.lit(0).alias("lapsed"),
     )
-    lapsed = seq.where((F.col("next_week").isNull() | (F.col("next_week") > one_week_on)) & (one_week_on <= last_week)).select(
+    gone = (F.col("next_week").isNull() | (F.col("next_week") > one_week_on)) & (one_week_on <= last_week)
+    lapsed = F.struct(
         one_week_on.alias("week"), *[F.lit(0).alias(c) for c in ("active", "new", "returning", "resumed")],
         F.lit(1).alias("lapsed"))
+    seen = seq.select(F.inline(F.array_compact(F.array(present, F.when(gone, lapsed)))))
     weeks = log.sparkSession.range(1).select(
         F.explode(F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
     zero = weeks.select("week", *[F.lit(0).alias(c) for c in ("active", "new", "returning", "resumed", "lapsed")])
-    marks = present.unionByName(lapsed).unionByName(zero)
+    marks = seen.unionByName(zero)
     return (
         marks.groupBy("week")
         .agg(*[F.sum(c).cast("bigint").alias(f"{c}_devices") for c in ("active", "new", "returning", "resumed", "lapsed")])

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
-from boxlog.operators.enrich import BROADCAST_MAX_ROWS, bounded
 
 DEFAULT_BUCKET_SECS = 3600
 
@@ -115,16 +114,20 @@ def transition_events(log: DataFrame) -> DataFrame:
         "device_id", "received_at", "line_id", "channel_number")
 
 
-def consecutive_pairs(events: DataFrame, value: str, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
+def consecutive_pairs(
+    events: DataFrame, value: str, bucket_secs: int = DEFAULT_BUCKET_SECS, with_first: bool = False,
+) -> DataFrame:
     """Each event's ``value`` with the same device's previous ``value``, in (received_at, line_id) order.
 
     Returns ``device_id, prev, curr, prev_line_id, line_id``; a device's first
-    event has no row.  ``value`` must not be null.  A copy of a line follows
+    event has no row, or one with a null ``prev`` if ``with_first``.  ``value`` must not be null.  A copy of a line follows
     the line itself, so ``prev_line_id == line_id`` marks a copy.  Pairs inside an arrival bucket come from a
     window per (device, bucket); the pair that crosses into a bucket comes
     from the previous bucket's last event, found on one summary row per bucket.
+    Both read the same shuffled events, so the log is read and parsed once.
     """
-    events = events.withColumn("bucket", _bucket("received_at", bucket_secs))
+    events = events.select("device_id", "received_at", "line_id", value, _bucket("received_at", bucket_secs).alias("bucket"))
+    events = events.repartition("device_id", "bucket")
     local = Window.partitionBy("device_id", "bucket").orderBy("received_at", "line_id")
     inside = events.select(
         "device_id", F.lag(value).over(local).alias("prev"), F.col(value).alias("curr"),
@@ -142,7 +145,9 @@ def consecutive_pairs(events: DataFrame, value: str, bucket_secs: int = DEFAULT_
         F.lag(F.col("last.line_id")).over(per_device).alias("prev_line_id"),
         F.col("first.line_id").alias("line_id"),
     )
-    return inside.unionByName(across).where(F.col("prev").isNotNull())
+    if not with_first:
+        across = across.where(F.col("prev").isNotNull())
+    return inside.where(F.col("prev").isNotNull()).unionByName(across)
 
 
 def channel_transitions_from(events: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -> DataFrame:
@@ -199,8 +204,6 @@ def channel_switch_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("int").alias("channel_number"), F.lit(0.0).alias("rank"))
-    if bounded(edges, BROADCAST_MAX_ROWS):
-        edges = F.broadcast(edges)
 
     rank = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
@@ -239,10 +242,9 @@ def power_cycle_counts(log: DataFrame, bucket_secs: int = DEFAULT_BUCKET_SECS) -
     """
     events = an.power_rows(log).where(F.col("power_state").isin(*an.POWER_STATES)).select(
         "device_id", "received_at", "line_id", "power_state")
-    pairs = consecutive_pairs(events, "power_state", bucket_secs)
-    cycle = ((F.col("prev") == "OFF") & (F.col("curr") == "ON")).cast("int")
-    marks = events.select("device_id", F.lit(0).alias("cycle")).unionByName(pairs.select("device_id", cycle.alias("cycle")))
-    return marks.groupBy("device_id").agg(F.sum("cycle").cast("bigint").alias("power_cycles"))
+    pairs = consecutive_pairs(events, "power_state", bucket_secs, with_first=True)
+    cycle = (F.col("prev") == "OFF") & (F.col("curr") == "ON")
+    return pairs.groupBy("device_id").agg(F.count_if(cycle).alias("power_cycles"))
 
 
 # ---------------------------------------------------------------------------
@@ -282,10 +284,9 @@ def purchases_after_vod_tuning(log: DataFrame, window_secs: int = 3600) -> DataF
     width = int(window_secs) * 1_000_000
     buys = (profiles.priced_purchases(log).where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
             .select("line_id", "device_id", "received_at", "offer_id").dropDuplicates(["line_id"]))
-    vod = an.tuning_rows(log).where(F.col("channel_type") == VOD_CHANNEL).select("device_id", "received_at")
     bucket = _bucket("received_at", window_secs)
-    marks = vod.select("device_id", "received_at", bucket.alias("bucket")).unionByName(
-        vod.select("device_id", "received_at", (bucket + 1).alias("bucket")))
+    marks = an.tuning_rows(log).where(F.col("channel_type") == VOD_CHANNEL).select(
+        "device_id", "received_at", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
     events = marks.select("device_id", "received_at", "bucket", F.lit(0).alias("kind"),
                           F.lit(None).cast("string").alias("offer_id")).unionByName(
         buys.select("device_id", "received_at", bucket.alias("bucket"), F.lit(1).alias("kind"), "offer_id"))
@@ -309,14 +310,15 @@ def viewing_duration_anomalies(log: DataFrame, factor: float = 5.0) -> DataFrame
 
     The exact median keeps one counter per distinct duration of a channel,
     not its rows, and is computed with partial aggregation; the per-channel
-    medians are then joined back.  Both sides come from the same
+    medians are then joined back.  Both sides read whole rows of the same
     de-duplicated events, so the plan shuffles them once and reuses that
     shuffle; the medians side is one row per channel, and adaptive execution
     turns the join into a broadcast from its measured size.  (Counting the
     medians up front to prove them small would run the whole parse twice.)
     """
     rows = an.tuning_rows(log, min_fields=5).where(F.col("duration").isNotNull() & F.col("channel_number").isNotNull())
-    events = rows.select("line_id", "device_id", "channel_number", "duration").dropDuplicates(["line_id"])
+    events = rows.groupBy("line_id").agg(F.min(F.struct("device_id", "channel_number", "duration")).alias("event")).select(
+        "line_id", "event.*")
     medians = events.groupBy("channel_number").agg(F.median("duration").alias("channel_median"))
     medians = medians.where(F.col("channel_median") > 0)
     joined = events.join(medians, "channel_number")

@@ -25,8 +25,13 @@ REJECTS_SCHEMA = "line_id BIGINT, received_at TIMESTAMP, raw_line STRING, reason
 
 
 def write_decoded(decoded: DataFrame, path: str) -> None:
-    """Write a decoded event table partitioned by event code."""
-    decoded.select(*DECODED_COLUMNS).write.partitionBy("event_code").parquet(path)
+    """Write a decoded event table partitioned by event code.
+
+    Rows of a code are brought together first, so that a large log does not
+    leave a small file per task and code; adaptive execution splits the
+    frequent codes.
+    """
+    decoded.select(*DECODED_COLUMNS).hint("rebalance", "event_code").write.partitionBy("event_code").parquet(path)
 
 
 def read_decoded(spark: SparkSession, path: str) -> DataFrame:

@@ -65,6 +65,12 @@ def _decode(spark, payload):
     ("n/a", True, []),
     ('<d><nv n="A" v="1"/></d>trailing', True, []),
     ('<d><nv n="A" v="1"/></e>', True, []),
+    ("<d></d><d></d>", True, []),  # two elements
+    ('<d/><nv n="A" v="1"/>', True, []),
+    ('<d><nv n="BadBlocks" v="1"></key></d>', True, []),  # an end tag of another element
+    ('<d><nv n="A" v="1"></nv><key n="B" v="2"></key></d>', False, [("A", "1"), ("B", "2")]),
+    ("<d></d>", False, []),
+    ("", True, []),
 ])
 def test_payload_decode(spark, payload, bad, attrs):
     assert _decode(spark, payload) == (bad, attrs)

@@ -13,7 +13,9 @@ import re
 
 import pytest
 
+from boxlog.operators import sessions as ops
 from boxlog.plans import analyses, enrich, sessions, tables
+from boxlog.sources.box_log import read_box_log
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,10 @@ def _plan(df, mode="formatted") -> str:
     return out.getvalue()
 
 
+# The second parse, of payloads with several end tags only.
+END_TAG_CHECK = "from_xml(StructField(_corrupt_record"
+
+
 def _operator(line: str) -> str:
     return re.match(r"[A-Za-z]*", line.strip(" +-:*")).group(0)
 
@@ -87,7 +93,7 @@ def test_core_plans_parse_once_in_the_jvm(spark, tables_dir, name):
     plan = _plan(getattr(analyses, name)(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):]
     assert "EvalPython" not in physical and "PythonUDF" not in physical
-    assert physical.count("from_xml(") == 1
+    assert physical.count("from_xml(") - physical.count(END_TAG_CHECK) == 1
 
 
 @pytest.mark.parametrize("name", ["top_devices_by_duration", "top_channels_by_duration"])
@@ -95,3 +101,19 @@ def test_top_k_keeps_k_rows_per_task_not_a_global_sort(spark, tables_dir, name):
     plan = _plan(getattr(analyses, name)(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):]
     assert "TakeOrderedAndProject" in physical and "rangepartitioning" not in physical
+
+
+@pytest.mark.parametrize("job, parses", [
+    (ops.channel_transitions, 1), (ops.button_transitions, 1), (ops.power_cycle_counts, 1),
+    (ops.viewing_duration_anomalies, 1), (ops.purchases_after_vod_tuning, 2),
+])
+def test_log_is_read_and_parsed_once(spark, tables_dir, tmp_path, job, parses):
+    path = str(tmp_path / "log")
+    read_box_log(spark, tables_dir).repartition(16).write.parquet(path)
+    result = job(spark.read.parquet(path))
+    result.collect()
+    plan = _plan(result, "extended")
+    final = plan[plan.index("== Physical Plan =="):].split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    assert final.count("from_xml(") - final.count(END_TAG_CHECK) == parses
+    assert final.count("FileScan") == parses
