@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxlog.functions.fields import utc_day
+from boxlog.functions.attributes import has_attribute, last_nonempty_value
+from boxlog.functions.fields import parse_int, utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
+from boxlog.operators.decode import select_events
 
 # ---------------------------------------------------------------------------
 # Device registry.
@@ -39,7 +41,7 @@ def registry_intervals(registry: DataFrame) -> DataFrame:
     versions = registry.dropDuplicates(["device_id", "updated_at"])
     w = Window.partitionBy("device_id").orderBy("updated_at")
     return versions.select(
-        "device_id", "firmware", "household_id",
+        "device_id", "firmware", "household_id", "region_code",
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(w).alias("valid_to"),
     )
@@ -103,6 +105,40 @@ def bad_blocks_by_firmware(log: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+#: Readings that boxes report in diagnostic lines, and the columns of their averages.
+HEALTH_READINGS = {"Temperature": "avg_temperature", "SignalLevel": "avg_signal_level", "Snr": "avg_snr", "MemFree": "avg_mem_free"}
+
+
+def device_health_by_firmware(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per UTC day, firmware and region: average readings, and the share of devices that report bad blocks.
+
+    A faulty release shows as a firmware whose share rises in all regions; a
+    faulty network as a region whose share rises for all firmware.  Copies of
+    a line count once, and readings that are not integers are left out.  Each
+    device is averaged over its day first, so a talkative box weighs no more
+    than any other and the join sees one row per device and day.  Firmware
+    and region are those at the end of the day (null: unknown device).
+    """
+    ev = select_events(log, [an.DIAGNOSTIC], columns=("line_id", "received_at", "device_id"))
+    readings = [parse_int(last_nonempty_value("attrs", name)).alias(out) for name, out in HEALTH_READINGS.items()]
+    lines = ev.select(
+        "line_id", "device_id", utc_day("received_at").alias("day"), *readings,
+        has_attribute("attrs", an.BAD_BLOCKS).alias("bad")).dropDuplicates(["line_id"])
+    per_device = lines.groupBy("device_id", "day").agg(
+        *[F.avg(c).alias(c) for c in HEALTH_READINGS.values()], F.max("bad").alias("bad"))
+    versions = registry_intervals(registry).withColumnRenamed("device_id", "registered_id")
+    current = (
+        (F.col("device_id") == F.col("registered_id"))
+        & (utc_day("valid_from") <= F.col("day"))
+        & (F.col("valid_to").isNull() | (utc_day("valid_to") > F.col("day")))
+    )
+    return per_device.join(versions, current, "left").groupBy("day", "firmware", "region_code").agg(
+        F.count(F.lit(1)).alias("devices"),
+        *[F.avg(c).alias(c) for c in HEALTH_READINGS.values()],
+        F.avg(F.col("bad").cast("int")).alias("bad_block_share"),
+    ).orderBy("day", "firmware", "region_code")
+
+
 def unregistered_devices(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Devices that log activity but match no registry row exactly."""
     records = profiles._well_formed_records(log).where(F.col("device_id") != "")

@@ -20,7 +20,7 @@ from boxlog.functions.attributes import (
 )
 from boxlog.functions.fields import parse_int
 from boxlog.operators import analyses as an
-from boxlog.operators.decode import decode_payload, select_events, split_log, with_codes
+from boxlog.operators.decode import decode_payload, guard, select_events, split_log, with_codes
 
 # ---------------------------------------------------------------------------
 # Typed event tables: one row per usable row (well-formed XML, at least five
@@ -123,23 +123,41 @@ class RejectedLine(ValueError):
     """A line that an analysis depends on cannot be used (strict mode)."""
 
 
-def require_usable(log: DataFrame, codes) -> DataFrame:
+#: How the analyses choose the number of an attribute.
+NUMBERS = {
+    "Duration": int_last,
+    "ChannelNumber": int_last,
+    "DurationSecs": int_last_nonempty,
+    "Price": decimal_last_nonempty,
+}
+
+
+def require_usable(log: DataFrame, codes, numbers=None, min_fields: int = 6, guarded: bool = False) -> DataFrame:
     """Return ``log`` unchanged, or raise :class:`RejectedLine` for the first line an analysis cannot use.
 
-    This is the strict alternative to skipping bad lines: a line without an
-    integer event code counts against every analysis, and a line of one of
-    ``codes`` counts when it lacks a field, its payload is not well formed or
-    one of its numbers does not parse (the reasons of :func:`box_log_rejects`).
+    This is the strict alternative to skipping bad lines.  A line without an
+    integer event code counts against every analysis.  A line of one of
+    ``codes`` counts when it has fewer than ``min_fields`` fields, its payload
+    is not well formed, or one of ``numbers`` (attribute names; by default
+    those of :func:`box_log_rejects`) does not parse.  With ``guarded``,
+    payloads without ``<d>`` are left out, as the analysis leaves them out.
     It costs one extra pass, which ends as soon as one offender is found;
     only the payloads of ``codes`` are parsed.
     """
     split = split_log(log)
     no_code = split.where(F.col("event_code").isNull()).select("raw_line", F.lit("bad_event_code").alias("reason"))
     mine = split.where(F.col("event_code").isin(*[int(c) for c in codes]))
-    short = mine.where(F.col("field_count") < 6).select("raw_line", F.lit("missing_field").alias("reason"))
-    parsed = decode_payload(mine.where(F.col("field_count") >= 6),
-                            ["line_id", "received_at", "raw_line", "event_code", "device_id"])
-    bad = rejects_from_decoded(parsed).select("raw_line", "reason")
+    short = mine.where(F.col("field_count") < min_fields).select("raw_line", F.lit("missing_field").alias("reason"))
+    read = mine.where(F.col("field_count") >= min_fields)
+    parsed = decode_payload(read.where(guard()) if guarded else read, ["raw_line", "event_code"])
+    if numbers is None:
+        bad_number = bad_number_check(F.col("event_code"), F.col("attrs"))
+    else:
+        bad_number = F.lit(False)
+        for name in numbers:
+            bad_number = bad_number | NUMBERS[name](F.col("attrs"), name).isNull()
+    reason = F.when(F.col("bad_xml"), F.lit("bad_xml")).when(bad_number, F.lit("bad_number"))
+    bad = parsed.select("raw_line", reason.alias("reason")).where(F.col("reason").isNotNull())
     first = no_code.unionByName(short).unionByName(bad).limit(1).collect()
     if first:
         raise RejectedLine(f"{first[0].reason}: {first[0].raw_line}")

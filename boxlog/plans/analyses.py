@@ -20,21 +20,24 @@ from boxlog.sources.box_log import read_box_log
 ON_ERROR = ("skip", "fail")
 
 
-def _log(spark: SparkSession, tables_dir: str, codes, on_error: str = "skip") -> DataFrame:
+def _log(
+    spark: SparkSession, tables_dir: str, codes, on_error: str, numbers=(), min_fields: int = 6, guarded: bool = False,
+) -> DataFrame:
+    """The log, in strict mode after a check of what the analysis reads: numbers, fields, guarded payloads."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     log = read_box_log(spark, tables_dir)
-    return require_usable(log, codes) if on_error == "fail" else log
+    return require_usable(log, codes, numbers, min_fields, guarded) if on_error == "fail" else log
 
 
 def top_devices_by_duration(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Five devices with the longest single tuning event."""
-    return ops.top_devices_by_duration(_log(spark, tables_dir, [ops.TUNING], on_error))
+    return ops.top_devices_by_duration(_log(spark, tables_dir, [ops.TUNING], on_error, ["Duration"]))
 
 
 def top_channels_by_duration(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Five channel numbers with the longest single tuning event."""
-    return ops.top_channels_by_duration(_log(spark, tables_dir, [ops.TUNING], on_error))
+    return ops.top_channels_by_duration(_log(spark, tables_dir, [ops.TUNING], on_error, ["Duration", "ChannelNumber"], min_fields=5))
 
 
 def live_tv_events_by_device(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
@@ -59,22 +62,22 @@ def power_state_device_totals(spark: SparkSession, tables_dir: str, on_error: st
 
 def max_price_by_offer(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Highest price paid per video-on-demand offer."""
-    return ops.max_price_by_offer(_log(spark, tables_dir, ops.PURCHASE, on_error))
+    return ops.max_price_by_offer(_log(spark, tables_dir, ops.PURCHASE, on_error, ["Price"], min_fields=5))
 
 
 def duration_extremes(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Longest and shortest code-118 recording duration."""
-    return ops.duration_extremes(_log(spark, tables_dir, [ops.RECORDING_118], on_error))
+    return ops.duration_extremes(_log(spark, tables_dir, [ops.RECORDING_118], on_error, ["DurationSecs"], min_fields=5))
 
 
 def junk_records(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Diagnostic lines that report bad blocks."""
-    return ops.junk_records(_log(spark, tables_dir, [ops.DIAGNOSTIC], on_error))
+    return ops.junk_records(_log(spark, tables_dir, [ops.DIAGNOSTIC], on_error, min_fields=5, guarded=True))
 
 
 def junk_record_total(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Number of diagnostic lines that report bad blocks."""
-    return ops.junk_record_total(_log(spark, tables_dir, [ops.DIAGNOSTIC], on_error))
+    return ops.junk_record_total(_log(spark, tables_dir, [ops.DIAGNOSTIC], on_error, min_fields=5, guarded=True))
 
 
 def devices_by_button(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
@@ -89,19 +92,19 @@ def button_press_counts(spark: SparkSession, tables_dir: str, on_error: str = "s
 
 def durations_by_program(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """All recording durations per program, duplicates kept."""
-    return ops.durations_by_program(_log(spark, tables_dir, ops.RECORDING, on_error))
+    return ops.durations_by_program(_log(spark, tables_dir, ops.RECORDING, on_error, ["DurationSecs"], min_fields=5, guarded=True))
 
 
 def program_duration_counts(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Occurrences of each duration per program."""
-    return ops.program_duration_counts(_log(spark, tables_dir, ops.RECORDING, on_error))
+    return ops.program_duration_counts(_log(spark, tables_dir, ops.RECORDING, on_error, ["DurationSecs"], min_fields=5, guarded=True))
 
 
 def once_events_by_device(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """One-off recordings per device, most active first."""
-    return ops.once_events_by_device(_log(spark, tables_dir, ops.RECORDING, on_error))
+    return ops.once_events_by_device(_log(spark, tables_dir, ops.RECORDING, on_error, guarded=True))
 
 
 def once_device_total(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Distinct devices with a one-off recording."""
-    return ops.once_device_total(_log(spark, tables_dir, ops.RECORDING, on_error))
+    return ops.once_device_total(_log(spark, tables_dir, ops.RECORDING, on_error, guarded=True))

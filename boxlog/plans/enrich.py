@@ -38,6 +38,11 @@ def bad_blocks_by_firmware(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bad_blocks_by_firmware(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
 
 
+def device_health_by_firmware(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings and bad-block share per firmware and region."""
+    return ops.device_health_by_firmware(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
+
+
 def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices that log but are not in the registry."""
     return ops.unregistered_devices(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))

@@ -43,3 +43,24 @@ def test_job_modes(spark, tmp_path):
     assert analyses.power_state_device_totals(spark, tables_dir, on_error="fail").count() == 2
     with pytest.raises(ValueError):
         analyses.top_devices_by_duration(spark, tables_dir, on_error="ignore")
+
+
+@pytest.mark.parametrize("job, line", [
+    (analyses.live_tv_events_by_device, TUNE.format(d="abc")),  # reads no number
+    (analyses.junk_record_total, "s^0^0^t^n/a^A"),  # left out before it is parsed
+    (analyses.max_price_by_offer, 's^0^102^t^<d><nv n="OfferId" v="o"/><nv n="Price" v="2.5"/></d>'),  # reads no device
+])
+def test_only_what_the_analysis_reads_is_checked(spark, tmp_path, job, line):
+    make_log(spark, [line]).write.parquet(f"{tmp_path}/box_log.parquet")
+    assert job(spark, str(tmp_path), on_error="fail").count() == job(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("job, line", [
+    (analyses.top_channels_by_duration, TUNE.format(d="abc")),
+    (analyses.junk_record_total, "s^0^0^t^<d><broken^A"),
+    (analyses.max_price_by_offer, 's^0^102^t^<d><nv n="Price" v="free"/></d>'),
+])
+def test_bad_value_that_the_analysis_reads_raises(spark, tmp_path, job, line):
+    make_log(spark, [line]).write.parquet(f"{tmp_path}/box_log.parquet")
+    with pytest.raises(RejectedLine):
+        job(spark, str(tmp_path), on_error="fail")
