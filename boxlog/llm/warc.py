@@ -31,9 +31,13 @@ READ = 1 << 16
 
 
 def build_dictionary(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE) -> bytes:
-    """A Zstandard dictionary from a seeded sample of the payloads; empty where they are too few to learn from."""
+    """A Zstandard dictionary from a seeded sample of the payloads; empty where they are too few to learn from.
+
+    Rows are drawn in proportion to their number, so that all partitions together send about ``sample`` of them.
+    """
     payload = F.substring(text_or_empty(html_col), 1, SAMPLE_BYTES // 4)
-    rows = pages.select(payload.alias("payload")).orderBy(F.xxhash64("payload")).limit(sample).collect()
+    share = min(1.0, sample / max(pages.count(), 1))
+    rows = pages.select(payload.alias("payload")).sample(share, seed=0).limit(sample).collect()
     samples = [r.payload.encode() for r in rows if r.payload]
     if len(samples) < 10:
         return b""
