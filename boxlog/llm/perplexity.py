@@ -1,9 +1,12 @@
-"""A quality classifier: perplexity under a Kneser-Ney model of character trigrams, learned from trusted text.
+"""A quality classifier: perplexity under a Kneser-Ney model of character n-grams, learned from trusted text.
 
-Every trusted document is counted.  The counts are summed by trigram over the cluster, and the model's
-probabilities come from joins of the count tables, each split by the history they share: trigrams with the
-totals of their histories and with the next shorter model.  The alphabet is the most frequent characters of the
-corpus; all others are one symbol.  That bounds the model to 252 ** 3 entries, however large the corpus, so that every task can have it and no text has to move to be scored.
+The n-grams of all trusted texts are counted, and modified Kneser-Ney smoothing is worked out by joins of the count
+tables: n-grams with the totals of their histories and with the next shorter model.  The tables have no bound; they
+grow with the trusted text.
+
+The model is stored as one number for each n-gram, so that a text's log probability is the sum of the numbers of all
+n-grams in it.  That turns scoring into a join by n-gram.  The most frequent ones are looked up where the text is; the
+others are listed once for every block of texts, joined with the table of all n-grams, and added up by text.
 
 A text's perplexity is per character.  Short texts say little, so each text is scored as if it went on for
 :data:`PRIOR` characters of the usual kind.  A document is rejected when it is above the level that nearly all
@@ -20,83 +23,60 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import save, spans
+from boxlog.llm.blocks import save, spans, text_or_empty
 
-#: Characters with a symbol of their own; 0 is the edge of a text, 1 any other character.
-ALPHABET = 250
+#: Characters in the longest n-grams.
+ORDER = 4
+#: Places in the table of frequent n-grams that every task has; a quarter of them is used.
+SLOTS = 1 << 21
 PRIOR = 100
 #: Share of the trusted documents of a language that must pass.
 QUANTILE = 0.999
-BLOCK = 2_000_000
-
-
-def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts, each with two edges before it and one after, and where each text starts."""
-    data = np.frombuffer("".join(f"\0\0{t}\0" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    return data, np.concatenate([[0], np.cumsum([len(t) + 3 for t in texts])])
-
-
-def _cut(text: str) -> Iterator[str]:
-    yield from (text[i:i + BLOCK] for i in range(0, max(len(text), 1), BLOCK))
-
-
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
-    for low, high in spans([len(t) for t in texts], BLOCK):
-        yield from ([part] for part in _cut(texts[low])) if high - low == 1 else [texts[low:high]]
-
+#: Characters that are worked on at once.  Longer texts are cut, and each part is scored like a text.
+BLOCK = 1_000_000
+#: Mark the edges of a text; control characters in the text itself up to END count as OTHER.
+OTHER, START, END = 1, 2, 3
 
-def _symbols(codes: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(alphabet, codes), len(alphabet) - 1)
-    return np.where(codes == 0, 0, np.where(alphabet[at] == codes, at + 2, 1)).astype(np.int64)
+_TIMES = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _trigrams(symbols: np.ndarray, size: int) -> np.ndarray:
-    return (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
+def _blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of code points with edges, the number of the text that each belongs to, and how many follow in it."""
+    parts = [(i, t[k:k + BLOCK]) for i, t in enumerate(texts) for k in range(0, max(len(t), 1), BLOCK)]
+    for low, high in spans([len(part) for _, part in parts], BLOCK):
+        lengths = np.array([len(part) + 2 for _, part in parts[low:high]])
+        ends = np.cumsum(lengths)
+        codes = np.frombuffer("".join(f" {part} " for _, part in parts[low:high]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.where(codes <= END, np.uint32(OTHER), codes)
+        codes[ends - lengths], codes[ends - 1] = START, END
+        yield codes, np.repeat([i for i, _ in parts[low:high]], lengths), np.repeat(ends, lengths) - np.arange(len(codes))
 
 
-def _alphabet(texts: DataFrame) -> np.ndarray:
-    """The most frequent code points, in order."""
+def _grams(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hashes of the n-grams that start at each place."""
+    hashes = np.zeros(len(codes), np.uint64)
+    for n in range(1, min(ORDER, len(codes)) + 1):
+        hashes = hashes[:len(codes) - n + 1] + codes[n - 1:] * _TIMES[n - 1]
+        yield n, hashes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist()):
-                n = np.bincount(_codes(block)[0])
-                total[:len(n)] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["code", "n"])
 
-    counts = texts.mapInArrow(count, "code bigint, n bigint").where("code > 0").groupBy("code").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "code").limit(ALPHABET).collect()
-    return np.array(sorted(r.code for r in rows) or [1], np.uint32)
+def _strings(codes: np.ndarray, at: np.ndarray, n: int) -> list[str]:
+    return np.ascontiguousarray(codes[at[:, None] + np.arange(n)]).view(f"<U{n}").ravel().tolist()
 
 
-def count_trigrams(texts: DataFrame, alphabet: np.ndarray) -> DataFrame:
-    """The trigrams of all ``texts`` (one column without nulls) as symbols a, b, c with their number n."""
-    size = len(alphabet) + 2
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram of the longest kind, and each shorter one at the start of a text, is in ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size ** 3, np.int32)
         for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist()):
-                codes, starts = _codes(block)
-                grams = _trigrams(_symbols(codes, alphabet), size)
-                inside = np.ones(len(codes), bool)
-                inside[np.concatenate([starts[1:] - 1, starts[1:] - 2])] = False  # these reach into the next text
-                found, n = np.unique(grams[inside[:-2]], return_counts=True)
-                total[found] += n.astype(np.int32)
-            seen = np.flatnonzero(total)
-            if len(seen) > 0 and total.max() > 1 << 29:
-                yield _counted(seen, total)
-                total[:] = 0
-        yield _counted(np.flatnonzero(total), total)
-
-    grams = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return grams.selectExpr(f"gram div {size * size} as a", f"gram div {size} % {size} as b", f"gram % {size} as c", "n")
-
+            for codes, _, room in _blocks(batch.column(0).to_pylist()):
+                for n, hashes in _grams(codes):
+                    at = np.flatnonzero((room[:len(hashes)] >= n) & ((codes[:len(hashes)] == START) | (n == ORDER)))
+                    if n > 1 and len(at):
+                        _, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(_strings(codes, at[first], n), pa.string()), pa.array(times, pa.int64())], names=["gram", "seen"])
 
-def _counted(seen: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["gram", "n"])
+    return texts.mapInArrow(count, "gram string, seen bigint").groupBy("gram").agg(F.sum("seen").alias("seen"))
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -111,91 +91,112 @@ def _discounts(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def _level(counts: DataFrame, history: list[str], lower: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Interpolated probabilities p of the seen n-grams, and the weight w that each history leaves to the shorter model."""
-    counts = counts.withColumn("off", _discounts(counts))
-    totals = counts.groupBy(history).agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("w"))
-    joined = counts.join(totals, history)
-    joined = joined.join(lower.withColumnRenamed("p", "q"), keys)
-    return joined.select(*history, "c", ((F.col("n") - F.col("off")) / F.col("total") + F.col("w") * F.col("q")).alias("p")), totals.select(*history, "w")
-
-
 @dataclass(frozen=True)
 class Model:
-    """The alphabet, the negative log probability of every trigram of symbols, and its mean in trusted text."""
+    """``values`` has a number for each n-gram; ``unseen`` is the log probability of a character never seen."""
 
-    alphabet: np.ndarray
-    surprise: np.ndarray
-    usual: float
+    values: DataFrame
+    unseen: float
 
 
-def train(texts: DataFrame, alphabet: np.ndarray) -> Model:
+def train(texts: DataFrame) -> Model:
     """Learn from all ``texts``, a DataFrame of one text column without nulls.
 
-    Without any text, all characters are equally likely.
+    An n-gram's value is what it adds to the log probability that the shorter model gives to its last character,
+    and the weight that it leaves to shorter n-grams as the history of the next one.  Without any text, no
+    character is a surprise.
     """
-    size = len(alphabet) + 2
-    trigrams = save(count_trigrams(texts, alphabet), "perplexity")
-    bigrams = save(trigrams.groupBy("b", "c").agg(F.count("*").alias("n")), "perplexity")  # contexts, not occurrences
-    single = bigrams.groupBy("c").agg(F.count("*").alias("n")).toPandas()
-    p = np.full(size, 0.5)
-    p[single.c] += single.n
-    p /= p.sum()
-    unigrams = trigrams.sparkSession.createDataFrame([(i, float(x)) for i, x in enumerate(p)], "c bigint, p double")
-    p2, w2 = _level(bigrams, ["b"], unigrams, ["c"])
-    p2 = save(p2, "perplexity")
-    p3, w3 = _level(trigrams, ["a", "b"], p2, ["b", "c"])
-    table = np.tile(p, (size, 1))
-    rows = w2.toPandas()
-    table[rows.b] *= rows.w.to_numpy()[:, None]
-    rows = p2.toPandas()
-    table[rows.b, rows.c] = rows.p
-    table = np.tile(table.astype(np.float32), (size, 1, 1))
-    rows = w3.toPandas()
-    table[rows.a, rows.b] *= rows.w.to_numpy()[:, None]
-    rows = p3.toPandas()
-    table[rows.a, rows.b, rows.c] = rows.p
-    surprise = -np.log(np.maximum(table, 1e-12))
-    seen = trigrams.toPandas()
-    usual = np.average(surprise[seen.a, seen.b, seen.c], weights=seen.n) if len(seen) else float(np.log(size))
-    return Model(alphabet, surprise, float(usual))
-
-
-def add_surprise(docs: DataFrame, model: Model, text_col: str = "text", name: str = "surprise") -> DataFrame:
-    """Add the mean negative log probability of a text's characters; its exponential is the perplexity.
-
-    Null and empty texts are scored as usual text.
+    counted = save(count_grams(texts), "perplexity")
+    levels = {ORDER: counted.where(F.length("gram") == ORDER).withColumn("n", F.col("seen"))}
+    for k in range(ORDER - 1, 0, -1):  # shorter n-grams count by the different characters before them
+        longer = levels[k + 1].groupBy(F.substring("gram", 2, k).alias("gram")).agg(F.sum("seen").alias("seen"), F.count("*").alias("n"))
+        levels[k] = save(longer.unionByName(counted.where(F.length("gram") == k).withColumn("n", F.col("seen"))), "perplexity")
+    single = levels[1].withColumn("off", _discounts(levels[1]))
+    total, off, kinds = single.agg(F.sum("n"), F.sum("off"), F.count("*")).first()
+    unseen = off / total / (kinds + 1) if total else 1.0
+    shorter = single.select("gram", "seen", ((F.col("n") - F.col("off")) / F.lit(total or 1) + unseen).alias("p"))
+    values = [shorter.select("gram", "seen", F.log(F.col("p") / unseen).alias("value"))]
+    for k in range(2, ORDER + 1):
+        counts = levels[k].withColumn("off", _discounts(levels[k])).withColumn("history", F.substring("gram", 1, k - 1))
+        totals = counts.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"), F.sum("seen").alias("followed"))
+        below = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("q"))
+        joined = counts.join(totals, "history").join(below, F.substring("gram", 2, k - 1) == F.col("suffix"))
+        joined = save(joined.withColumn("p", (F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * F.col("q")).select("gram", "seen", "p", "q", "rest"), "perplexity")
+        values += [joined.select("gram", "seen", F.log(F.col("p") / F.col("rest") / F.col("q")).alias("value")),
+                   totals.select(F.col("history").alias("gram"), F.col("followed").alias("seen"), F.log("rest").alias("value"))]
+        shorter = joined
+    every = values[0]
+    for more in values[1:]:
+        every = every.unionByName(more)
+    return Model(save(every.groupBy("gram").agg(F.sum("value").alias("value"), F.max("seen").alias("seen")), "perplexity"), float(np.log(unseen)))
+
+
+def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % slots
+
+
+def _frequent(model: Model, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table of the most frequent n-grams by hash; where two meet, the more frequent one stays."""
+    rows = model.values.orderBy(F.desc("seen"), "gram").limit(slots // 4).select("gram", "value").toArrow()
+    hashes, table, values = np.zeros(len(rows), np.uint64), np.zeros(slots, np.uint64), np.zeros(slots, np.float32)
+    if len(rows):
+        codes = np.array(rows["gram"].to_pylist(), f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+        hashes = (codes * _TIMES).sum(1, dtype=np.uint64)
+        at, first = np.unique(_slots(hashes, slots), return_index=True)
+        table[at], values[at] = hashes[first], rows["value"].to_numpy()[first]
+    return table, values
+
+
+def add_surprise(docs: DataFrame, model: Model, text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+    """Replace the text by ``total``, its negative log probability, and ``length``, the characters it is made of.
+
+    The length counts the end of the text as a character.  It is 0 for null and empty texts, and so is their total.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.withColumn(name, F.lit(0.0)).schema
-    columns, at = [*docs.columns, name], docs.columns.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast((*_frequent(model, slots), model.unseen))
+    others = [c for c in docs.columns if c != text_col]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.monotonically_increasing_id().alias("mark"), text_or_empty(F.col(text_col)).alias("text"))
+    kind = rows.schema["row"].dataType
+    names = ["row", "mark", "total", "length", "gram", "marks", "times"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        alphabet, surprise = model.alphabet, model.surprise
+        table, values, unseen = shared.value
         for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            total, lengths = [], []
-            for low, high in spans([len(t) for t in texts], BLOCK):
-                parts = list(_cut(texts[low])) if high - low == 1 else texts[low:high]
-                sums, sizes = [], []
-                for block in _blocks(parts):
-                    codes, starts = _codes(block)
-                    s = _symbols(codes, alphabet)
-                    each = np.concatenate([surprise[s[:-2], s[1:-1], s[2:]], np.zeros(2, np.float32)])
-                    each[np.concatenate([starts[1:] - 1, starts[1:] - 2])] = 0
-                    sums.append(np.add.reduceat(each.astype(np.float64), starts[:-1]))
-                    sizes.append(np.diff(starts) - 2)
-                sums, sizes = np.concatenate(sums), np.concatenate(sizes)
-                if high - low == 1:
-                    sums, sizes = sums.sum(keepdims=True), sizes.sum(keepdims=True)
-                total.append(sums)
-                lengths.append(sizes)
-            sums, sizes = (np.concatenate(x) if x else np.zeros(0) for x in (total, lengths))
-            value = np.where(sizes > 1, (sums + PRIOR * model.usual) / (sizes + PRIOR), model.usual)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], names=columns)
-
-    return docs.mapInArrow(score, schema)
+            marks, texts = batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            total, length = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+            for codes, owner, room in _blocks(texts):
+                length += np.bincount(owner[codes != START], minlength=len(texts))
+                for n, hashes in _grams(codes):
+                    at = _slots(hashes, len(table))
+                    known, inside = table[at] == hashes, room[:len(hashes)] >= n
+                    total -= np.bincount(owner[:len(hashes)], np.where(known & inside, values[at], 0), len(texts))
+                    rest = np.flatnonzero(inside & ~known)
+                    if len(rest):
+                        yield _posted(batch.schema.field("row").type, codes, n, hashes, owner, rest, marks)
+            total -= unseen * length
+            blank = np.array([not t for t in texts], bool)
+            total[blank], length[blank] = 0, 0
+            none = [pa.nulls(len(texts), t) for t in (pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(total), pa.array(length), *none], names=names)
+
+    def _posted(row: pa.DataType, codes: np.ndarray, n: int, hashes: np.ndarray, owner: np.ndarray, rest: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+        """A row for each n-gram at the places ``rest``, with the texts that hold it and how often."""
+        rest = rest[np.lexsort((owner[rest], hashes[rest]))]
+        new_gram = np.concatenate([[True], hashes[rest[1:]] != hashes[rest[:-1]]])
+        new = np.flatnonzero(new_gram | np.concatenate([[True], owner[rest[1:]] != owner[rest[:-1]]]))
+        first = np.flatnonzero(new_gram)
+        offsets = pa.array(np.append(np.searchsorted(new, first), len(new)).astype(np.int32))
+        held = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (marks[owner[rest[new]]], np.diff(np.append(new, len(rest))))]
+        none = [pa.nulls(len(first), t) for t in (row, pa.int64(), pa.float64(), pa.int64())]
+        return pa.RecordBatch.from_arrays([*none, pa.array(_strings(codes, rest[first], n), pa.string()), *held], names=names)
+
+    schema = f"row {kind.simpleString()}, mark bigint, total double, length bigint, gram string, marks array<bigint>, times array<bigint>"
+    scored = save(rows.mapInArrow(score, schema), "perplexity")
+    found = scored.where("gram is not null").join(model.values.select("gram", "value"), "gram")
+    added = found.select("value", F.inline(F.arrays_zip("marks", "times"))).groupBy(F.col("marks").alias("_mark")).agg(
+        F.sum(F.col("value") * F.col("times")).alias("more"))
+    texts = scored.where("gram is null").join(added, F.col("mark") == F.col("_mark"), "left")
+    total = F.when(F.col("length") > 0, F.col("total") - F.coalesce("more", F.lit(0.0))).otherwise(F.lit(0.0))
+    return texts.select("row.*", total.alias("total"), "length")
 
 
 def levels(scored: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
@@ -209,42 +210,42 @@ def levels(scored: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_c
         good.agg(level).select(F.lit(None).cast(scored.schema[lang_col].dataType).alias("_lang"), "level"))
 
 
-def learn(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[Model, DataFrame, DataFrame]:
-    """The model from the documents whose ids are in ``trusted``, all documents' surprise, and the levels by language."""
-    texts = docs.where(F.col(text_col).isNotNull())
-    good = texts.join(trusted.select(id_col).distinct(), id_col, "left_semi").select(text_col)
-    model = train(good, _alphabet(texts.select(text_col)))
-    scored = save(add_surprise(docs.select(id_col, lang_col, text_col), model, text_col).drop(text_col), "perplexity")
-    return model, scored, save(levels(scored, trusted, id_col, lang_col), "perplexity")
-
-
-def _judge(scored: DataFrame, level: DataFrame, lang_col: str) -> DataFrame:
-    """Add ``_level``: that of the document's language, or of all trusted documents where it has none.
+def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", slots: int = SLOTS) -> DataFrame:
+    """Per document: id, language, ``content`` (a hash of the text), ``surprise``, the ``level`` of its language and ``kept``.
 
-    Without any trusted document there is no level, and everything passes.
+    The model is learned from the documents whose ids are in ``trusted``.  Null and empty texts count as usual text
+    and are kept.  Documents without a language, or of one that no trusted document has, are held to the level of
+    all trusted documents.  Without any of these there is no level, and everything passes.
     """
+    good = trusted.select(id_col).distinct()
+    model = train(docs.where(F.col(text_col).isNotNull()).join(good, id_col, "left_semi").select(text_col))
+    rows = docs.select(id_col, lang_col, F.xxhash64(text_col).alias("content"), text_col)
+    scored = save(add_surprise(rows, model, text_col, slots), "perplexity")
+    total, length = scored.join(good, id_col, "left_semi").agg(F.sum("total"), F.sum("length")).first()
+    usual = total / length if length else 0.0
+    scored = scored.withColumn("surprise", (F.col("total") + PRIOR * usual) / (F.col("length") + PRIOR)).drop("total", "length")
+    level = save(levels(scored, trusted, id_col, lang_col), "perplexity")
     overall = level.where("_lang is null").first()["level"]
-    by_language = level.where("_lang is not null").select("_lang", F.col("level").alias("_level"))
-    joined = scored.join(by_language, scored[lang_col] == by_language["_lang"], "left").drop("_lang")
-    return joined.withColumn("_level", F.coalesce("_level", F.lit(overall).cast("double")))
+    by_language = level.where("_lang is not null").withColumnRenamed("level", "_level")
+    joined = scored.join(by_language, scored[lang_col] == by_language["_lang"], "left")
+    joined = joined.withColumn("level", F.coalesce("_level", F.lit(overall).cast("double"))).drop("_lang", "_level")
+    return joined.withColumn("kept", F.coalesce(F.col("surprise") <= F.col("level"), F.lit(True)))
 
 
-def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Per document: id, language, ``perplexity``, the ``threshold`` of its language and ``kept``.
+def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", slots: int = SLOTS) -> DataFrame:
+    """Per document: id, language, ``perplexity``, the ``threshold`` of its language and ``kept``, as :func:`judge` finds.
 
-    Null and empty texts count as usual text and are kept.  Rows that repeat an id are scored each by its own text.
+    Rows that repeat an id are scored each by its own text.
     """
-    _, scored, level = learn(docs, trusted, id_col, text_col, lang_col)
-    return _judge(scored, level, lang_col).select(
-        id_col, lang_col, F.exp("surprise").alias("perplexity"), F.exp("_level").alias("threshold"),
-        F.coalesce(F.col("surprise") <= F.col("_level"), F.lit(True)).alias("kept"))
+    return judge(docs, trusted, id_col, text_col, lang_col, slots).select(
+        id_col, lang_col, F.exp("surprise").alias("perplexity"), F.exp("level").alias("threshold"), "kept")
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents that :func:`classify` keeps, with all their columns."""
-    model, _, level = learn(docs, trusted, id_col, text_col, lang_col)
-    judged = _judge(add_surprise(docs, model, text_col, "_surprise"), level, lang_col)
-    return judged.where("_surprise <= _level or _level is null").select(*(f"`{c}`" for c in docs.columns))
+    """The documents that :func:`judge` keeps, with all their columns."""
+    bad = judge(docs, trusted, id_col, text_col, lang_col).where(~F.col("kept")).select(
+        F.col(id_col).alias("_id"), F.col("content").alias("_content")).distinct()
+    return docs.join(bad, docs[id_col].eqNullSafe(bad["_id"]) & (F.xxhash64(docs[text_col]) == bad["_content"]), "left_anti")
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -16,38 +17,43 @@ SCHEMA = "doc_id bigint, text string, lang string, level string"
 def discounted(counts):
     n1, n2, n3, n4 = (sum(c == k for c in counts.values()) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    return lambda c: min(max((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)[min(c, 3) - 1], 0.05), min(c, 3) - 0.05)
+    takes = [k - (k + 1) * y * high / low if low else 0.5 for k, low, high in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    return lambda c: min(max(takes[min(c, 3) - 1], 0.05), min(c, 3) - 0.05)
 
 
-def test_probabilities_follow_the_definition(spark):
+def test_perplexity_follows_the_definition(spark):
+    """With few slots most n-grams are found by the join, with many all are looked up in place."""
     rng = random.Random(2)
-    texts = ["".join(rng.choice("aaaabbbccde ") for _ in range(rng.randrange(40))) for _ in range(60)]
-    frame = spark.createDataFrame([(t,) for t in texts], "text string")
-    alphabet = np.array(sorted(map(ord, set("".join(texts)))), np.uint32)
-    model = px.train(frame, alphabet)
-    symbol = {chr(c): i + 2 for i, c in enumerate(alphabet.tolist())} | {"\0": 0}
-    tri = Counter(tuple(symbol[c] for c in s[i:i + 3]) for t in texts for s in [f"\0\0{t}\0"] for i in range(len(s) - 2))
-    bi = Counter((b, c) for _, b, c in tri)
-    one = Counter(c for _, c in bi)
-    size = len(alphabet) + 2
-    d3, d2 = discounted(tri), discounted(bi)
-
-    def p1(c):
-        return (0.5 + one[c]) / (0.5 * size + sum(one.values()))
-
-    def p2(b, c):
-        known = {k: n for k, n in bi.items() if k[0] == b}
-        total = sum(known.values())
-        return p1(c) if not total else (max(bi[b, c] - d2(bi[b, c]), 0) if bi[b, c] else 0) / total + sum(map(d2, known.values())) / total * p1(c)
-
-    def p3(a, b, c):
-        known = {k: n for k, n in tri.items() if k[:2] == (a, b)}
-        total = sum(known.values())
-        return p2(b, c) if not total else (tri[a, b, c] - d3(tri[a, b, c]) if tri[a, b, c] else 0) / total + sum(map(d3, known.values())) / total * p2(b, c)
-
-    p = np.array([[[p3(a, b, c) for c in range(size)] for b in range(size)] for a in range(size)])
-    assert np.allclose(np.exp(-model.surprise), p, rtol=1e-4)
-    assert np.allclose(p[2:, 2:].sum(2), 1)
+    texts = ["".join(rng.choice("aaaabbbccde ") for _ in range(rng.randrange(1, 40))) for _ in range(60)]
+    padded = [f"\2{t}\3" for t in texts]
+    counts = {px.ORDER: Counter(s[i:i + px.ORDER] for s in padded for i in range(len(s) - px.ORDER + 1))}
+    for k in range(px.ORDER - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+        if k > 1:
+            counts[k] += Counter(s[:k] for s in padded if len(s) >= k)
+    off = {k: discounted(c) for k, c in counts.items() if k > 1}
+    n = counts[1]
+    kinds = [sum(x == k for x in n.values()) for k in (1, 2)]
+    off[1] = discounted(n) if all(kinds) else lambda c: 0.5
+
+    def p(history, c):
+        k = len(history) + 1
+        known = {g: x for g, x in counts[k].items() if g[:-1] == history}
+        shorter = p(history[1:], c) if history else 1 / (len(n) + 1)
+        if not known:
+            return shorter
+        x, total = counts[k][history + c], sum(known.values())
+        return ((x - off[k](x)) if x else 0) / total + sum(map(off[k], known.values())) / total * shorter
+
+    asked = texts[:5] + ["zebra", "a", "", None, "abcabc" * 5, texts[0]]
+    model = px.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for slots in (64, 1 << 16):
+        docs = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+        found = {r.doc_id: (r.total, r.length) for r in px.add_surprise(docs, model, slots=slots).collect()}
+        for i, text in enumerate(asked):
+            s = f"\2{text}\3"
+            total = -sum(math.log(p(s[max(0, j - px.ORDER + 1):j], s[j])) for j in range(1, len(s))) if text else 0
+            assert found[i] == (pytest.approx(total, rel=1e-5), len(text) + 1 if text else 0)
 
 
 @pytest.fixture
