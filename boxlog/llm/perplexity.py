@@ -32,6 +32,10 @@ SLOTS = 1 << 21
 PRIOR = 100
 #: Share of the trusted documents of a language that must pass.
 QUANTILE = 0.999
+#: One in so many trusted documents isn't learned from but sets the levels, as text that the model knows looks too good.
+HELD_BACK = 5
+#: Levels found from n documents are higher by this over the root of n, because few documents don't show the rare cases.
+SLACK = 0.5
 #: Characters that are worked on at once.  Longer texts are cut, and each part is scored like a text.
 BLOCK = 1_000_000
 #: Mark the edges of a text; control characters in the text itself up to END count as OTHER.
@@ -200,12 +204,14 @@ def add_surprise(docs: DataFrame, model: Model, text_col: str = "text", slots: i
 
 
 def levels(scored: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """Per language, the surprise that the share ``quantile`` of its trusted documents stays below; for null, of all.
+    """Per language, the surprise that the share ``quantile`` of its trusted documents stays below, and :data:`SLACK`.
+
+    A null language stands for all of them.
 
     ``scored`` needs ids, languages and ``surprise``; ``trusted`` has ids.
     """
     good = scored.join(trusted.select(id_col).distinct(), id_col, "left_semi")
-    level = F.percentile_approx("surprise", quantile, 10_000).alias("level")
+    level = (F.percentile_approx("surprise", quantile, 10_000) + SLACK / F.sqrt(F.count("surprise"))).alias("level")
     return good.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang")).agg(level).unionByName(
         good.agg(level).select(F.lit(None).cast(scored.schema[lang_col].dataType).alias("_lang"), "level"))
 
@@ -213,18 +219,20 @@ def levels(scored: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_c
 def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", slots: int = SLOTS) -> DataFrame:
     """Per document: id, language, ``content`` (a hash of the text), ``surprise``, the ``level`` of its language and ``kept``.
 
-    The model is learned from the documents whose ids are in ``trusted``.  Null and empty texts count as usual text
+    The model is learned from four fifths of the documents whose ids are in ``trusted``; the others set the levels.  Null and empty texts count as usual text
     and are kept.  Documents without a language, or of one that no trusted document has, are held to the level of
     all trusted documents.  Without any of these there is no level, and everything passes.
     """
     good = trusted.select(id_col).distinct()
-    model = train(docs.where(F.col(text_col).isNotNull()).join(good, id_col, "left_semi").select(text_col))
+    back = F.pmod(F.xxhash64(id_col), F.lit(HELD_BACK)) == 0
+    model = train(docs.where(F.col(text_col).isNotNull()).join(good.where(~back), id_col, "left_semi").select(text_col))
+    good = good.where(back)
     rows = docs.select(id_col, lang_col, F.xxhash64(text_col).alias("content"), text_col)
     scored = save(add_surprise(rows, model, text_col, slots), "perplexity")
     total, length = scored.join(good, id_col, "left_semi").agg(F.sum("total"), F.sum("length")).first()
     usual = total / length if length else 0.0
     scored = scored.withColumn("surprise", (F.col("total") + PRIOR * usual) / (F.col("length") + PRIOR)).drop("total", "length")
-    level = save(levels(scored, trusted, id_col, lang_col), "perplexity")
+    level = save(levels(scored, good, id_col, lang_col), "perplexity")
     overall = level.where("_lang is null").first()["level"]
     by_language = level.where("_lang is not null").withColumnRenamed("level", "_level")
     joined = scored.join(by_language, scored[lang_col] == by_language["_lang"], "left")
