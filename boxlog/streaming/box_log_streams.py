@@ -200,7 +200,7 @@ SESSION_SCHEMA = "device_id STRING, session_start TIMESTAMP, session_end TIMESTA
 
 
 def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allowed_lateness_secs: int | None = None,
-                         input_complete: bool = True, max_files_per_trigger=None) -> DataFrame:
+                         input_complete: bool = False, max_files_per_trigger=None) -> DataFrame:
     """Close viewing sessions per device as tuning lines stream in; return every session emitted so far.
 
     Lines are de-duplicated on ``line_id`` (stream state), then each
@@ -211,9 +211,9 @@ def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allo
       much behind the newest line seen, so a session ends for good once the
       newest line is more than ``gap_secs + allowed_lateness_secs`` past its
       last event;
-    * with ``input_complete`` (the default), the caller declares that all
-      input has landed, and every session still open is emitted when the run
-      has consumed it.
+    * with ``input_complete``, the caller declares that all input has landed,
+      and every session still open is emitted when the run has consumed it.
+      Lines that arrive after that are refused with an error.
 
     Without a lateness bound nothing is emitted before the input is complete,
     because a late line could still join or bridge any session.  No line is
@@ -233,9 +233,12 @@ def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allo
 
     def step(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        if tag in versioned.notes(spark, open_path):
+        done = versioned.notes(spark, open_path)
+        if tag in done:
             return
         pieces = session_pieces(batch, gap_secs).checkpoint()
+        if any(note.startswith("flush") for note in done) and not pieces.isEmpty():
+            raise ValueError("the input was declared complete, but more tuning lines have arrived")
         merged = stitch_sessions(open_sessions().unionByName(pieces), gap_secs).checkpoint()
         closed = F.lit(False)
         if allowed_lateness_secs is not None:
@@ -257,7 +260,7 @@ def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allo
         if found:
             flush = f"flush of open version {found[-1]}"
             remaining = versioned.read_version(spark, open_path, found[-1], SESSION_SCHEMA)
-            if not remaining.isEmpty():
+            if not any(note.startswith("flush") for note in versioned.notes(spark, open_path)):
                 # Each step is skipped when a previous, interrupted flush already did it.
                 if flush not in versioned.notes(spark, out_path):
                     versioned.write_version(remaining, out_path, note=flush)

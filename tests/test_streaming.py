@@ -81,14 +81,20 @@ def test_sessions_stream_emits_each_session_once_after_out_of_order_slices(spark
     tables_dir = str(tmp_path / "tables")
     work = str(tmp_path / "work")
     for _ in _land_in_slices(spark, source, os.path.join(tables_dir, "box_log.parquet")):
-        early = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=False)
+        early = streams.run_viewing_sessions(spark, tables_dir, work)
         assert early.count() == 0  # without a lateness bound no session is final before the input is
-    result = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    result = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
     _session_keys_once(result)
     expected = sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect()
     assert_same(result, expected, False, "stream sessions")
-    again = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    again = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
     assert_same(again, expected, False, "stream sessions after a restart with nothing new")
+    read_box_log(spark, source).limit(500).write.mode("append").parquet(os.path.join(tables_dir, "box_log.parquet"))
+    assert streams.run_viewing_sessions(spark, tables_dir, work).count() == len(expected)  # copies of known lines add nothing
+    more = read_box_log(spark, source).limit(500).withColumn("line_id", F.col("line_id") + 10_000_000)
+    more.write.mode("append").parquet(os.path.join(tables_dir, "box_log.parquet"))
+    with pytest.raises(Exception, match="declared complete"):
+        streams.run_viewing_sessions(spark, tables_dir, work)
 
 
 def test_sessions_stream_with_lateness_bound_emits_as_time_moves(spark, data_root, tmp_path):
@@ -105,7 +111,7 @@ def test_sessions_stream_with_lateness_bound_emits_as_time_moves(spark, data_roo
         emitted.append(streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0,
                                                     input_complete=False).count())
     assert 0 < emitted[0] <= emitted[1] <= emitted[2]
-    result = streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0).collect()
+    result = streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0, input_complete=True).collect()
     _session_keys_once(result)
     assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "lateness")
 
@@ -125,7 +131,7 @@ def test_sessions_flush_interrupted_after_emitting_is_not_repeated(spark, data_r
     remaining = versioned.read_version(spark, f"{work}/open", found[-1], streams.SESSION_SCHEMA)
     # Act out a flush that wrote the sessions but stopped before clearing the open state.
     versioned.write_version(remaining, f"{work}/sessions", note=f"flush of open version {found[-1]}")
-    result = streams.run_viewing_sessions(spark, tables_dir, work).collect()
+    result = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
     _session_keys_once(result)
     assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "flush")
     assert versioned.read_latest(spark, f"{work}/open", streams.SESSION_SCHEMA).count() == 0
