@@ -3,8 +3,8 @@
 Documents are first summed by the set of sources they belong to.  A minimum-cost flow routes the words of each
 such set to the quotas of its sources; every further copy of a document costs more than the one before, so
 nothing is repeated while fresh text is left.  The flow says how many words to take from each set.  Which documents
-give them is drawn by a seeded hash: documents below a threshold are taken, and the threshold is found by
-summing ever smaller ranges of the hash, so no task or driver ever holds the documents of a source.
+give them is drawn by a seeded hash: in its order, each document that still fits is taken.  The places where one
+doesn't are found by summing ever smaller ranges of the hash, so no task or driver ever holds the documents of a source.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from boxlog.llm.blocks import save, words
 COPIES = 2
 #: Sets of sources that the flow is solved for; more raise an error.
 MOST_SETS = 2000
-#: Parts that a range of the hash is split into, and the documents of a set that are few enough to choose one by one.
+#: Parts that a range of the hash is split into, and the documents of a set that are few enough to go through one by one.
 PARTS, FEW = 256, 256
 HASH_BITS = 62
 _NOTHING = object()  # None is a source
@@ -104,46 +104,72 @@ def _sources(key: str) -> tuple:
     return tuple(part[1:] if part[0] == "=" else None for part in key.split("\n")) if key else ()
 
 
-def _draw(ids: Column, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), ids), 64 - HASH_BITS)
+def _draw(ids: Column, text: Column, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), ids, text), 64 - HASH_BITS)
 
 
-def _thresholds(sized: DataFrame, wanted: dict[str, int]) -> tuple[dict[str, int], list[tuple[str, int]]]:
-    """Per set, the hash below which documents are taken, and further hashes that are taken one by one."""
-    low = dict.fromkeys(wanted, 0)
-    rest, chosen, width = dict(wanted), [], 1 << HASH_BITS
-    spark = sized.sparkSession
-    open_ = {k for k, n in wanted.items() if n > 0}
+def _bands(sized: DataFrame, wanted: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """Per set, ranges of the hash and the size up to which their documents are taken.
+
+    Documents are gone through in the order of their hash, and each that still fits is taken.  The place where one
+    doesn't fit is found by sums over ever smaller ranges; from there on, only documents no larger than what is left
+    are looked at, until none is left that fits.
+    """
+    end, spark = 1 << HASH_BITS, sized.sparkSession
+    bands: dict[str, list[tuple[int, int, int]]] = {k: [] for k in wanted}
+    rest = {k: n for k, n in wanted.items() if n > 0}
+    # Where each set's last band starts, the size it takes at most, and the range that is searched now.
+    open_ = {k: (0, end, 0, end) for k in rest}
+
+    def inside(ranges: dict[str, tuple[int, int, int]]) -> DataFrame:
+        """The documents with words in ranges given as their first hash, the one behind them and the largest size."""
+        table = spark.createDataFrame([(k, *r) for k, r in ranges.items()], "key string, low bigint, high bigint, most bigint")
+        return sized.join(F.broadcast(table), "key").where("draw >= low and draw < high and size > 0 and size <= most")
+
     while open_:
-        part = max(width // PARTS, 1)
-        ranges = spark.createDataFrame([(k, low[k]) for k in open_], "key string, low bigint")
-        inside = sized.join(F.broadcast(ranges), "key").where((F.col("draw") >= F.col("low")) & (F.col("draw") - F.col("low") < width))
-        cell = F.floor((F.col("draw") - F.col("low")) / part) if part == 1 else F.expr(f"(draw - low) div {part}")
         cells: dict[str, list] = {}
-        for r in inside.groupBy("key", cell.alias("cell")).agg(F.sum("size").alias("size"), F.count("*").alias("docs")).orderBy("cell").collect():
+        cell = F.expr(f"(draw - low) div ((high - low + {PARTS - 1}) div {PARTS})").alias("cell")
+        for r in inside({k: (low, high, most) for k, (_, most, low, high) in open_.items()}).groupBy("key", cell).agg(
+                F.sum("size").alias("size"), F.count("*").alias("docs")).orderBy("cell").collect():
             cells.setdefault(r["key"], []).append(r)
-        few = {}
-        for key in list(open_):
-            start = low[key]
-            for r in cells.get(key, []):
-                if r["size"] > rest[key]:
-                    low[key] = start + r["cell"] * part
-                    few[key] = r["docs"]
-                    break
+        few: dict[str, tuple[int, int, int]] = {}
+        for key, (start, most, low, high) in list(open_.items()):
+            part, found = -(-(high - low) // PARTS), cells.get(key, [])
+            at = 0
+            while at < len(found) and found[at]["size"] <= rest[key]:
+                rest[key] -= found[at]["size"]
+                at += 1
+            if at == len(found):  # all that is left fits
+                bands[key].append((start, end, most))
+                del open_[key]
+                continue
+            first, docs, last = low + found[at]["cell"] * part, found[at]["docs"], at + 1
+            while last < len(found) and docs + found[last]["docs"] <= FEW:
+                docs += found[last]["docs"]
+                last += 1
+            behind = min(low + found[last - 1]["cell"] * part + part, high)
+            open_[key] = (start, most, first, behind)
+            if docs <= FEW or part == 1:
+                few[key] = (first, behind, most)
+        if not few:
+            continue
+        for r in inside(few).groupBy("key", "draw").agg(F.sum("size").alias("size"), F.max("size").alias("one")).orderBy("key", "draw").collect():
+            key = r["key"]
+            start, most, low, high = open_[key]
+            if r["one"] > most:
+                continue
+            if r["size"] <= rest[key]:
                 rest[key] -= r["size"]
-            else:  # all of the range is taken
-                low[key], few[key] = start + width, 0
-        width = part
-        small = {k for k, n in few.items() if n <= FEW or part == 1}
-        if found := {k for k in small if few[k]}:
-            ranges = spark.createDataFrame([(k, low[k]) for k in found], "key string, low bigint")
-            inside = sized.join(F.broadcast(ranges), "key").where((F.col("draw") >= F.col("low")) & (F.col("draw") - F.col("low") < width))
-            for r in inside.groupBy("key", "draw").agg(F.sum("size").alias("size")).orderBy("key", "draw").collect():
-                if r["size"] <= rest[r["key"]]:
-                    rest[r["key"]] -= r["size"]
-                    chosen.append((r["key"], r["draw"]))
-        open_ -= small
-    return low, chosen
+            else:
+                bands[key].append((start, r["draw"], most))
+                open_[key] = (r["draw"] + 1, rest[key], low, high)
+        for key in few:
+            start, most, _, high = open_[key]
+            bands[key].append((start, high, most))
+            open_[key] = (high, rest[key], high, end)
+            if not rest[key] or high == end:
+                del open_[key]
+    return bands
 
 
 def plan_mix(docs: DataFrame, targets: Callable[[dict], dict], *, id_col: str = "doc_id", text_col: str = "text",
@@ -153,12 +179,12 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict], *, id_col: str =
     ``targets`` gets the words of each source and gives its quota.  ``sources`` is an array of the sources a document
     belongs to, by default its ``source`` alone; null is a source like any other.  Returns the documents' sizes with
     their ``key`` and ``draw``, and a function that adds ``copies`` to such rows or to the documents themselves.
-    Documents without words, null ones too, fill no quota and follow the threshold of their set.  Rows that
-    share an id are taken together.  A run with the same seed and documents takes the same ones.
+    Documents without words, null ones too, fill no quota; they are taken up to the hash where a document of their set
+    first doesn't fit.  Rows that share an id and a text are taken together.  A run with the same seed and documents takes the same ones.
     """
     sources = F.array("source") if sources is None else sources
-    marks = {"key": _key(sources), "draw": _draw(F.col(id_col), seed)}
-    sized = save(docs.select(F.col(id_col), F.size(words(text_col)).cast("bigint").alias("size"), *(c.alias(n) for n, c in marks.items())), "mixing")
+    marks = {"size": F.size(words(text_col)).cast("bigint"), "key": _key(sources), "draw": _draw(F.col(id_col), F.col(text_col), seed)}
+    sized = save(docs.select(F.col(id_col), *(c.alias(n) for n, c in marks.items())), "mixing")
     totals = sized.groupBy("key").agg(F.sum("size").alias("size")).limit(MOST_SETS + 1).collect()
     if len(totals) > MOST_SETS:
         raise ValueError(f"the documents belong to more than {MOST_SETS} different sets of sources")
@@ -171,18 +197,17 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict], *, id_col: str =
     routed = flow({_sources(k): n for k, n in supplies.items()}, quotas, copies)
     wanted = {k: sum(routed[_sources(k)].values()) for k in supplies}
     whole = {k: wanted[k] // n if n else 0 for k, n in supplies.items()}
-    low, chosen = _thresholds(sized, {k: wanted[k] - whole[k] * n for k, n in supplies.items()})
-    spark = docs.sparkSession
-    sets = spark.createDataFrame([(k, whole[k], low[k]) for k in supplies], "_key string, _whole bigint, _low bigint")
-    single = spark.createDataFrame(chosen, "_one_key string, _one bigint")
+    bands = _bands(sized, {k: wanted[k] - whole[k] * n for k, n in supplies.items()})
+    sets = docs.sparkSession.createDataFrame(
+        [(k, whole[k], bands[k]) for k in supplies], "_key string, _whole bigint, _bands array<struct<low: bigint, high: bigint, most: bigint>>")
 
     def add_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-        key, draw = (F.col("key"), F.col("draw")) if rows is sized else marks.values()
-        # Both tables have a bounded number of rows: the sets of sources, and a few hundred documents of each.
-        rows = rows.join(F.broadcast(sets), key == F.col("_key"))
-        rows = rows.join(F.broadcast(single), (key == F.col("_one_key")) & (draw == F.col("_one")), "left")
-        extra = ((draw < F.col("_low")) | F.col("_one").isNotNull()).cast("bigint")
-        return rows.withColumn(name, F.col("_whole") + extra).drop("_key", "_whole", "_low", "_one_key", "_one")
+        own = {f"_own_{n}": F.col(n) if rows is sized else c for n, c in marks.items()}
+        size, draw = F.col("_own_size"), F.col("_own_draw")
+        # The sets of sources are a bounded number of rows.
+        rows = rows.withColumns(own).join(F.broadcast(sets), F.col("_own_key") == F.col("_key"))
+        extra = F.exists("_bands", lambda b: (draw >= b["low"]) & (draw < b["high"]) & (size <= b["most"]) & ((size > 0) | (b["low"] == 0)))
+        return rows.withColumn(name, F.col("_whole") + extra.cast("bigint")).drop("_key", "_whole", "_bands", *own)
 
     return sized, add_copies
 

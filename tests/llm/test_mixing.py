@@ -67,5 +67,14 @@ def test_documents_in_several_sources(spark):
     assert add(sized).agg(F.sum(F.col("size") * F.col("copies"))).first()[0] == 1000
 
 
+def test_smaller_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    rows = [(1000 * s + i, "w " * (1000 if i == 0 else 10), f"s{s}") for s in range(8) for i in range(201)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    sized, add = mx.plan_mix(table, lambda sizes: {s: n // 2 for s, n in sizes.items()})
+    taken = add(sized).groupBy("key").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()
+    assert [r.words for r in taken] == [1500] * 8
+    assert add(table).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " ")) * F.col("copies")).alias("words")).where("words = 1500").count() == 8
+
+
 def test_empty_table(spark):
     assert mx.mix_documents(spark.createDataFrame([], SCHEMA)).collect() == []
