@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_rows(df: DataFrame, id_col: str, name: str, verdicts: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``df`` that ``verdicts`` doesn't mark as not ``kept``.
+
+    ``verdicts`` gets the rows and the name of a column to use as their id.  It is different for every row, also where
+    ``id_col`` is repeated or null, and sorts like ``id_col`` with null last.  It is saved, so it stays the same.
+    """
+    number = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
+    rows = save(df.withColumn("_row", number), name)
+    dropped = verdicts(rows, "_row").where(~F.col("kept")).select(F.col("_row.number").alias("_number"))
+    return rows.join(dropped, F.col("_row.number") == F.col("_number"), "left_anti").drop("_row")
+
+
 def text_or_empty(column: str | Column) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

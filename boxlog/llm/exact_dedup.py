@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import WHITE, save, text_or_empty
+from boxlog.llm.blocks import WHITE, kept_rows, save, text_or_empty
 
 #: Two primes just below 2 ** 31; a byte times a power, summed over a chunk, stays exact in a double.
 PRIMES = (2147483647, 2147483629)
@@ -130,9 +130,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns.  Rows with a null id stay."""
-    verdicts = exact_duplicates(docs, id_col, text_col)
-    return docs.join(verdicts.where(~F.col("kept")).select(id_col).distinct(), id_col, "left_anti")
+    """One row of each group of equal texts, with all its columns, chosen as in :func:`exact_duplicates`.
+
+    Rows are told apart even if they share an id or have none.
+    """
+    return kept_rows(docs, id_col, "exact_dedup_rows", lambda rows, row: exact_duplicates(rows, row, text_col))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import list_array, lower_words, mix, save, spans, text_lengths, text_or_empty
+from boxlog.llm.blocks import kept_rows, list_array, lower_words, mix, save, spans, text_lengths, text_or_empty
 
 SHINGLE = 5
 COORDINATES = 64
@@ -207,9 +207,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component, with all its columns; rows with a null id stay."""
-    verdicts = near_duplicates(docs, percent, id_col, text_col)
-    return docs.join(verdicts.where(~F.col("kept")).select(id_col).distinct(), id_col, "left_anti")
+    """One row of each component, with all its columns: the one with the smallest id, null last.
+
+    Rows are told apart even if they share an id or have none.
+    """
+    return kept_rows(docs, id_col, "near_dedup_rows", lambda rows, row: near_duplicates(rows, percent, row, text_col))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

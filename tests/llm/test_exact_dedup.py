@@ -36,6 +36,12 @@ def test_dropping_leaves_one_row_of_each_group_and_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 7, 8, 9, 10, 12, 13, 14]
 
 
+def test_dropping_tells_rows_with_the_same_id_or_none_apart(spark):
+    rows = [(7, "A", None), (7, "B", None), (3, "A", None), (5, "C", "x"), (5, "C", "x"), (None, "D", None), (None, "D", None), (None, "E", None), (None, "B", None)]
+    kept = ed.drop_exact_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("A", 3), ("B", 7), ("C", 5), ("D", None), ("E", None)]
+
+
 def test_empty_table(spark):
     assert ed.exact_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -73,6 +73,13 @@ def test_dropping_keeps_one_of_each_component(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 4, 5, None}
 
 
+def test_dropping_tells_rows_with_the_same_id_or_none_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(7, a, None), (7, b, None), (3, a + " more", None), (5, c, None), (5, c, None), (None, c + " more", None), (None, "x", None), (None, "x", None)]
+    kept = nd.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.text[:2], r.doc_id) for r in kept) == [("a0", 3), ("b0", 7), ("c0", 5), ("x", None)]
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     assert {r.node: r.component for r in nd.components(edges).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
