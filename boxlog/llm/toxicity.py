@@ -2,8 +2,8 @@
 
 Words become 16 numbers each by two hashes, of the word and of its first characters, which its other forms share.  Filters of one to three words slide over the whole text, each keeps its
 largest response, and a logistic unit weighs these.  Training runs in numpy on a bounded sample of labelled
-documents; a part of it, held back, sets the score so that 0.5 is the best single threshold, and a threshold for each
-language.  Scoring reads every word of every text and nothing but the text.
+documents.  All other labelled documents set the score so that 0.5 is the best single threshold, and a threshold for
+each language.  Scoring reads every word of every text and nothing but the text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import list_array, lower_words, spans, text_lengths, text_or_empty
+from boxlog.llm.blocks import list_array, lower_words, save, spans, text_lengths, text_or_empty
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 16, 8, (1, 2, 3)
 #: Documents of each label that the network learns from, at most.
@@ -24,6 +24,8 @@ SAMPLE = 3000
 BLOCK = 500_000
 #: First characters of a word that have a vector of their own.
 STEM = 4
+#: Documents of each label that a language needs for a threshold of its own, and score bins for each unit of the logit.
+LEAST, BINS = 20, 50
 _EACH = FILTERS * len(WIDTHS)
 
 
@@ -122,46 +124,78 @@ def held_out(ids: Column) -> Column:
     return F.crc32(ids.cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> tuple[Network, dict[str, float]]:
-    """The network and the thresholds by language, from at most ``sample`` labelled documents of each label.
+def _usable(labels: DataFrame, id_col: str) -> DataFrame:
+    return labels.where(F.col(id_col).isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col(id_col))).select(id_col, "toxic").distinct()
 
-    Documents that are held out, without an id or without a label aren't learned from.  Raises an error unless
-    there are documents of both labels.
+
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> tuple[Network, DataFrame]:
+    """The network and the ids it was fitted to, at most ``sample`` labelled documents of each label.
+
+    A fifth of the labelled documents is left for the thresholds, however few there are.
     """
-    usable = labels.where(F.col(id_col).isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col(id_col)))
-    chosen = [usable.where(F.col("toxic") == k).select(id_col, "toxic").distinct().orderBy(F.xxhash64(id_col), id_col).limit(sample) for k in (0, 1)]
-    shares = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    for_fit = _usable(labels, id_col).where(F.floor(F.crc32(F.col(id_col).cast("string").cast("binary")) / 5) % 5 != 0)
+    chosen = [for_fit.where(F.col("toxic") == k).orderBy(F.xxhash64(id_col), id_col).limit(sample) for k in (0, 1)]
     texts = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).select(
-        F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"), F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
+        F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"), text_or_empty(text_col).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in spans(text_lengths(batch.column(3)), BLOCK):
+            for low, high in spans(text_lengths(batch.column(2)), BLOCK):
                 part = batch.slice(low, high - low)
-                words, counts = _buckets(part.column(3).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], list_array(words.ravel(), 2 * counts)], names=["id", "toxic", "lang", "words"])
+                words, counts = _buckets(part.column(2).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], list_array(words.ravel(), 2 * counts)], names=["id", "toxic", "words"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(hashed, f"id {kind}, toxic int, lang string, words array<int>").toArrow().sort_by("id")
+    rows = texts.mapInArrow(hashed, f"id {kind}, toxic int, words array<int>").toArrow().sort_by("id")
     words, toxic = [np.array(w.as_py(), np.int32).reshape(-1, 2) for w in rows["words"]], rows["toxic"].to_numpy()
     if len(set(toxic.tolist())) < 2:
         raise ValueError("training needs labelled documents that are toxic and others that aren't")
-    check = np.arange(len(words)) % 5 == 0
-    net = fit([w for w, c in zip(words, check) if not c], toxic[~check])
-    table = net.responses()
-    scores = np.array([logits(net, table, w, np.array([len(w)]))[0] for w, c in zip(words, check) if c])
-    truth, langs = toxic[check], np.array([str(x) for x in rows["lang"].to_pylist()])[check]
-    weight = np.where(truth == 1, shares[1] / max((toxic == 1).sum(), 1), shares[0] / max((toxic == 0).sum(), 1))
-    if 0 < truth.sum() < len(truth):
-        best = _best(scores, truth, weight)
-        net.offset -= best
-        scores -= best
-    thresholds = {}
-    for lang in sorted(set(langs)):
-        own = langs == lang
-        if min(truth[own].sum(), (1 - truth[own]).sum()) >= 20:
-            thresholds[lang] = float(1 / (1 + np.exp(-_best(scores[own], truth[own], weight[own]))))
-    return net, thresholds
+    return fit(words, toxic), docs.sparkSession.createDataFrame(rows.select(["id"])).distinct()
+
+
+def levels(scored: DataFrame, labels: DataFrame, fitted: DataFrame, id_col: str = "doc_id", lang_col: str = "lang") -> tuple[float, dict[str, float]]:
+    """The best threshold for all documents and those by language, as logits, from all labelled ones that weren't fitted.
+
+    They are counted by language, label and score bin.  Fitted ones only say how common each label is.
+    """
+    logit = F.log(F.col("score") / (1 - F.col("score")))
+    seen = fitted.select(F.col("id").alias("_fitted"))
+    rows = scored.join(_usable(labels, id_col), id_col).join(F.broadcast(seen), F.col(id_col) == F.col("_fitted"), "left")
+    counts = rows.groupBy(F.col(lang_col).cast("string").alias("lang"), F.col("toxic").cast("int").alias("toxic"),
+                          F.when(F.col("_fitted").isNull(), F.floor(logit * BINS)).alias("bin")).count().toPandas()
+    new = counts[counts["bin"].notna()]
+
+    def best(new, counts) -> float:
+        """Each label weighs as much as it has documents, fitted ones too."""
+        share = counts.groupby("toxic")["count"].sum() / new.groupby("toxic")["count"].sum()
+        weighed = new.assign(all=new["count"] * new["toxic"].map(share))
+        bins = weighed.assign(bad=weighed["all"] * weighed["toxic"]).groupby("bin")[["all", "bad"]].sum()
+        return _best((bins.index.to_numpy(float) + 0.5) / BINS, (bins["bad"] / bins["all"]).to_numpy(), bins["all"].to_numpy())
+
+    general = best(new, counts) if new["toxic"].nunique() == 2 else 0.0
+    own = {}
+    for lang, part in new.groupby("lang"):
+        found = part.groupby("toxic")["count"].sum()
+        if len(found) == 2 and found.min() >= LEAST:
+            own[lang] = best(part, counts[counts["lang"] == lang])
+    return general, own
+
+
+def _thresholds(general: float, own: dict[str, float]) -> dict[str, float]:
+    return {lang: float(1 / (1 + np.exp(general - level))) for lang, level in own.items()}
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> tuple[Network, dict[str, float]]:
+    """The network, fitted to at most ``sample`` documents of each label, and the thresholds by language from all others.
+
+    Documents that are held out, without an id or without a label aren't learned from.  Raises an error unless
+    there are documents of both labels.
+    """
+    net, fitted = learn(docs, labels, id_col, text_col, sample)
+    labelled = docs.select(id_col, lang_col, text_col).join(_usable(labels, id_col).select(id_col).distinct(), id_col, "left_semi")
+    general, own = levels(score(labelled, net, text_col), labels, fitted, id_col, lang_col)
+    net.offset -= general
+    return net, _thresholds(general, own)
 
 
 def score(docs: DataFrame, net: Network, text_col: str = "text", name: str = "score") -> DataFrame:
@@ -186,9 +220,16 @@ def score(docs: DataFrame, net: Network, text_col: str = "text", name: str = "sc
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents; ``flagged`` compares the score with the threshold of the document's language."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang", "text")
-    net, thresholds = train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    net, fitted = learn(docs, labels)
+    # Every text is scored once, for the thresholds and for the result.
+    scored = save(score(docs, net), "toxicity")
+    general, own = levels(scored, labels, fitted)
+    thresholds = _thresholds(general, own)
+    odds = F.col("score") / (1 - F.col("score"))
+    scored = scored.withColumn("score", odds / (odds + float(np.exp(general))))
     known = F.lit(0.5)
     for lang, level in thresholds.items():
         known = F.when(F.col("lang") == lang, level).otherwise(known)
-    return score(docs, net).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                                   (F.col("score") >= 0.5).cast("int").alias("predicted"), (F.col("score") >= known).alias("flagged"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), (F.col("score") >= known).alias("flagged"))

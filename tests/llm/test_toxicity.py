@@ -35,6 +35,13 @@ def test_learns_from_labels_and_scores_unseen_texts(spark):
     assert set(thresholds) <= {"x", "y", "None"}
 
 
+def test_a_rare_language_gets_its_threshold_from_all_labels(spark):
+    rows = [(i, t, "rare" if i % 40 < 2 else "x", b) for i, t, _, b in texts(6000, 2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    _, thresholds = tx.train(table.drop("toxic"), table.select("doc_id", "toxic"), sample=300)
+    assert set(thresholds) == {"rare", "x"}
+
+
 def test_score_does_not_depend_on_neighbours():
     rng = np.random.default_rng(1)
     net = tx.Network(rng.normal(size=(tx.BUCKETS, tx.SIZE)).astype(np.float32), rng.normal(size=(3, tx.SIZE, tx._EACH)).astype(np.float32), np.zeros(tx._EACH, np.float32), np.ones(tx._EACH, np.float32), 0.0)
