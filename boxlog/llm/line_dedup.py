@@ -70,7 +70,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = save(line_keys(docs, id_col, text_col, min_chars), "line_keys")
     # In a struct, a missing id counts as an id, below all others.
     holders = keys.groupBy("key").agg(F.count_distinct(F.struct("id")).alias("docs"), F.max(F.struct("id")).alias("last"))
-    common = holders.where(F.col("docs") >= min_docs).select("key", F.col("last.id").alias("last_id"))
+    # Saved, so that Spark knows both sides of the join by size and splits the lines that very many documents hold.
+    common = save(holders.where(F.col("docs") >= min_docs).select("key", F.col("last.id").alias("last_id")), "common_lines")
     extra = keys.join(common, "key").where(~F.col("id").eqNullSafe(F.col("last_id")))
     return extra.groupBy("id", "version").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
 
