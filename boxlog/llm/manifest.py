@@ -135,7 +135,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     capitals = "".join(map(chr, range(65, 91)))
     altered = digest(*(F.translate("text", capitals, capitals.lower()) if c == "text" else F.col(c) for c in DOCUMENT))
     chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    leaves = docs.select("doc_id", "lang", digest(*map(F.col, DOCUMENT)).alias("leaf"), F.when(chosen, altered).alias("altered"))
+    # Saved, so that the texts are read once although the leaves are sorted.
+    leaves = save(docs.select("doc_id", "lang", digest(*map(F.col, DOCUMENT)).alias("leaf"), F.when(chosen, altered).alias("altered")), "document_leaves")
     proofs = prove(leaves).select(
         "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), folded(F.coalesce("altered", "leaf")).alias("folded_root"))
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
