@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlog.functions.attributes import has_attribute, last_nonempty_value
-from boxlog.functions.fields import parse_int, utc_day
+from boxlog.functions.fields import parse_decimal, utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
-from boxlog.operators.decode import select_events
+from boxlog.operators.decode import guard, select_events
 
 # ---------------------------------------------------------------------------
 # Device registry.
@@ -110,33 +110,33 @@ HEALTH_READINGS = {"Temperature": "avg_temperature", "SignalLevel": "avg_signal_
 
 
 def device_health_by_firmware(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per UTC day, firmware and region: average readings, and the share of devices that report bad blocks.
+    """Per UTC day, firmware and region: diagnostic lines, devices, those with bad blocks, and average readings.
 
     A faulty release shows as a firmware whose share rises in all regions; a
-    faulty network as a region whose share rises for all firmware.  Copies of
-    a line count once, and readings that are not integers are left out.  Each
-    device is averaged over its day first, so a talkative box weighs no more
-    than any other and the join sees one row per device and day.  Firmware
-    and region are those at the end of the day (null: unknown device).
+    faulty network as a region whose share rises for all firmware.  Firmware
+    and region are those registered when a line arrived (null: unknown device).
+    Copies of a line count once.  Averages are over lines; a reading that is
+    no decimal number is left out of its average.  Lines are added up per
+    device before the devices are counted.
     """
-    ev = select_events(log, [an.DIAGNOSTIC], columns=("line_id", "received_at", "device_id"))
-    readings = [parse_int(last_nonempty_value("attrs", name)).alias(out) for name, out in HEALTH_READINGS.items()]
-    lines = ev.select(
-        "line_id", "device_id", utc_day("received_at").alias("day"), *readings,
-        has_attribute("attrs", an.BAD_BLOCKS).alias("bad")).dropDuplicates(["line_id"])
-    per_device = lines.groupBy("device_id", "day").agg(
-        *[F.avg(c).alias(c) for c in HEALTH_READINGS.values()], F.max("bad").alias("bad"))
+    ev = select_events(log, [an.DIAGNOSTIC], columns=("line_id", "received_at", "device_id")).where(F.col("device_id") != "")
+    readings = [parse_decimal(last_nonempty_value("attrs", name)).alias(out) for name, out in HEALTH_READINGS.items()]
+    bad = has_attribute("attrs", an.BAD_BLOCKS) & guard()
+    lines = ev.select("line_id", "device_id", "received_at", *readings, bad.alias("bad"))
     versions = registry_intervals(registry).withColumnRenamed("device_id", "registered_id")
     current = (
-        (F.col("device_id") == F.col("registered_id"))
-        & (utc_day("valid_from") <= F.col("day"))
-        & (F.col("valid_to").isNull() | (utc_day("valid_to") > F.col("day")))
-    )
-    return per_device.join(versions, current, "left").groupBy("day", "firmware", "region_code").agg(
-        F.count(F.lit(1)).alias("devices"),
-        *[F.avg(c).alias(c) for c in HEALTH_READINGS.values()],
-        F.avg(F.col("bad").cast("int")).alias("bad_block_share"),
-    ).orderBy("day", "firmware", "region_code")
+        (F.col("device_id") == F.col("registered_id")) & (F.col("valid_from") <= F.col("received_at"))
+        & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))))
+    tagged = lines.dropDuplicates(["line_id"]).join(versions, current, "left")
+    group = ["day", "firmware", "region_code"]
+    outs = HEALTH_READINGS.values()
+    per_device = tagged.groupBy(utc_day("received_at").alias("day"), "firmware", "region_code", "device_id").agg(
+        F.count("*").alias("lines"), F.max("bad").cast("int").alias("bad"),
+        *[F.sum(c).alias(c) for c in outs], *[F.count(c).alias(f"n_{c}") for c in outs])
+    return per_device.groupBy(*group).agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("devices"), F.sum("bad").alias("bad_block_devices"),
+        F.avg("bad").alias("bad_block_share"), *[F.try_divide(F.sum(c), F.sum(f"n_{c}")).alias(c) for c in outs],
+    ).orderBy(*group)
 
 
 def unregistered_devices(log: DataFrame, registry: DataFrame) -> DataFrame:
@@ -203,6 +203,27 @@ def offer_price_vs_list(log: DataFrame, offers: DataFrame, tolerance: float = 0.
     )
 
 
+def purchase_audit(log: DataFrame, offers: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Purchases that the offer catalogue can't explain, each with the first reason that applies.
+
+    ``unknown_offer``: the catalogue lacks the offer; ``not_available``: it was bought outside its time of sale;
+    ``wrong_currency``: the purchase names another currency than the offer; ``above_list_price``: more was paid than the
+    list price and ``tolerance``.  Each delivered line counts once.
+    """
+    bought = profiles.priced_purchases(log).select(
+        "line_id", "received_at", "device_id", "offer_id", "price", "currency").dropDuplicates(["line_id"])
+    catalogue = offers.select("offer_id", "list_price", F.col("currency").alias("offer_currency"), "available_from", "available_to",
+                              F.lit(True).alias("listed"))
+    at = F.col("received_at")
+    reason = (
+        F.when(F.col("listed").isNull(), "unknown_offer")
+        .when((at < F.col("available_from")) | (at >= F.col("available_to")), "not_available")
+        .when((F.col("currency") != "") & ~F.col("currency").eqNullSafe(F.col("offer_currency")), "wrong_currency")
+        .when(F.col("price") > F.col("list_price") + tolerance, "above_list_price"))
+    return bought.join(catalogue, "offer_id", "left").select(
+        "line_id", "received_at", "device_id", "offer_id", "price", "currency", "list_price", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def program_recordings(log: DataFrame) -> DataFrame:
     """Recordings per program as in :func:`~boxlog.operators.analyses.durations_by_program`."""
     rows = an.recording_rows(log).where(F.col("duration_secs").isNotNull())

@@ -100,6 +100,29 @@ def device_clock_skew(log: DataFrame, accuracy: int = DELAY_QUANTILE_ACCURACY) -
              F.col("q")[1].alias("approx_p95_delay_secs"), "max_delay_secs")
 
 
+#: A landed file's name: collector, UTC day and hour.
+SOURCE_FILE = r"^(edge[0-9]{2})/([0-9]{4})([0-9]{2})([0-9]{2})/stb_([01][0-9]|2[0-3])_[0-9a-f]{8}\.log\z"
+
+
+def collector_gaps(log: DataFrame) -> DataFrame:
+    """Runs of hours for which a collector delivered no file, from the first to the last hour of any collector.
+
+    Only the hours that exist are looked at: a gap lies between two neighbouring hours of a collector that aren't one
+    apart, or between them and the ends of the period.  File names of another form are ignored.
+    """
+    part = [F.regexp_extract("source_file", SOURCE_FILE, i) for i in range(1, 6)]
+    start = F.try_make_timestamp(*[p.try_cast("int") for p in part[1:]], F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
+    files = log.where(F.col("source_file").rlike(SOURCE_FILE)).select(
+        part[0].alias("collector"), F.floor(F.unix_seconds(start) / 3600).alias("hour")).where(F.col("hour").isNotNull()).distinct()
+    first, last = files.agg(F.min("hour")).scalar(), files.agg(F.max("hour")).scalar()
+    ends = files.select("collector").distinct().withColumn("hour", last + 1)
+    before = F.coalesce(F.lag("hour").over(Window.partitionBy("collector").orderBy("hour")), first - 1)
+    gaps = files.unionByName(ends).withColumn("missing", F.col("hour") - before - 1).where(F.col("missing") > 0)
+    return gaps.select(
+        "collector", F.timestamp_seconds((F.col("hour") - F.col("missing")) * 3600).alias("gap_start"),
+        F.timestamp_seconds(F.col("hour") * 3600).alias("gap_end"), F.col("missing").alias("missing_hours"))
+
+
 # ---------------------------------------------------------------------------
 # Device rollups.
 

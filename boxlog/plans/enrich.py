@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxlog.operators import audience, recordings
 from boxlog.operators import enrich as ops
 from boxlog.session import job_dir
 from boxlog.sources import versioned
@@ -78,3 +79,24 @@ def top_programs_by_recordings(spark: SparkSession, tables_dir: str) -> DataFram
 def firmware_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per firmware and day, from the registry's version history."""
     return ops.firmware_rollout(read_table(spark, tables_dir, "device_registry"))
+
+
+def purchase_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases that the offer catalogue can't explain, with the reason."""
+    return ops.purchase_audit(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "vod_offers"))
+
+
+def airing_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers and viewing time of every broadcast."""
+    return audience.airing_audience(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "airings"))
+
+
+def recordings_by_airing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recordings of every broadcast that was recorded."""
+    return recordings.recordings_by_airing(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "airings"))
+
+
+def recordings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each channel's schedule was recorded."""
+    return recordings.recordings_by_channel(
+        read_box_log(spark, tables_dir), read_table(spark, tables_dir, "airings"), read_table(spark, tables_dir, "channel_lineup"))

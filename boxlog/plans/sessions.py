@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxlog.operators import audience
 from boxlog.operators import sessions as ops
 from boxlog.session import shared_dir
 from boxlog.sources.box_log import read_box_log
@@ -48,3 +49,8 @@ def button_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_after_vod_tuning(spark: SparkSession, tables_dir: str, window_secs: int = 3600) -> DataFrame:
     """Per offer, purchases that came within an hour after the device tuned a video-on-demand channel."""
     return ops.purchases_after_vod_tuning(read_box_log(spark, tables_dir), window_secs)
+
+
+def channel_audience_by_quarter_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, viewing time and market share per channel and quarter of an hour."""
+    return audience.channel_audience_by_quarter_hour(read_box_log(spark, tables_dir))

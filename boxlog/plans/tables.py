@@ -198,3 +198,8 @@ def device_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewing_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tuning lines, devices and duration per channel type and hour of the day."""
     return profiles.viewing_by_hour_of_day(_log(spark, tables_dir))
+
+
+def collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours for which a collector delivered no file."""
+    return profiles.collector_gaps(_log(spark, tables_dir))

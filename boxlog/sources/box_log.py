@@ -63,12 +63,21 @@ PROGRAM_GUIDE_SCHEMA = T.StructType([
     T.StructField("first_aired", T.DateType()),
 ])
 
+AIRINGS_SCHEMA = T.StructType([
+    T.StructField("airing_id", T.LongType()),
+    T.StructField("channel_number", T.IntegerType()),
+    T.StructField("program_id", T.StringType()),
+    T.StructField("starts_at", T.TimestampType()),
+    T.StructField("ends_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "box_log": BOX_LOG_SCHEMA,
     "device_registry": DEVICE_REGISTRY_SCHEMA,
     "channel_lineup": CHANNEL_LINEUP_SCHEMA,
     "vod_offers": VOD_OFFERS_SCHEMA,
     "program_guide": PROGRAM_GUIDE_SCHEMA,
+    "airings": AIRINGS_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("box_log", "device_registry", "channel_lineup", "vod_offers", "program_guide")
+TABLES = ("box_log", "device_registry", "channel_lineup", "vod_offers", "program_guide", "airings")
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
