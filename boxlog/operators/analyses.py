@@ -181,7 +181,11 @@ def power_state_device_totals(log: DataFrame) -> DataFrame:
 
     Both totals come from one pass; a device that reported both states counts in both.
     """
-    rows = on_off_rows(log)
+    return power_state_totals(on_off_rows(log))
+
+
+def power_state_totals(rows: DataFrame) -> DataFrame:
+    """Distinct devices per state of rows with ``power_state`` and ``device_id``."""
     totals = rows.agg(*[
         F.count_distinct(F.when(F.col("power_state") == s, F.col("device_id"))).alias(s) for s in POWER_STATES
     ])

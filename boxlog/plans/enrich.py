@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxlog.operators import audience, recordings
 from boxlog.operators import enrich as ops
 from boxlog.session import job_dir
-from boxlog.sources import versioned
 from boxlog.sources.box_log import read_box_log, read_table
 
 REGISTRY_COLUMNS = ("device_id", "household_id", "model", "firmware", "region_code", "activated_on", "updated_at", "status")
@@ -16,16 +16,17 @@ REGISTRY_COLUMNS = ("device_id", "household_id", "model", "firmware", "region_co
 def upsert_registry_current(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
     """Merge a slice of the registry change feed into the current-state table at ``target``.
 
-    The new version holds, per device, the newest of its current row and the
-    slice's rows, so slices may come in any order or twice and an older
-    version never replaces a newer one.  Returns the new version.
+    The table is a folder that holds every version which was the newest of its device when it came.  Slices may come in any
+    order or twice: only versions newer than the table's are added, and the newest of a device counts.
     """
-    current = versioned.read_latest(spark, target)
-    merged = changes.select(*REGISTRY_COLUMNS)
-    if current is not None:
-        merged = current.select(*REGISTRY_COLUMNS).unionByName(merged)
-    versioned.write_version(ops.registry_current(merged).select(*REGISTRY_COLUMNS), target)
-    return versioned.read_latest(spark, target).select(*REGISTRY_COLUMNS)
+    columns = changes.select(*REGISTRY_COLUMNS).schema
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(target)
+    current = ops.registry_current(spark.read.schema(columns).parquet(target))
+    known = current.select("device_id", F.col("updated_at").alias("known_at"))
+    newer = ops.registry_current(changes.select(*REGISTRY_COLUMNS)).join(known, "device_id", "left").where(
+        F.col("known_at").isNull() | (F.col("updated_at") > F.col("known_at")))
+    newer.select(*REGISTRY_COLUMNS).write.mode("append").parquet(target)
+    return ops.registry_current(spark.read.schema(columns).parquet(target)).select(*REGISTRY_COLUMNS)
 
 
 def device_registry_current(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxlog.operators import communities
+from boxlog.operators import communities, recommend
 from boxlog.operators import models as ops
 from boxlog.session import shared_dir
 from boxlog.sources.box_log import read_box_log, read_table
@@ -38,3 +38,15 @@ def program_co_recording_communities(spark: SparkSession, tables_dir: str) -> Da
     """Communities of programs recorded by the same devices."""
     shared_dir(spark)
     return communities.co_recording_communities(read_box_log(spark, tables_dir))
+
+
+def program_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Programs to suggest to each device."""
+    shared_dir(spark)
+    return recommend.program_recommendations(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "program_guide"), k)
+
+
+def program_recommendation_hit_rates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How often held-out recordings are among the suggestions, beside the most recorded programs."""
+    shared_dir(spark)
+    return recommend.recommendation_hit_rates(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "program_guide"), k)

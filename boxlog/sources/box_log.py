@@ -71,6 +71,9 @@ AIRINGS_SCHEMA = T.StructType([
     T.StructField("ends_at", T.TimestampType()),
 ])
 
+#: Streams must not skip files that are older than others; by default Spark does so after a week.
+ANY_AGE = "36500d"
+
 SCHEMAS = {
     "box_log": BOX_LOG_SCHEMA,
     "device_registry": DEVICE_REGISTRY_SCHEMA,
@@ -103,7 +106,7 @@ def stream_box_log(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     it is a single file, the stream watches ``tables_dir`` and picks that
     file by name.
     """
-    reader = spark.readStream.schema(BOX_LOG_SCHEMA)
+    reader = spark.readStream.schema(BOX_LOG_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, "box_log")

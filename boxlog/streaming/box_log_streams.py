@@ -8,15 +8,14 @@ current in two kinds of sink:
   de-duplicated log) use Spark's file sink, which records committed files in
   its own metadata log; together with the query checkpoint this makes every
   row land exactly once across stops and restarts;
-* **aggregate sinks** (counts, maxima, distinct devices) run the
-  aggregation in complete mode and write each micro-batch's full result as a
-  new committed version of a versioned table (:mod:`boxlog.sources.versioned`).
-  A batch replayed after a crash writes the same result again, so readers
-  never see a double count.
+* **aggregate sinks** (counts, maxima, distinct devices) run in update mode:
+  each micro-batch adds the rows of the keys that changed
+  (:mod:`boxlog.sources.changes`).  A batch replayed after a crash adds the
+  same rows again, so readers never see a double count.
 
 No stream uses a watermark: late rows must still count, so state is kept for
-every key (per device, offer, window or line id).  At scale this state lives
-in the RocksDB state store (see :data:`boxlog.session.CLUSTER_SETTINGS`).
+every key (per device, offer, window or line id).  It lives in the RocksDB
+state store, on disk rather than in the executors' memory.
 
 Each ``run_*`` function starts its query with ``trigger(availableNow=True)``,
 processes everything that has landed, stops, and returns the sink's current
@@ -26,17 +25,16 @@ checkpoint and processes only files that landed since.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from boxlog.functions.fields import utc_floor
 from boxlog.operators import analyses as an
 from boxlog.operators import tables
 from boxlog.operators.decode import DECODED_COLUMNS, decoded_table, split_log
-from boxlog.operators.sessions import session_events, session_pieces, stitch_sessions
-from boxlog.sources import versioned
+from boxlog.session import CLUSTER_SETTINGS
+from boxlog.sources import changes
 from boxlog.sources.box_log import BOX_LOG_SCHEMA, stream_box_log
 
 DECODED_SCHEMA = (
@@ -45,33 +43,35 @@ DECODED_SCHEMA = (
 )
 
 
-def _await(query) -> None:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> None:
+    """Process all that has landed, with state kept in RocksDB."""
+    conf = spark.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, CLUSTER_SETTINGS[STATE_STORE])
+    try:
+        query = writer.trigger(availableNow=True).start(path)  # takes the settings as they are now
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _await(writer.trigger(availableNow=True).start(path))
-
-
-def _complete(df: DataFrame, target: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]) -> None:
-    """Run a complete-mode aggregation; each batch's finished result becomes a new version of ``target``."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(finish(batch), target, note=f"batch {batch_id}")
-
-    query = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-             .foreachBatch(publish).trigger(availableNow=True).start())
-    _await(query)
+    _run(df.sparkSession, writer, path)
 
 
-def _latest(spark: SparkSession, target: str, empty_schema: str) -> DataFrame:
-    latest = versioned.read_latest(spark, target)
-    return latest if latest is not None else spark.createDataFrame([], empty_schema)
+def _kept(df: DataFrame, work_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run an aggregation by ``keys``, add the rows that changed to the result, and return its current rows."""
+    spark, target = df.sparkSession, f"{work_dir}/result"
+    changes.create(spark, target, schema)
+    _run(spark, df.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/_checkpoints/result")
+         .foreachBatch(lambda batch, number: changes.add(batch, target, number)))
+    return changes.newest(spark, target, schema, keys)
 
 
 # ---------------------------------------------------------------------------
@@ -111,54 +111,38 @@ def run_live_tv_events_by_device(spark, tables_dir, work_dir, max_files_per_trig
     """Live-TV tuning events per device, kept current."""
     rows = an.live_tv_rows(stream_box_log(spark, tables_dir, max_files_per_trigger))
     counts = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("event_count"))
-    _complete(counts, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", lambda b: b)
-    return _latest(spark, f"{work_dir}/result", "device_id STRING, event_count BIGINT")
+    return _kept(counts, work_dir, "device_id STRING, event_count BIGINT", ["device_id"])
 
 
 def run_once_events_by_device(spark, tables_dir, work_dir, max_files_per_trigger=None) -> DataFrame:
     """One-off recordings per device, kept current."""
     rows = an.once_rows(stream_box_log(spark, tables_dir, max_files_per_trigger))
     counts = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("event_count"))
-    _complete(counts, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", lambda b: b)
-    return _latest(spark, f"{work_dir}/result", "device_id STRING, event_count BIGINT")
+    return _kept(counts, work_dir, "device_id STRING, event_count BIGINT", ["device_id"])
 
 
 def run_max_price_by_offer(spark, tables_dir, work_dir, max_files_per_trigger=None) -> DataFrame:
     """Highest price per offer, kept current."""
     rows = an.purchase_rows(stream_box_log(spark, tables_dir, max_files_per_trigger)).where(F.col("price").isNotNull())
     maxima = rows.groupBy("offer_id").agg(F.max("price").alias("max_price"))
-    _complete(maxima, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", lambda b: b)
-    return _latest(spark, f"{work_dir}/result", "offer_id STRING, max_price DOUBLE")
+    return _kept(maxima, work_dir, "offer_id STRING, max_price DOUBLE", ["offer_id"])
 
 
 def run_top_devices_by_duration(spark, tables_dir, work_dir, k: int = 5, max_files_per_trigger=None) -> DataFrame:
     """Running top ``k`` devices by their longest single tuning event (ties by device id)."""
     rows = an.tuning_rows(stream_box_log(spark, tables_dir, max_files_per_trigger)).where(F.col("duration").isNotNull())
     maxima = rows.groupBy("device_id").agg(F.max("duration").alias("max_duration"))
-
-    def top(batch: DataFrame) -> DataFrame:
-        return batch.orderBy(F.col("max_duration").desc(), F.col("device_id").asc()).limit(k)
-
-    _complete(maxima, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", top)
-    latest = _latest(spark, f"{work_dir}/result", "device_id STRING, max_duration INT")
-    return latest.orderBy(F.col("max_duration").desc(), F.col("device_id").asc())
+    kept = _kept(maxima, work_dir, "device_id STRING, max_duration INT", ["device_id"])
+    return kept.orderBy(F.col("max_duration").desc(), F.col("device_id").asc()).limit(k)
 
 
 def run_power_state_device_totals(spark, tables_dir, work_dir, max_files_per_trigger=None) -> DataFrame:
     """Distinct devices that reported ON and OFF, kept current; both rows always present."""
     rows = an.on_off_rows(stream_box_log(spark, tables_dir, max_files_per_trigger))
-    pairs = rows.groupBy("power_state", "device_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def totals(batch: DataFrame) -> DataFrame:
-        counts = batch.agg(*[F.count(F.when(F.col("power_state") == s, 1)).alias(s) for s in an.POWER_STATES])
-        pairs_sql = ", ".join(f"'{s}', `{s}`" for s in an.POWER_STATES)
-        return counts.select(F.expr(f"stack({len(an.POWER_STATES)}, {pairs_sql}) AS (power_state, device_count)"))
-
-    _complete(pairs, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", totals)
-    latest = versioned.read_latest(spark, f"{work_dir}/result")
-    if latest is None:
-        latest = spark.createDataFrame([(s, 0) for s in an.POWER_STATES], "power_state STRING, device_count BIGINT")
-    return latest.orderBy(F.when(F.col("power_state") == an.POWER_STATES[0], 0).otherwise(1))
+    # Only a device's first report of a state changes the totals.
+    pairs = _kept(rows.dropDuplicates(["power_state", "device_id"]).withColumn("seen", F.lit(True)), work_dir,
+                  "power_state STRING, device_id STRING, seen BOOLEAN", ["power_state", "device_id"])
+    return an.power_state_totals(pairs)
 
 
 def run_event_counts_by_window(spark, tables_dir, work_dir, minutes: int = 10, max_files_per_trigger=None) -> DataFrame:
@@ -166,103 +150,18 @@ def run_event_counts_by_window(spark, tables_dir, work_dir, minutes: int = 10, m
     split = split_log(stream_box_log(spark, tables_dir, max_files_per_trigger))
     windows = split.groupBy(F.window("received_at", f"{minutes} minutes").alias("w"), "event_code").agg(
         F.count(F.lit(1)).alias("lines"))
-
-    def flat(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "event_code", "lines")
-
-    _complete(windows, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", flat)
-    return _latest(spark, f"{work_dir}/result",
-                   "window_start TIMESTAMP, window_end TIMESTAMP, event_code INT, lines BIGINT")
+    flat = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_code", "lines")
+    return _kept(flat, work_dir, "window_start TIMESTAMP, window_end TIMESTAMP, event_code INT, lines BIGINT",
+                 ["window_start", "window_end", "event_code"])
 
 
 def run_distinct_devices_by_hour(spark, tables_dir, work_dir, max_files_per_trigger=None) -> DataFrame:
     """Exact distinct active devices per arrival hour, kept current.
 
-    The state holds one entry per (hour, device) seen; each batch's result
-    counts them per hour.
+    The state and the stored rows hold one entry per (hour, device) seen; they are counted when read.
     """
     split = split_log(stream_box_log(spark, tables_dir, max_files_per_trigger))
     active = split.where(F.col("event_code").isNotNull() & (F.col("field_count") >= 6) & (F.col("device_id") != ""))
-    pairs = active.groupBy(utc_floor("received_at", 3600).alias("hour"), "device_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def per_hour(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("hour").agg(F.count(F.lit(1)).alias("devices"))
-
-    _complete(pairs, f"{work_dir}/result", f"{work_dir}/_checkpoints/result", per_hour)
-    return _latest(spark, f"{work_dir}/result", "hour TIMESTAMP, devices BIGINT")
-
-
-# ---------------------------------------------------------------------------
-# Viewing sessions.
-
-SESSION_SCHEMA = "device_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT, total_duration BIGINT"
-
-
-def run_viewing_sessions(spark, tables_dir, work_dir, gap_secs: int = 1800, allowed_lateness_secs: int | None = None,
-                         input_complete: bool = False, max_files_per_trigger=None) -> DataFrame:
-    """Close viewing sessions per device as tuning lines stream in; return every session emitted so far.
-
-    Lines are de-duplicated on ``line_id`` (stream state), then each
-    micro-batch is cut into session pieces and stitched with the sessions
-    still open.  A session is emitted once, when it can no longer grow:
-
-    * with ``allowed_lateness_secs``, lines are promised to arrive at most that
-      much behind the newest line seen, so a session ends for good once the
-      newest line is more than ``gap_secs + allowed_lateness_secs`` past its
-      last event;
-    * with ``input_complete``, the caller declares that all input has landed,
-      and every session still open is emitted when the run has consumed it.
-      Lines that arrive after that are refused with an error.
-
-    Without a lateness bound nothing is emitted before the input is complete,
-    because a late line could still join or bridge any session.  No line is
-    ever dropped as late: a line that breaks the lateness promise starts a
-    session of its own.
-
-    Open sessions and emitted sessions are versioned tables tagged with the
-    micro-batch id, so a batch replayed after a failure is recognised and
-    neither loses nor repeats a session.
-    """
-    open_path, out_path = f"{work_dir}/open", f"{work_dir}/sessions"
-    gap_micros = int(gap_secs) * 1_000_000
-    empty = spark.createDataFrame([], SESSION_SCHEMA)
-
-    def open_sessions() -> DataFrame:
-        return versioned.read_latest(spark, open_path, SESSION_SCHEMA) or empty
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch {batch_id}"
-        done = versioned.notes(spark, open_path)
-        if tag in done:
-            return
-        pieces = session_pieces(batch, gap_secs).checkpoint()
-        if any(note.startswith("flush") for note in done) and not pieces.isEmpty():
-            raise ValueError("the input was declared complete, but more tuning lines have arrived")
-        merged = stitch_sessions(open_sessions().unionByName(pieces), gap_secs).checkpoint()
-        closed = F.lit(False)
-        if allowed_lateness_secs is not None:
-            newest = merged.agg(F.max(F.unix_micros("session_end"))).first()[0]
-            if newest is not None:
-                horizon = newest - gap_micros - int(allowed_lateness_secs) * 1_000_000
-                closed = F.unix_micros("session_end") < F.lit(horizon)
-        if tag not in versioned.notes(spark, out_path):
-            versioned.write_version(merged.where(closed), out_path, note=tag)
-        versioned.write_version(merged.where(~closed), open_path, note=tag)
-
-    events = session_events(stream_box_log(spark, tables_dir, max_files_per_trigger)).dropDuplicates(["line_id"])
-    query = (events.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/sessions")
-             .foreachBatch(step).trigger(availableNow=True).start())
-    _await(query)
-
-    if input_complete:
-        found = versioned.versions(spark, open_path)
-        if found:
-            flush = f"flush of open version {found[-1]}"
-            remaining = versioned.read_version(spark, open_path, found[-1], SESSION_SCHEMA)
-            if not any(note.startswith("flush") for note in versioned.notes(spark, open_path)):
-                # Each step is skipped when a previous, interrupted flush already did it.
-                if flush not in versioned.notes(spark, out_path):
-                    versioned.write_version(remaining, out_path, note=flush)
-                versioned.write_version(empty, open_path, note=flush)
-    return versioned.read_all(spark, out_path, SESSION_SCHEMA)
+    pairs = active.select(utc_floor("received_at", 3600).alias("hour"), "device_id", F.lit(True).alias("seen")).dropDuplicates(["hour", "device_id"])
+    kept = _kept(pairs, work_dir, "hour TIMESTAMP, device_id STRING, seen BOOLEAN", ["hour", "device_id"])
+    return kept.groupBy("hour").agg(F.count(F.lit(1)).alias("devices"))

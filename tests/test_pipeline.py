@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from boxlog.operators import analyses, reports
 from boxlog.operators.decode import decoded_table
 from boxlog.plans import enrich, incremental, pipeline, tables
-from boxlog.sources import versioned
 from boxlog.sources.box_log import read_box_log, read_table
 
 
@@ -51,10 +50,10 @@ def test_registry_upsert_slices_in_any_order_and_twice(spark, data_root, tmp_pat
     days = [r.d for r in feed.select(F.to_date("updated_at").alias("d")).distinct().collect()]
     target = str(tmp_path / "current")
     for d in sorted(days, reverse=True) + sorted(days)[:2]:
-        enrich.upsert_registry_current(spark, target, feed.where(F.to_date("updated_at") == F.lit(d)))
+        current = enrich.upsert_registry_current(spark, target, feed.where(F.to_date("updated_at") == F.lit(d)))
     once = str(tmp_path / "once")
     expected = enrich.upsert_registry_current(spark, once, feed).collect()
-    assert_same(versioned.read_latest(spark, target).collect(), expected, False, "registry")
+    assert_same(current.collect(), expected, False, "registry")
 
 
 def test_incremental_merge_is_idempotent(spark, data_root, tmp_path):

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from compare import assert_same, duckdb_connection
 from pyspark.sql import functions as F
 
-from boxlog.operators import analyses, profiles, sessions
+from boxlog.operators import analyses, profiles, sessions, usage
 from boxlog.operators import duckdb as duck
 from boxlog.plans import streams as stream_jobs
-from boxlog.sources import versioned
-from boxlog.sources.box_log import read_box_log
+from boxlog.sources import changes
+from boxlog.sources.box_log import BOX_LOG_SCHEMA, read_box_log
 from boxlog.streaming import box_log_streams as streams
+from boxlog.streaming import daily
 
 
 def _land_in_slices(spark, source_dir, landing, slices=3):
@@ -71,67 +73,66 @@ def test_stream_only_results_match_duckdb(spark, data_root, name):
     assert_same(rows, con.execute(duck.statement(name)).fetchall(), False, name)
 
 
-def _session_keys_once(rows):
-    keys = [(r.device_id, r.session_start) for r in rows]
-    assert len(keys) == len(set(keys))
+DAILY = [
+    (daily.run_viewing_sessions, sessions.viewing_sessions),
+    (daily.run_device_day_usage, lambda log: usage.usage_by_day(usage.usage_lines(log).dropDuplicates(["line_id"]))),
+]
 
 
-def test_sessions_stream_emits_each_session_once_after_out_of_order_slices(spark, data_root, tmp_path):
-    source = os.path.join(data_root, "sf0.001")
-    tables_dir = str(tmp_path / "tables")
-    work = str(tmp_path / "work")
-    for _ in _land_in_slices(spark, source, os.path.join(tables_dir, "box_log.parquet")):
-        early = streams.run_viewing_sessions(spark, tables_dir, work)
-        assert early.count() == 0  # without a lateness bound no session is final before the input is
-    result = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
-    _session_keys_once(result)
-    expected = sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect()
-    assert_same(result, expected, False, "stream sessions")
-    again = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
-    assert_same(again, expected, False, "stream sessions after a restart with nothing new")
-    read_box_log(spark, source).limit(500).write.mode("append").parquet(os.path.join(tables_dir, "box_log.parquet"))
-    assert streams.run_viewing_sessions(spark, tables_dir, work).count() == len(expected)  # copies of known lines add nothing
-    more = read_box_log(spark, source).limit(500).withColumn("line_id", F.col("line_id") + 10_000_000)
-    more.write.mode("append").parquet(os.path.join(tables_dir, "box_log.parquet"))
-    with pytest.raises(Exception, match="declared complete"):
-        streams.run_viewing_sessions(spark, tables_dir, work)
-
-
-def test_sessions_stream_with_lateness_bound_emits_as_time_moves(spark, data_root, tmp_path):
-    source = os.path.join(data_root, "sf0.001")
-    tables_dir = str(tmp_path / "tables")
+@pytest.mark.parametrize("run, batch", DAILY)
+def test_daily_results_equal_the_batch_result_after_every_slice(spark, data_root, tmp_path, run, batch):
+    """Each slice holds lines of all days, and the later ones also copies of earlier lines."""
+    source, tables_dir, work = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables"), str(tmp_path / "work")
     landing = os.path.join(tables_dir, "box_log.parquet")
-    work = str(tmp_path / "work")
-    log = read_box_log(spark, source)
-    lo, hi = log.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
-    third = F.least(F.floor((F.unix_micros("received_at") - F.lit(lo)) * 3 / F.lit(hi - lo + 1)), F.lit(2))
-    emitted = []
-    for i in range(3):
-        log.where(third == i).coalesce(1).write.mode("append").parquet(landing)
-        emitted.append(streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0,
-                                                    input_complete=False).count())
-    assert 0 < emitted[0] <= emitted[1] <= emitted[2]
-    result = streams.run_viewing_sessions(spark, tables_dir, work, allowed_lateness_secs=0, input_complete=True).collect()
-    _session_keys_once(result)
-    assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "lateness")
-
-
-def test_sessions_stream_job_on_odd_tables(spark, data_root):
+    for i in _land_in_slices(spark, source, landing):
+        if i:
+            read_box_log(spark, source).where(F.pmod("line_id", F.lit(5)) == 0).write.mode("append").parquet(landing)
+        for _ in range(2):  # the second run finds nothing new
+            assert_same(run(spark, tables_dir, work).collect(), batch(read_box_log(spark, tables_dir)).collect(), False, f"slice {i}")
+
+
+def test_late_events_extend_and_join_written_sessions(spark, tmp_path):
+    line = 's^0^100^t^<d><nv n="Duration" v="{}"/></d>^A'
+    # Minutes around midnight; the last slice joins all.
+    slices = [[(-10, 1)], [(55, 2)], [(5, 4), (30, 8)]]
+    start, expected = dt.datetime(2026, 3, 3), [[(-10, -10, 1, 1)], [(-10, -10, 1, 1), (55, 55, 1, 2)], [(-10, 55, 4, 15)]]
+    tables_dir, number = str(tmp_path / "tables"), 0
+    for events, sessions_now in zip(slices, expected):
+        rows = []
+        for minute, duration in events:
+            number += 1
+            rows.append((number, start + dt.timedelta(minutes=minute), None, line.format(duration)))
+        spark.createDataFrame(rows, BOX_LOG_SCHEMA).write.mode("append").parquet(f"{tables_dir}/box_log.parquet")
+        got = daily.run_viewing_sessions(spark, tables_dir, str(tmp_path / "work")).collect()
+        at = lambda minute: start + dt.timedelta(minutes=minute)
+        assert sorted(tuple(r) for r in got) == [("A", at(a), at(b), n, d) for a, b, n, d in sessions_now]
+
+
+def test_a_slice_that_failed_can_be_repeated(spark, data_root, tmp_path):
+    log, work = read_box_log(spark, os.path.join(data_root, "sf0.001")), str(tmp_path)
+    daily.create(spark, work, daily.DEVICE_DAY_USAGE)
+    for batch, rows in ((0, log.where("line_id % 2 = 0")), (1, log), (1, log), (2, log.limit(10))):
+        daily.add_slice(rows, work, daily.DEVICE_DAY_USAGE, batch)
+    got = changes.newest(spark, f"{work}/result", usage.USAGE, usage.USAGE_KEYS).collect()
+    assert_same(got, DAILY[1][1](log).collect(), False, "usage")
+
+
+def test_files_of_any_age_are_read(spark, tmp_path):
+    """A file that is a year older than those read before still counts."""
+    landing = tmp_path / "tables" / "box_log.parquet"
+    for i in range(2):
+        line = f's^0^100^t^<d><nv n="Duration" v="{i + 1}"/></d>^{i}'
+        spark.createDataFrame([(i, dt.datetime(2026, 3, 3), None, line)], BOX_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+        if i:
+            for name in set(landing.glob("*.parquet")) - seen:
+                os.utime(name, (1_600_000_000, 1_600_000_000))
+        seen = set(landing.glob("*.parquet"))
+        assert streams.run_top_devices_by_duration(spark, str(tmp_path / "tables"), str(tmp_path / "work")).count() == i + 1
+
+
+@pytest.mark.parametrize("name", ["stream_viewing_sessions", "device_day_usage"])
+def test_daily_jobs_on_odd_tables(spark, data_root, name):
     tables_dir = os.path.join(data_root, "odd")
-    rows = stream_jobs.stream_viewing_sessions(spark, tables_dir).collect()
-    _session_keys_once(rows)
-    assert_same(rows, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "odd")
-
-
-def test_sessions_flush_interrupted_after_emitting_is_not_repeated(spark, data_root, tmp_path):
-    tables_dir = os.path.join(data_root, "sf0.001")
-    work = str(tmp_path / "work")
-    streams.run_viewing_sessions(spark, tables_dir, work, input_complete=False)
-    found = versioned.versions(spark, f"{work}/open")
-    remaining = versioned.read_version(spark, f"{work}/open", found[-1], streams.SESSION_SCHEMA)
-    # Act out a flush that wrote the sessions but stopped before clearing the open state.
-    versioned.write_version(remaining, f"{work}/sessions", note=f"flush of open version {found[-1]}")
-    result = streams.run_viewing_sessions(spark, tables_dir, work, input_complete=True).collect()
-    _session_keys_once(result)
-    assert_same(result, sessions.viewing_sessions(read_box_log(spark, tables_dir)).collect(), False, "flush")
-    assert versioned.read_latest(spark, f"{work}/open", streams.SESSION_SCHEMA).count() == 0
+    rows = getattr(stream_jobs, name)(spark, tables_dir).collect()
+    log = read_box_log(spark, tables_dir)
+    assert_same(rows, DAILY[name == "device_day_usage"][1](log).collect(), False, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import golden
 from boxlog.operators import analyses
 from boxlog.session import run_dir
@@ -17,7 +19,10 @@ def test_each_file_is_imported_once(spark, tmp_path):
     (tmp_path / "b.log").write_text("new\n")
     second = {r.line_id: r for r in import_text_logs(spark, str(tmp_path), target).collect()}
     assert len(second) == 6 and all(second[i] == r for i, r in first.items())
-    assert import_text_logs(spark, str(tmp_path), target).count() == 6
+    (tmp_path / "old.log").write_text("from last year\n")
+    os.utime(tmp_path / "old.log", (1_600_000_000, 1_600_000_000))
+    for _ in range(2):
+        assert import_text_logs(spark, str(tmp_path), target).count() == 7
     assert all(r.source_file.endswith((".log",)) and r.received_at for r in second.values())
 
 
