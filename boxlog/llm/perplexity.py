@@ -6,7 +6,8 @@ grow with the trusted text.
 
 The model is stored as one number for each n-gram, so that a text's log probability is the sum of the numbers of all
 n-grams in it.  That turns scoring into a join by n-gram.  The most frequent ones are looked up where the text is; the
-others are listed once for every block of texts, joined with the table of all n-grams, and added up by text.
+others are listed once for every block of texts, joined with the table of all n-grams, and added up by text.  A small filter
+keeps out nearly all that the model doesn't hold; the join removes the rest.
 
 A text's perplexity is per character.  Short texts say little, so each text is scored as if it went on for
 :data:`PRIOR` characters of the usual kind.  A document is rejected when it is above the level that nearly all
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import save, spans, text_or_empty
+from boxlog.llm.blocks import mix, save, spans, text_or_empty
 
 #: Characters in the longest n-grams.
 ORDER = 4
@@ -36,8 +37,10 @@ QUANTILE = 0.999
 HELD_BACK = 5
 #: Levels found from n documents are higher by this over the root of n, because few documents don't show the rare cases.
 SLACK = 0.5
-#: Characters that are worked on at once.  Longer texts are cut, and each part is scored like a text.
+#: Characters that are worked on at once.  Longer texts are cut; each part sees the start of the next one.
 BLOCK = 1_000_000
+#: Words of 64 bits in the filter that tells which n-grams the model may hold.
+FILTER = 1 << 21
 #: Mark the edges of a text; control characters in the text itself up to END count as OTHER.
 OTHER, START, END = 1, 2, 3
 
@@ -45,15 +48,23 @@ _TIMES = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.ui
 
 
 def _blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of code points with edges, the number of the text that each belongs to, and how many follow in it."""
-    parts = [(i, t[k:k + BLOCK]) for i, t in enumerate(texts) for k in range(0, max(len(t), 1), BLOCK)]
-    for low, high in spans([len(part) for _, part in parts], BLOCK):
-        lengths = np.array([len(part) + 2 for _, part in parts[low:high]])
+    """Blocks of code points with edges, the number of the text that each belongs to, and how many follow in it.
+
+    A part of a long text ends with the first characters of the next part, from which no n-gram starts (none follow).
+    """
+    parts = [(i, k, min(k + BLOCK + ORDER - 1, len(t) + 2)) for i, t in enumerate(texts) for k in range(0, len(t) + 2, BLOCK)]
+    for low, high in spans([end - k for _, k, end in parts], BLOCK):
+        block = parts[low:high]
+        lengths = np.array([end - k for _, k, end in block])
         ends = np.cumsum(lengths)
-        codes = np.frombuffer("".join(f" {part} " for _, part in parts[low:high]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        text = "".join(" " * (k == 0) + texts[i][max(k - 1, 0):end - 1] + " " * (end == len(texts[i]) + 2) for i, k, end in block)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = np.where(codes <= END, np.uint32(OTHER), codes)
-        codes[ends - lengths], codes[ends - 1] = START, END
-        yield codes, np.repeat([i for i, _ in parts[low:high]], lengths), np.repeat(ends, lengths) - np.arange(len(codes))
+        codes[(ends - lengths)[[k == 0 for _, k, _ in block]]] = START
+        codes[(ends - 1)[[end == len(texts[i]) + 2 for i, _, end in block]]] = END
+        place = np.arange(len(codes))
+        room = np.where(place - np.repeat(ends - lengths, lengths) < BLOCK, np.repeat(ends, lengths) - place, 0)
+        yield codes, np.repeat([i for i, _, _ in block], lengths), room
 
 
 def _grams(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -139,13 +150,41 @@ def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
     return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % slots
 
 
+def _hashes(grams: list[str]) -> np.ndarray:
+    """The hashes of n-grams, as :func:`_grams` finds them in texts."""
+    codes = np.array(grams, f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+    return (codes * _TIMES).sum(1, dtype=np.uint64)
+
+
+def _bits(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the filter that an n-gram belongs to, and its three bits there."""
+    mixed = mix(hashes)
+    one = np.uint64(1)
+    bits = [one << (mixed >> np.uint64(shift) & np.uint64(63)) for shift in (0, 6, 12)]
+    return (mixed >> np.uint64(20)).astype(np.int64) % words, bits[0] | bits[1] | bits[2]
+
+
+def _held(model: Model, words: int) -> np.ndarray:
+    """A filter that all n-grams of the model pass and few others.  Its size is fixed; a larger model lets more others pass."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                word, bits = _bits(_hashes(batch.column(0).to_pylist()), words)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bits.view(np.int64))], names=["word", "bits"])
+
+    rows = model.values.select("gram").mapInArrow(mark, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    held = np.zeros(words, np.uint64)
+    held[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return held
+
+
 def _frequent(model: Model, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """A table of the most frequent n-grams by hash; where two meet, the more frequent one stays."""
     rows = model.values.orderBy(F.desc("seen"), "gram").limit(slots // 4).select("gram", "value").toArrow()
-    hashes, table, values = np.zeros(len(rows), np.uint64), np.zeros(slots, np.uint64), np.zeros(slots, np.float32)
+    table, values = np.zeros(slots, np.uint64), np.zeros(slots, np.float32)
     if len(rows):
-        codes = np.array(rows["gram"].to_pylist(), f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        hashes = (codes * _TIMES).sum(1, dtype=np.uint64)
+        hashes = _hashes(rows["gram"].to_pylist())
         at, first = np.unique(_slots(hashes, slots), return_index=True)
         table[at], values[at] = hashes[first], rows["value"].to_numpy()[first]
     return table, values
@@ -156,24 +195,26 @@ def add_surprise(docs: DataFrame, model: Model, text_col: str = "text", slots: i
 
     The length counts the end of the text as a character.  It is 0 for null and empty texts, and so is their total.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((*_frequent(model, slots), model.unseen))
+    shared = docs.sparkSession.sparkContext.broadcast((*_frequent(model, slots), _held(model, FILTER), model.unseen))
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.monotonically_increasing_id().alias("mark"), text_or_empty(F.col(text_col)).alias("text"))
     kind = rows.schema["row"].dataType
     names = ["row", "mark", "total", "length", "gram", "marks", "times"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, values, unseen = shared.value
+        table, values, held, unseen = shared.value
         for batch in batches:
             marks, texts = batch.column(1).to_numpy(), batch.column(2).to_pylist()
             total, length = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             for codes, owner, room in _blocks(texts):
-                length += np.bincount(owner[codes != START], minlength=len(texts))
+                length += np.bincount(owner[(codes != START) & (room > 0)], minlength=len(texts))
                 for n, hashes in _grams(codes):
                     at = _slots(hashes, len(table))
                     known, inside = table[at] == hashes, room[:len(hashes)] >= n
                     total -= np.bincount(owner[:len(hashes)], np.where(known & inside, values[at], 0), len(texts))
                     rest = np.flatnonzero(inside & ~known)
+                    word, bits = _bits(hashes[rest], len(held))
+                    rest = rest[held[word] & bits == bits]
                     if len(rest):
                         yield _posted(batch.schema.field("row").type, codes, n, hashes, owner, rest, marks)
             total -= unseen * length

@@ -56,6 +56,18 @@ def test_perplexity_follows_the_definition(spark):
             assert found[i] == (pytest.approx(total, rel=1e-5), len(text) + 1 if text else 0)
 
 
+def test_long_texts_are_cut_without_losing_or_adding_an_ngram(monkeypatch):
+    monkeypatch.setattr(px, "BLOCK", 6)
+    texts = ["x" * 3, "", "abcdefghijklmnopqrstuvwxyz", "klmno", "0123456789", "abcde\1fghij"]
+    found = Counter()
+    for codes, owner, room in px._blocks(texts):
+        for n, hashes in px._grams(codes):
+            at = np.flatnonzero(room[:len(hashes)] >= n)
+            found.update(zip(owner[at].tolist(), px._strings(codes, at, n)))
+    padded = ["\2" + t + "\3" for t in texts]
+    assert found == Counter((i, p[k:k + n]) for i, p in enumerate(padded) for n in range(1, px.ORDER + 1) for k in range(len(p) - n + 1))
+
+
 @pytest.fixture
 def rows():
     rng = random.Random(3)
