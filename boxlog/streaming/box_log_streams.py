@@ -33,7 +33,7 @@ from boxlog.functions.fields import utc_floor
 from boxlog.operators import analyses as an
 from boxlog.operators import tables
 from boxlog.operators.decode import DECODED_COLUMNS, decoded_table, split_log
-from boxlog.session import CLUSTER_SETTINGS
+from boxlog.session import CLUSTER_SETTINGS, settings
 from boxlog.sources import changes
 from boxlog.sources.box_log import BOX_LOG_SCHEMA, stream_box_log
 
@@ -48,13 +48,8 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> None:
     """Process all that has landed, with state kept in RocksDB."""
-    conf = spark.conf
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, CLUSTER_SETTINGS[STATE_STORE])
-    try:
+    with settings(spark, {STATE_STORE: CLUSTER_SETTINGS[STATE_STORE]}):
         query = writer.trigger(availableNow=True).start(path)  # takes the settings as they are now
-    finally:
-        conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
