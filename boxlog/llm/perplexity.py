@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxlog.llm.blocks import mix, save, spans, text_or_empty
+from boxlog.session import settings
 
 #: Characters in the longest n-grams.
 ORDER = 4
@@ -41,6 +42,9 @@ SLACK = 0.5
 BLOCK = 1_000_000
 #: Words of 64 bits in the filter that tells which n-grams the model may hold.
 FILTER = 1 << 21
+#: Where texts are chosen by a join, Spark drops most others before it shuffles texts.  By default it does so for large tables only.
+FILTER_TEXTS = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+                "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB"}
 #: Mark the edges of a text; control characters in the text itself up to END count as OTHER.
 OTHER, START, END = 1, 2, 3
 
@@ -121,7 +125,8 @@ def train(texts: DataFrame) -> Model:
     and the weight that it leaves to shorter n-grams as the history of the next one.  Without any text, no
     character is a surprise.
     """
-    counted = save(count_grams(texts), "perplexity")
+    with settings(texts.sparkSession, FILTER_TEXTS):
+        counted = save(count_grams(texts), "perplexity")
     levels = {ORDER: counted.where(F.length("gram") == ORDER).withColumn("n", F.col("seen"))}
     for k in range(ORDER - 1, 0, -1):  # shorter n-grams count by the different characters before them
         longer = levels[k + 1].groupBy(F.substring("gram", 2, k).alias("gram")).agg(F.sum("seen").alias("seen"), F.count("*").alias("n"))
@@ -264,10 +269,10 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     and are kept.  Documents without a language, or of one that no trusted document has, are held to the level of
     all trusted documents.  Without any of these there is no level, and everything passes.
     """
-    good = trusted.select(id_col).distinct()
+    good = trusted.select(id_col)
     back = F.pmod(F.xxhash64(id_col), F.lit(HELD_BACK)) == 0
     model = train(docs.where(F.col(text_col).isNotNull()).join(good.where(~back), id_col, "left_semi").select(text_col))
-    good = good.where(back)
+    good = good.where(back).distinct()
     rows = docs.select(id_col, lang_col, F.xxhash64(text_col).alias("content"), text_col)
     scored = save(add_surprise(rows, model, text_col, slots), "perplexity")
     total, length = scored.join(good, id_col, "left_semi").agg(F.sum("total"), F.sum("length")).first()
