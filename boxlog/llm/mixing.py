@@ -5,10 +5,12 @@ such set to the quotas of its sources; every further copy of a document costs mo
 nothing is repeated while fresh text is left.  The flow says how many words to take from each set.  Which documents
 give them is drawn by a seeded hash: in its order, each document that still fits is taken.  The places where one
 doesn't are found by summing ever smaller ranges of the hash, so no task or driver ever holds the documents of a source.
+The driver holds a few numbers for each set of sources.
 """
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Callable
 
@@ -19,10 +21,12 @@ from boxlog.llm.blocks import save, words
 
 #: Times that a document may be taken.
 COPIES = 2
-#: Sets of sources that the flow is solved for; more raise an error.
+#: The plans of so many sets of sources are sent to every task; if there are more, the documents are joined with them.
 MOST_SETS = 2000
 #: Parts that a range of the hash is split into, and the documents of a set that are few enough to go through one by one.
 PARTS, FEW = 256, 256
+#: Sums that the driver takes in one step; with very many sets, ranges are split into fewer parts.
+SUMS = 200_000
 HASH_BITS = 62
 _NOTHING = object()  # None is a source
 
@@ -96,12 +100,20 @@ def weighted_targets(sizes: dict, weights: dict, share: float = 1.5, most: float
 
 def _key(sources: str | Column) -> Column:
     """A text that is the same for the same set of sources; null is a source too."""
-    named = F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("-")))
+    plain = lambda s: F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    named = F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), plain(s)), F.lit("-")))
     return F.array_join(F.array_sort(F.array_distinct(named)), "\n")
 
 
 def _sources(key: str) -> tuple:
-    return tuple(part[1:] if part[0] == "=" else None for part in key.split("\n")) if key else ()
+    """The sources that a key stands for.  Line feeds in their names are written as a backslash and an n."""
+    name = lambda part: re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], part[1:])
+    return tuple(name(part) if part[0] == "=" else None for part in key.split("\n")) if key else ()
+
+
+def _for_sets(table: DataFrame, sets: int) -> DataFrame:
+    """A table with a row for each set of sources, marked for sending to every task if there are few."""
+    return F.broadcast(table) if sets <= MOST_SETS else table
 
 
 def _draw(ids: Column, text: Column, seed: int) -> Column:
@@ -124,17 +136,18 @@ def _bands(sized: DataFrame, wanted: dict[str, int]) -> dict[str, list[tuple[int
     def inside(ranges: dict[str, tuple[int, int, int]]) -> DataFrame:
         """The documents with words in ranges given as their first hash, the one behind them and the largest size."""
         table = spark.createDataFrame([(k, *r) for k, r in ranges.items()], "key string, low bigint, high bigint, most bigint")
-        return sized.join(F.broadcast(table), "key").where("draw >= low and draw < high and size > 0 and size <= most")
+        return sized.join(_for_sets(table, len(ranges)), "key").where("draw >= low and draw < high and size > 0 and size <= most")
 
     while open_:
         cells: dict[str, list] = {}
-        cell = F.expr(f"(draw - low) div ((high - low + {PARTS - 1}) div {PARTS})").alias("cell")
+        parts = max(2, min(PARTS, SUMS // len(open_)))
+        cell = F.expr(f"(draw - low) div ((high - low + {parts - 1}) div {parts})").alias("cell")
         for r in inside({k: (low, high, most) for k, (_, most, low, high) in open_.items()}).groupBy("key", cell).agg(
                 F.sum("size").alias("size"), F.count("*").alias("docs")).orderBy("cell").collect():
             cells.setdefault(r["key"], []).append(r)
         few: dict[str, tuple[int, int, int]] = {}
         for key, (start, most, low, high) in list(open_.items()):
-            part, found = -(-(high - low) // PARTS), cells.get(key, [])
+            part, found = -(-(high - low) // parts), cells.get(key, [])
             at = 0
             while at < len(found) and found[at]["size"] <= rest[key]:
                 rest[key] -= found[at]["size"]
@@ -185,9 +198,7 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict], *, id_col: str =
     sources = F.array("source") if sources is None else sources
     marks = {"size": F.size(words(text_col)).cast("bigint"), "key": _key(sources), "draw": _draw(F.col(id_col), F.col(text_col), seed)}
     sized = save(docs.select(F.col(id_col), *(c.alias(n) for n, c in marks.items())), "mixing")
-    totals = sized.groupBy("key").agg(F.sum("size").alias("size")).limit(MOST_SETS + 1).collect()
-    if len(totals) > MOST_SETS:
-        raise ValueError(f"the documents belong to more than {MOST_SETS} different sets of sources")
+    totals = sized.groupBy("key").agg(F.sum("size").alias("size")).collect()  # a row for each set of sources
     supplies = {r["key"]: int(r["size"]) for r in sorted(totals, key=lambda r: r["key"])}
     by_source: dict = {}
     for key, size in supplies.items():
@@ -204,8 +215,7 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict], *, id_col: str =
     def add_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
         own = {f"_own_{n}": F.col(n) if rows is sized else c for n, c in marks.items()}
         size, draw = F.col("_own_size"), F.col("_own_draw")
-        # The sets of sources are a bounded number of rows.
-        rows = rows.withColumns(own).join(F.broadcast(sets), F.col("_own_key") == F.col("_key"))
+        rows = rows.withColumns(own).join(_for_sets(sets, len(supplies)), F.col("_own_key") == F.col("_key"))
         extra = F.exists("_bands", lambda b: (draw >= b["low"]) & (draw < b["high"]) & (size <= b["most"]) & ((size > 0) | (b["low"] == 0)))
         return rows.withColumn(name, F.col("_whole") + extra.cast("bigint")).drop("_key", "_whole", "_bands", *own)
 
@@ -230,8 +240,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
     sized, add_copies = plan_mix(docs, usual_targets)
     totals = sized.groupBy("key").agg(F.sum("size").alias("size")).collect()
+    keys = {_sources(r["key"])[0]: r["key"] for r in totals}
     sizes = {_sources(r["key"])[0]: int(r["size"]) for r in totals}
     targets = usual_targets(sizes)
-    table = spark.createDataFrame([("-" if s is None else "=" + s, sizes[s], targets[s]) for s in sizes], "key string, source_size bigint, target double")
-    return add_copies(sized).join(F.broadcast(table), "key").select(
+    table = spark.createDataFrame([(keys[s], sizes[s], targets[s]) for s in sizes], "key string, source_size bigint, target double")
+    return add_copies(sized).join(_for_sets(table, len(sizes)), "key").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

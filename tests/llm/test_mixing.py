@@ -78,3 +78,18 @@ def test_smaller_documents_fill_the_gap_that_a_long_one_leaves(spark):
 
 def test_empty_table(spark):
     assert mx.mix_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_names_of_any_form_and_thousands_of_sources(spark, tmp_path):
+    names = ["a\nb", "a", "b", "a\\nb", "\n", "", "=", "-", None, "\\"] + [f"s{i}" for i in range(2500)]
+    rows = [(10 * i + k, "w " * (k + 1), s) for i, s in enumerate(names) for k in range(3)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = mx.document_mix(spark, str(tmp_path))
+    assert mixed.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    targets = mx.usual_targets({s: 6 for s in names})
+    taken = {}
+    for r in mixed.collect():
+        source = names[r.doc_id // 10]
+        assert (r["size"], r.source_size, r.target) == (r.doc_id % 10 + 1, 6, targets[source]) and r.taken in (0, r["size"], 2 * r["size"])
+        taken.setdefault(source, []).append(r.taken)
+    assert len(taken) == len(names) and all(len(t) == 3 and 0 <= targets[s] - sum(t) < 3 for s, t in taken.items())
