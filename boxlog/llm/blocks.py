@@ -29,6 +29,14 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def kept_rows(df: DataFrame, id_col: str, name: str, verdicts: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The rows of ``df`` that ``verdicts`` doesn't mark as not ``kept``.
 
@@ -36,9 +44,10 @@ def kept_rows(df: DataFrame, id_col: str, name: str, verdicts: Callable[[DataFra
     ``id_col`` is repeated or null, and sorts like ``id_col`` with null last.  It is saved, so it stays the same.
     """
     number = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
-    rows = save(df.withColumn("_row", number), name)
-    dropped = verdicts(rows, "_row").where(~F.col("kept")).select(F.col("_row.number").alias("_number"))
-    return rows.join(dropped, F.col("_row.number") == F.col("_number"), "left_anti").drop("_row")
+    row = unused("_row", df)
+    rows = save(df.withColumn(row, number), name)
+    dropped = verdicts(rows, row).where(~F.col("kept")).select(F.col(row).getField("number").alias("dropped"))
+    return rows.join(dropped, rows[row].getField("number") == dropped["dropped"], "left_anti").drop(row)
 
 
 def text_or_empty(column: str | Column) -> Column:

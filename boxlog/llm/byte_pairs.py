@@ -245,10 +245,10 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
     """Replace the text column by the column of its token ids, as the tokenizer's own library encodes it.
 
     Special tokens that stand in a text are encoded as such; none are added.  A null or empty text has no ids.
-    All other columns stay as they are.  ``tokenizer`` is the file's content; see :func:`read_tokenizer`.
+    All other columns stay as they are, but one named like the ids is replaced.  ``tokenizer`` is the file's content; see :func:`read_tokenizer`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, ids_col)]
     rows = docs.select(*(F.col(f"`{c}`") for c in others), text_or_empty(text_col).alias(text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,13 +270,13 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
 
 
 def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """Add the text that the ids stand for; bytes that aren't UTF-8 become replacement characters.
+    """Add the text that the ids stand for, in place of a column of that name; bytes that aren't UTF-8 become replacement characters.
 
     Special tokens appear as their text.  Null or empty ids give the empty text; an id outside the vocabulary
     raises an error.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
-    rows = tokens.withColumn(ids_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
+    rows = tokens.drop(text_col).withColumn(ids_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
     names = [*rows.columns, text_col]
     at = names.index(ids_col)
 

@@ -190,13 +190,13 @@ def main_text(model: Model, html: str) -> str:
 
 
 def extract(pages: DataFrame, model: Model | None = None, html_col: str = "html", name: str = "text") -> DataFrame:
-    """Replace the html by the main text, from the whole page; all other columns stay.
+    """Replace the html by the main text, from the whole page; all other columns stay, but one called ``name`` is replaced.
 
     Null and empty pages, and pages without an article, have the empty text.  The model is trained on the
     library's labelled pages unless one is given.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model or train(labelled_pages()))
-    others = [c for c in pages.columns if c != html_col]
+    others = [c for c in pages.columns if c not in (html_col, name)]
     rows = pages.select(*(F.col(f"`{c}`") for c in others), text_or_empty(html_col).alias(html_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,9 +230,10 @@ def usual_targets(sizes: dict) -> dict:
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents: each row as often as it is taken, with its columns as they were."""
-    _, add_copies = plan_mix(docs, usual_targets, seed=seed)
-    copied = add_copies(docs, "_copies").where("_copies > 0")
-    return copied.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))  # no name in it can clash
+    _, add_copies = plan_mix(rows, usual_targets, seed=seed)
+    copied = add_copies(rows).where("copies > 0")
+    return copied.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

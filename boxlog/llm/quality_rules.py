@@ -24,6 +24,8 @@ RULES = {
     "copied_lines": "n_dup_lines > n_words / 20",
 }
 OWN_RULES = ("short", "repetitive")
+#: The columns that judging documents adds.
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host_rejected", "kept")
 
 
 def _once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -89,9 +91,9 @@ def host_verdicts(measured: DataFrame, host_col: str, limit: float = HOST_LIMIT)
 def apply_rules(docs: DataFrame, text_col: str = "text", host_col: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
     """Judge every document: its measures, ``base_failed``, ``host_rejected`` and ``kept``.
 
-    All columns but the text stay.  A document is kept unless it fails a rule of its own or its host is rejected.
+    All columns but the text stay; those named like a new one are replaced.  A document is kept unless it fails a rule of its own or its host is rejected.
     """
-    measured = save(text_measures(docs, text_col), "quality_rules")
+    measured = save(text_measures(docs.drop(*ADDED), text_col), "quality_rules")
     rejected = host_verdicts(measured, host_col, limit).groupBy("host").agg(F.bool_or("rejected").alias("host_rejected"))
     judged = measured.join(rejected, measured[host_col].eqNullSafe(rejected.host), "left").drop("host")
     failed = F.expr(" or ".join(f"({RULES[r]})" for r in OWN_RULES))

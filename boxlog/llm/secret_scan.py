@@ -119,7 +119,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     """The spans of all secrets in each text: ``found`` has a start and end for every match of every kind.
 
     Positions are code points, the end exclusive, in the order of start and then of ``rules``.  The text is dropped,
-    all other columns stay.  Null and empty texts have no secrets.  Rows that share an id, null too, are searched for
+    all other columns stay, but one called ``found`` is replaced.  Null and empty texts have no secrets.  Rows that share an id, null too, are searched for
     the kinds that any of them may hold.  Finding the spans of one text takes memory for all its matches.
     """
     named = candidates(docs, rules, id_col, text_col).withColumnRenamed("id", "_id").withColumnRenamed("kinds", "_kinds")
@@ -128,9 +128,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     for order, rule in enumerate(rules):
         spans = _found(text, rule)
         if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains("_kinds", rule.kind), spans)
+            spans = F.when(F.array_contains(named["_kinds"], rule.kind), spans)
         each.append(_named(spans, order, rule.kind))
-    others = [docs[c] for c in docs.columns if c != text_col]
+    others = [docs[c] for c in docs.columns if c not in (text_col, "found")]
     return joined.select(*others, F.inline(F.array(F.struct(F.array_sort(F.concat(*each)).alias("found")))))
 
 

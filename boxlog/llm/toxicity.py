@@ -128,6 +128,10 @@ def _usable(labels: DataFrame, id_col: str) -> DataFrame:
     return labels.where(F.col(id_col).isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col(id_col))).select(id_col, "toxic").distinct()
 
 
+class TooFewLabels(ValueError):
+    """There are no documents of one of the two labels."""
+
+
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> tuple[Network, DataFrame]:
     """The network and the ids it was fitted to, at most ``sample`` labelled documents of each label.
 
@@ -149,7 +153,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = texts.mapInArrow(hashed, f"id {kind}, toxic int, words array<int>").toArrow().sort_by("id")
     words, toxic = [np.array(w.as_py(), np.int32).reshape(-1, 2) for w in rows["words"]], rows["toxic"].to_numpy()
     if len(set(toxic.tolist())) < 2:
-        raise ValueError("training needs labelled documents that are toxic and others that aren't")
+        raise TooFewLabels("training needs labelled documents that are toxic and others that aren't")
     return fit(words, toxic), docs.sparkSession.createDataFrame(rows.select(["id"])).distinct()
 
 
@@ -199,9 +203,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def score(docs: DataFrame, net: Network, text_col: str = "text", name: str = "score") -> DataFrame:
-    """Replace the text by its toxicity from 0 to 1.  Null and empty texts get the score of no words."""
+    """Replace the text, and a column called ``name``, by its toxicity from 0 to 1.  Null and empty texts get the score of no words."""
     shared = docs.sparkSession.sparkContext.broadcast(net)
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, name)]
     rows = docs.select(*(F.col(f"`{c}`") for c in others), text_or_empty(text_col).alias(text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,10 +222,16 @@ def score(docs: DataFrame, net: Network, text_col: str = "text", name: str = "sc
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all documents; ``flagged`` compares the score with the threshold of the document's language."""
+    """Score all documents; ``flagged`` compares the score with the threshold of the document's language.
+
+    Where no document, or every one, is labelled as toxic, nothing can be learned, and all scores are 0.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    net, fitted = learn(docs, labels)
+    try:
+        net, fitted = learn(docs, labels)
+    except TooFewLabels:
+        return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), F.lit(False).alias("flagged"))
     # Every text is scored once, for the thresholds and for the result.
     scored = save(score(docs, net), "toxicity")
     general, own = levels(scored, labels, fitted)
