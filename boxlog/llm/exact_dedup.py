@@ -5,8 +5,8 @@ polynomial whose coefficients are its UTF-8 bytes, modulo two primes.  Chunks ar
 each other, and the hash of two neighbours is ``left * base ** len(right) + right``, so a text of any length
 is hashed in fixed-size pieces.
 
-Texts with equal fingerprints are then compared.  Each chunk is a row keyed by fingerprint and position, and a
-group is confirmed when the smallest and the largest chunk at every position are the same.  Both are
+Texts whose fingerprint occurs more than once are then compared; all others are read, but not moved.  Each chunk is a
+row keyed by fingerprint and position, and a group is confirmed when the smallest and the largest chunk at every position are the same.  Both are
 aggregated before the shuffle: ten thousand copies in one task leave it as one row.  Should different texts
 ever share a fingerprint, that group is told apart by SHA-256.
 """
@@ -21,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import WHITE, kept_rows, save, text_or_empty
+from boxlog.llm.blocks import FILTER_TEXTS, WHITE, kept_rows, save, text_or_empty
+from boxlog.session import settings
 
 #: Two primes just below 2 ** 31; a byte times a power, summed over a chunk, stays exact in a double.
 PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1566083941)
 CHUNK = 4096
 COMPARED = 1 << 16
+#: Bytes that are hashed at once.  They take eight times the memory meanwhile.
+HASHED = 256 * CHUNK
 
 _POWERS = np.empty((CHUNK, 2))
 for _k in range(2):
@@ -44,13 +47,14 @@ def combine(left: tuple[int, int], right: tuple[int, int], right_length: int) ->
 
 
 def polynomial(data: bytes) -> tuple[int, int]:
-    """Hash ``data`` chunk by chunk; zero bytes put before the first chunk don't change its value."""
-    padded = np.zeros(-(-len(data) // CHUNK) * CHUNK)
-    padded[len(padded) - len(data):] = np.frombuffer(data, np.uint8)
-    chunks = (padded.reshape(-1, CHUNK) @ _POWERS).astype(np.int64) % np.array(PRIMES)
-    value = (0, 0)
-    for a, b in chunks.tolist():
-        value = combine(value, (a, b), CHUNK)
+    """Hash ``data`` chunk by chunk; the first chunk is the one that may be short."""
+    codes, short = np.frombuffer(data, np.uint8), len(data) % CHUNK
+    value = tuple((codes[:short] @ _POWERS[CHUNK - short:]).astype(np.int64) % np.array(PRIMES))
+    value = int(value[0]), int(value[1])
+    for k in range(short, len(data), HASHED):
+        chunks = (codes[k:k + HASHED].reshape(-1, CHUNK) @ _POWERS).astype(np.int64) % np.array(PRIMES)
+        for a, b in chunks.tolist():
+            value = combine(value, (a, b), CHUNK)
     return value
 
 
@@ -85,7 +89,18 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(digest, f"id {kind}, n_chars bigint, n_bytes bigint, fingerprint bigint, text_sha256 string")
 
 
-def _unequal(docs: DataFrame, text_col: str, bits: int) -> DataFrame:
+def _repeated(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The texts whose fingerprint occurs more than once, and perhaps a few others.
+
+    They are chosen by a hash of their ids, which spreads a large group of copies over all tasks.
+    """
+    copies = marks.groupBy("n_bytes", "fingerprint").agg(F.count("*").alias("copies")).where("copies > 1")
+    ids = save(marks.join(copies, ["n_bytes", "fingerprint"]).select(F.xxhash64("id").alias("id"), "copies"), "exact_dedup_repeated")
+    # Spark makes a filter only from tables under a condition, so this one is stated again.
+    return docs.select(F.xxhash64(F.col(id_col)).alias("id"), text_or_empty(text_col).alias("text")).join(ids.where("copies > 1"), "id", "left_semi").select("text")
+
+
+def _unequal(texts: DataFrame, bits: int) -> DataFrame:
     """The fingerprints that different texts share, found by comparing chunk by chunk."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +118,7 @@ def _unequal(docs: DataFrame, text_col: str, bits: int) -> DataFrame:
                 [*(pa.array(c, pa.int64()) for c in columns), pa.array(chunks, pa.binary())],
                 names=["n_bytes", "fingerprint", "at", "chunk"])
 
-    chunks = docs.select(text_or_empty(text_col)).mapInArrow(
-        cut, "n_bytes bigint, fingerprint bigint, at bigint, chunk binary")
+    chunks = texts.mapInArrow(cut, "n_bytes bigint, fingerprint bigint, at bigint, chunk binary")
     compared = chunks.groupBy("n_bytes", "fingerprint", "at").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
     return compared.where("low <> high").select("n_bytes", "fingerprint").distinct()
 
@@ -118,7 +132,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the fingerprint, which only tests need.
     """
     marks = save(fingerprints(docs, id_col, text_col, bits), "exact_dedup")
-    unequal = save(_unequal(docs, text_col, bits), "exact_dedup_unequal").withColumn("apart", F.lit(True))
+    with settings(docs.sparkSession, FILTER_TEXTS):
+        unequal = save(_unequal(_repeated(docs, marks, id_col, text_col), bits), "exact_dedup_unequal").withColumn("apart", F.lit(True))
     key = ["n_bytes", "fingerprint", "apart"]
     marks = marks.join(unequal, ["n_bytes", "fingerprint"], "left").withColumn(
         "apart", F.when(F.col("apart"), F.col("text_sha256")).otherwise(""))

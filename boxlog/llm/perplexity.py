@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import mix, save, spans, text_or_empty
+from boxlog.llm.blocks import FILTER_TEXTS, mix, save, spans, text_or_empty
 from boxlog.session import settings
 
 #: Characters in the longest n-grams.
@@ -42,9 +42,6 @@ SLACK = 0.5
 BLOCK = 1_000_000
 #: Words of 64 bits in the filter that tells which n-grams the model may hold.
 FILTER = 1 << 21
-#: Where texts are chosen by a join, Spark drops most others before it shuffles texts.  By default it does so for large tables only.
-FILTER_TEXTS = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-                "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB"}
 #: Mark the edges of a text; control characters in the text itself up to END count as OTHER.
 OTHER, START, END = 1, 2, 3
 

@@ -48,7 +48,7 @@ def test_empty_table(spark):
 
 def test_hashes_of_pieces_combine():
     rng = random.Random(1)
-    for n in (0, 1, 5, 4096, 4097, 20_000):
+    for n in (0, 1, 5, 4096, 4097, 20_000, ed.HASHED, ed.HASHED + 5000):
         data = rng.randbytes(n)
         cut = rng.randint(0, n)
         whole = tuple(sum(b * pow(base, n - 1 - i, p) for i, b in enumerate(data)) % p for base, p in zip(ed.BASES, ed.PRIMES)) if n < 5000 else ed.polynomial(data)
