@@ -42,6 +42,8 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 BASE = 3
+#: Matches whose places are added up together.  Appending copies a list, so one list of all matches would take quadratic time.
+TOGETHER = 128
 #: Stands for any text between two literal runs.
 GAP = "\n"
 
@@ -81,16 +83,26 @@ def _found(text: Column, rule: Rule) -> Column:
     value = (lambda m: F.length(F.regexp_replace(m, f"^{rule.value}", ""))) if rule.value else F.length
     steps = F.zip_with(F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)), matches, lambda gap, match: F.struct(
         F.length(gap).alias("gap"), F.length(match).alias("size"), value(match).alias("value")))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int>>")
 
     def add(sofar: Column, step: Column) -> Column:
         begin = sofar["end"] + step["gap"]
         end = begin + step["size"]
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         spans = F.when(step["value"] >= rule.least, F.concat(sofar["spans"], span)).otherwise(sofar["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"))
+        return F.struct(end.alias("end"), spans.alias("spans"), sofar["blocks"].alias("blocks"))
 
-    return F.aggregate(steps, start, add, lambda total: total["spans"])
+    def add_block(sofar: Column, block: Column) -> Column:
+        start = F.struct(sofar["end"].alias("end"), none.alias("spans"), sofar["blocks"].alias("blocks"))
+        return F.aggregate(block, start, add, lambda done: F.struct(
+            done["end"].alias("end"), F.concat(done["blocks"], F.array(done["spans"])).alias("blocks")))
+
+    def add_all(steps: Column) -> Column:
+        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(steps), F.lit(TOGETHER)), start,
+                           lambda sofar, at: add_block(sofar, F.slice(steps, at + 1, TOGETHER)), lambda total: F.flatten(total["blocks"]))
+
+    return F.transform(F.array(steps), add_all)[0]  # inside an array, so that the matches are found once, not for every block
 
 
 def _named(spans: Column, order: int, kind: str) -> Column:

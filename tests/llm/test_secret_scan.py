@@ -52,5 +52,11 @@ def test_matches_hold_the_trigrams_of_one_alternative(pattern, texts):
     assert bool(query) == (pattern not in (r"[a-z]+", r"x+yz"))
 
 
+def test_very_many_matches(spark):
+    text = "é token=abcdefghijklmnop x" * 20_000 + "0123456789abcdef" * 3
+    found = sc.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first().found
+    assert [(s.kind, s.start, s.end) for s in found if s.order < sc.BASE] == expected(text)
+
+
 def test_empty_table(spark):
     assert sc.find_secrets(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
