@@ -9,6 +9,7 @@ algorithm.  It is trained on labelled pages by gradient steps on the conditional
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -28,6 +29,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Tags whose text is never shown as part of the page.
 HIDDEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "svg", "textarea"}
+#: Tags that can stand in the head of a page.  Any other tag, and text, ends a head that has no end tag.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Tags that end an open one of the same kind, and how far up it may be.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+")
@@ -48,6 +51,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str], bool]] = []
+        self.names: Counter[str] = Counter()  # how many of each tag are open
         self.found: list[Block] = []
         self.text: list[str] = []
         self.linked = self.hidden = self.links = 0
@@ -60,9 +64,17 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def pop(self) -> None:
-        self.hidden -= self.open.pop()[0] in HIDDEN
+        tag = self.open.pop()[0]
+        self.names[tag] -= 1
+        self.hidden -= tag in HIDDEN
+
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -82,6 +94,7 @@ class _Blocks(HTMLParser):
         for name in ("class", "id", "role"):
             own.update(f"name {word}" for word in _NAME.findall((named.get(name) or "").lower()))
         self.open.append((tag, above | own, (main or "data-main" in named) and "data-rest" not in named))
+        self.names[tag] += 1
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -89,12 +102,14 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        if any(name == tag for name, _, _ in self.open):
+        if self.names[tag]:
             while self.open[-1][0] != tag:
                 self.pop()
             self.pop()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data.strip()) if self.links else 0

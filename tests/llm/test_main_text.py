@@ -32,6 +32,16 @@ def test_article_without_its_surroundings(spark, model):
     assert mt.extract(pages, model).columns == ["page_id", "other", "text"]
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><meta charset=x>", "<html><head><style>p{}</style>", ""])
+def test_a_head_without_an_end_stops_where_the_page_starts(start):
+    assert [b.text for b in mt.text_blocks(start + "<article><p>One.<p>Two.</article>")] == ["One.", "Two."]
+    assert [b.text for b in mt.text_blocks(start + "Some text<p>More")] == ["Some text", "More"]
+
+
+def test_end_tags_without_a_start_on_a_deep_page():
+    assert [b.text for b in mt.text_blocks("<div>" * 20_000 + "x</p>" * 20_000)] == ["x"] * 20_000
+
+
 def test_held_out_accuracy(model):
     right = total = 0
     for page in labelled_pages(200, seed=77):
