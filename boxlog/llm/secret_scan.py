@@ -8,6 +8,7 @@ candidates are searched with the expression.  A pattern without such trigrams is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kinds
 from re import _parser as parser
@@ -77,32 +78,37 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return [] if frozenset() in sets else sorted((s for s in sets if not any(o < s for o in sets)), key=sorted)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(blocks: Column) -> Column:
+    """Where each block begins: the sum of the lengths before it."""
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(blocks, start, lambda sofar, block: F.struct(
+        (sofar["end"] + block["end"]).alias("end"), F.concat(sofar["starts"], F.array(sofar["end"])).alias("starts")), lambda total: total["starts"])
+
+
 def _found(text: Column, rule: Rule) -> Column:
     """The spans of a rule's matches, in code points: the lengths between matches tell where they are."""
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     value = (lambda m: F.length(F.regexp_replace(m, f"^{rule.value}", ""))) if rule.value else F.length
     steps = F.zip_with(F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)), matches, lambda gap, match: F.struct(
         F.length(gap).alias("gap"), F.length(match).alias("size"), value(match).alias("value")))
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def add(sofar: Column, step: Column) -> Column:
         begin = sofar["end"] + step["gap"]
         end = begin + step["size"]
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         spans = F.when(step["value"] >= rule.least, F.concat(sofar["spans"], span)).otherwise(sofar["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"), sofar["blocks"].alias("blocks"))
-
-    def add_block(sofar: Column, block: Column) -> Column:
-        start = F.struct(sofar["end"].alias("end"), none.alias("spans"), sofar["blocks"].alias("blocks"))
-        return F.aggregate(block, start, add, lambda done: F.struct(
-            done["end"].alias("end"), F.concat(done["blocks"], F.array(done["spans"])).alias("blocks")))
-
-    def add_all(steps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("blocks"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(steps), F.lit(TOGETHER)), start,
-                           lambda sofar, at: add_block(sofar, F.slice(steps, at + 1, TOGETHER)), lambda total: F.flatten(total["blocks"]))
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
-    return F.transform(F.array(steps), add_all)[0]  # inside an array, so that the matches are found once, not for every block
+    blocks = _with(steps, lambda steps: F.transform(
+        F.sequence(F.lit(0), F.size(steps), F.lit(TOGETHER)), lambda at: F.aggregate(F.slice(steps, at + 1, TOGETHER), none, add)))
+    return _with(blocks, lambda blocks: F.flatten(F.zip_with(blocks, _starts(blocks), lambda block, first: F.transform(
+        block["spans"], lambda s: F.struct((s["start"] + first).alias("start"), (s["end"] + first).alias("end"))))))
 
 
 def _named(spans: Column, order: int, kind: str) -> Column:
