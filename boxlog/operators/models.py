@@ -215,14 +215,16 @@ def device_viewing_clusters(log: DataFrame, k: int = 6, seed: int = 7) -> DataFr
 # Purchase propensity.
 
 
-def purchase_training_table(log: DataFrame, offers: DataFrame | None = None) -> DataFrame:
-    """Per device: viewing features and whether it bought an offer (1.0) or not (0.0).
+def purchase_training_table(log: DataFrame, offers: DataFrame | None, cut: dt.date, daily: DataFrame | None = None,
+                            history_days: int = 21) -> DataFrame:
+    """Per device: features of the ``history_days`` before ``cut``, and whether it bought an offer from then on (1.0) or not (0.0).
 
-    With ``offers`` only purchases of catalogue offers count.  Purchase
-    counts are not features, so the label does not leak into them.
+    With ``offers`` only purchases of catalogue offers count.  ``daily`` is
+    the log's :func:`device_daily_activity`, if it is at hand.
     """
-    feats = device_features(log)
-    bought = profiles.priced_purchases(log).where(F.col("device_id").isNotNull())
+    daily = device_daily_activity(log) if daily is None else daily
+    feats = features_from_daily(daily, cut - dt.timedelta(days=history_days), cut)
+    bought = profiles.priced_purchases(log).where(F.col("device_id").isNotNull() & (utc_day("received_at") >= F.lit(cut)))
     if offers is not None:
         bought = bought.join(offers.select("offer_id"), "offer_id", "left_semi")
     buyers = bought.select("device_id").distinct().withColumn("bought", F.lit(1.0))
@@ -238,12 +240,26 @@ def fit_purchase_model(table: DataFrame):
     ]).fit(table)
 
 
-def offer_purchase_propensity(log: DataFrame, offers: DataFrame | None = None) -> DataFrame:
-    """Score each device's likelihood of buying an offer from its viewing mix (logistic regression)."""
-    data = purchase_training_table(log, offers).checkpoint()
-    scored = fit_purchase_model(data).transform(data)
-    return scored.select(
-        "device_id", vector_to_array("probability")[1].alias("propensity"), F.col("bought").cast("boolean").alias("bought"))
+def offer_purchase_propensity(log: DataFrame, offers: DataFrame | None = None, history_days: int = 21) -> DataFrame:
+    """Each device's likelihood of buying an offer in the week after the log, from its recent viewing.
+
+    The model (logistic regression) learns which devices bought in the log's
+    last week from what they did before it.  A device without recent lines is
+    scored as one without any activity.  ``propensity`` is null where the log
+    has no day before its last week to learn from.
+    """
+    daily = device_daily_activity(log).checkpoint()
+    last = daily.agg(F.max("day")).first()[0]
+    devices = daily.select("device_id").distinct()
+    cut = last - dt.timedelta(days=6) if last else None
+    if cut is None or daily.where(F.col("day") < F.lit(cut)).isEmpty():
+        return devices.select("device_id", F.lit(None).cast("double").alias("propensity"), F.lit(None).cast("boolean").alias("bought_last_week"))
+    train = purchase_training_table(log, offers, cut, daily, history_days).checkpoint()
+    end = last + dt.timedelta(days=1)
+    recent = features_from_daily(daily, end - dt.timedelta(days=history_days), end)
+    scored = fit_purchase_model(train).transform(devices.join(recent, "device_id", "left").fillna(0))
+    return scored.select("device_id", vector_to_array("probability")[1].alias("propensity")).join(
+        train.select("device_id", F.col("bought").cast("boolean").alias("bought_last_week")), "device_id", "left")
 
 
 # ---------------------------------------------------------------------------

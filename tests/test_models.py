@@ -138,11 +138,21 @@ def test_fault_classifier_scores_every_recent_device(spark, tables):
 
 def test_purchase_model_beats_chance_on_held_out_devices(spark, tables):
     log = read_box_log(spark, tables)
-    table = models.purchase_training_table(log, read_table(spark, tables, "vod_offers")).cache()
+    table = models.purchase_training_table(log, read_table(spark, tables, "vod_offers"), dt.date(2026, 3, 23)).cache()
     assert 0 < table.where("bought = 1").count() < table.count()
     assert _held_out_auc(table, "bought", models.fit_purchase_model) > 0.6
 
 
+def test_purchases_are_those_after_the_features(spark):
+    line = lambda device, code, pairs: f"s^1^{code}^2026-03-02 08:00:00^<d>{pairs}</d>^{device}"
+    buy = '<nv n="OfferId" v="O1"/><nv n="Price" v="4.99"/>'
+    log = make_log(spark, [line("early", 102, buy), line("late", 107, ""), line("other", 107, ""), line("late", 102, buy), line("new", 102, buy)], step_secs=86_400)
+    table = {r.device_id: (r.lines, r.purchases, r.bought) for r in models.purchase_training_table(log, None, dt.date(2026, 3, 5)).collect()}
+    assert table == {"early": (1, 1, 0.0), "late": (1, 0, 1.0), "other": (1, 0, 0.0)}
+    short = models.offer_purchase_propensity(log).collect()
+    assert {r.device_id for r in short} == {"early", "late", "other", "new"} and all(r.propensity is None for r in short)
+
+
 def test_propensity_scores_every_device(spark, tables):
     log = read_box_log(spark, tables)
     rows = models.offer_purchase_propensity(log, read_table(spark, tables, "vod_offers")).collect()
