@@ -11,6 +11,13 @@ from boxlog.sources.box_log import read_box_log
 from conftest import make_log
 
 
+def test_lines_delivered_late_are_merged(spark, data_root, tmp_path):
+    log, target = read_box_log(spark, f"{data_root}/sf0.001"), str(tmp_path / "late")
+    incremental.merge_log(spark, log.where("line_id % 7 <> 0 or received_at > timestamp'2026-03-20 00:00:00'"), target)
+    merged = incremental.merge_log(spark, log, target)
+    assert merged.count() == merged.select("line_id").distinct().count() == log.select("line_id").distinct().count()
+
+
 def test_lines_that_arrive_later_in_a_merged_slice_are_merged(spark, data_root):
     log = read_box_log(spark, f"{data_root}/sf0.001")
     target = run_dir(spark, "growing_log_test")
