@@ -11,11 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxlog.functions.attributes import has_attribute, last_nonempty_value
+from boxlog.functions.attributes import (
+    decimal_last_nonempty,
+    has_attribute,
+    int_last,
+    int_last_nonempty,
+    last_nonempty_value,
+    text_last,
+    text_last_nonempty,
+)
 from boxlog.functions.fields import parse_decimal, utc_day
 from boxlog.operators import analyses as an
 from boxlog.operators import profiles
-from boxlog.operators.decode import guard, select_events
+from boxlog.operators.decode import decode_payload, guard, select_events, split_log
+from boxlog.operators.tables import reject_reason
 
 # ---------------------------------------------------------------------------
 # Device registry.
@@ -40,11 +49,7 @@ def registry_intervals(registry: DataFrame) -> DataFrame:
     """
     versions = registry.dropDuplicates(["device_id", "updated_at"])
     w = Window.partitionBy("device_id").orderBy("updated_at")
-    return versions.select(
-        "device_id", "firmware", "household_id", "region_code",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-    )
+    return versions.select("*", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(w).alias("valid_to"))
 
 
 def firmware_rollout(registry: DataFrame) -> DataFrame:
@@ -73,23 +78,25 @@ def firmware_rollout(registry: DataFrame) -> DataFrame:
     return counted.where(F.col("devices") > 0)
 
 
-def firmware_at_arrival(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Attach the firmware of the registry version current when each line arrived (as-of join).
+def registered_at_arrival(lines: DataFrame, registry: DataFrame, columns: list[str], spread: int = 16) -> DataFrame:
+    """Add ``columns`` of the registry version that was current when each line arrived (null where there is none).
 
-    The registry is turned into non-overlapping validity intervals, so the
-    equi-join on ``device_id`` plus a range condition matches at most one
-    version per line.  Identical copies of a line are joined once and counted
-    back afterwards.
+    Versions are current until the next one of their device, so each line matches at most one.  The lines of a device are
+    dealt over ``spread`` keys and its few versions copied to each, so that a device with very many lines isn't one task.
     """
+    versions = registry_intervals(registry).select(
+        F.col("device_id").alias("registered_id"), "valid_from", "valid_to", *[F.col(c).alias(f"registered_{c}") for c in columns],
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("version_part"))
+    current = (
+        (F.col("device_id") == F.col("registered_id")) & (F.pmod(F.hash("received_at"), F.lit(spread)) == F.col("version_part"))
+        & (F.col("valid_from") <= F.col("received_at")) & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))))
+    return lines.join(versions, current, "left").select(*lines.columns, *[F.col(f"registered_{c}").alias(c) for c in columns])
+
+
+def firmware_at_arrival(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Attach the firmware registered when each line arrived; identical copies are joined once and counted."""
     distinct_lines = lines.groupBy("line_id", "device_id", "received_at").agg(F.count(F.lit(1)).alias("copies"))
-    iv = registry_intervals(registry)
-    cond = (
-        (distinct_lines["device_id"] == iv["device_id"])
-        & (iv["valid_from"] <= distinct_lines["received_at"])
-        & (iv["valid_to"].isNull() | (distinct_lines["received_at"] < iv["valid_to"]))
-    )
-    joined = distinct_lines.join(iv, cond, "left")
-    return joined.select(distinct_lines["line_id"], distinct_lines["device_id"], "received_at", "copies", "firmware")
+    return registered_at_arrival(distinct_lines, registry, ["firmware"])
 
 
 def bad_blocks_by_firmware(log: DataFrame, registry: DataFrame) -> DataFrame:
@@ -123,11 +130,7 @@ def device_health_by_firmware(log: DataFrame, registry: DataFrame) -> DataFrame:
     readings = [parse_decimal(last_nonempty_value("attrs", name)).alias(out) for name, out in HEALTH_READINGS.items()]
     bad = has_attribute("attrs", an.BAD_BLOCKS) & guard()
     lines = ev.select("line_id", "device_id", "received_at", *readings, bad.alias("bad"))
-    versions = registry_intervals(registry).withColumnRenamed("device_id", "registered_id")
-    current = (
-        (F.col("device_id") == F.col("registered_id")) & (F.col("valid_from") <= F.col("received_at"))
-        & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))))
-    tagged = lines.dropDuplicates(["line_id"]).join(versions, current, "left")
+    tagged = registered_at_arrival(lines.dropDuplicates(["line_id"]), registry, ["firmware", "region_code"])
     group = ["day", "firmware", "region_code"]
     outs = HEALTH_READINGS.values()
     per_device = tagged.groupBy(utc_day("received_at").alias("day"), "firmware", "region_code", "device_id").agg(
@@ -253,3 +256,70 @@ def top_programs_by_recordings(log: DataFrame, guide: DataFrame, k: int = 10) ->
         "rank", F.row_number().over(Window.orderBy(F.col("recordings").desc(), F.col("program_id").asc())).cast("int"))
     titled = ranked.join(guide.select("program_id", "title"), "program_id", "left")
     return titled.select("rank", "program_id", "title", "recordings").orderBy("rank")
+
+
+# ---------------------------------------------------------------------------
+# One wide table for reports.
+
+ENRICHED = ("line_id", "received_at", "event_code", "device_id", "guarded", "household_id", "model", "firmware", "region_code",
+            "duration", "channel_number", "channel_type", "channel_name", "power_state", "offer_id", "price", "offer_title",
+            "button_name", "program_id", "frequency", "program_title", "has_bad_blocks")
+
+
+def enriched_events(log: DataFrame, registry: DataFrame, lineup: DataFrame, offers: DataFrame, guide: DataFrame) -> DataFrame:
+    """Every usable line once, with its values, its box as registered at that time, and the names of what it refers to.
+
+    Values that an event code doesn't carry are null.  Copies of a line are dropped after decoding, when rows are narrow.  A line
+    whose box, channel, offer or program is unknown stays, with nulls.
+    """
+    split = split_log(log).where(F.col("event_code").isNotNull() & F.col("device_id").isNotNull())
+    events = decode_payload(split, ["line_id", "received_at", "event_code", "device_id"])
+    code = F.col("event_code")
+    tuning, purchase, recording = code == an.TUNING, code.isin(*an.PURCHASE), code.isin(*an.RECORDING)
+    rows = events.where(reject_reason(code, F.col("device_id"), F.col("bad_xml"), F.col("attrs")).isNull()).select(
+        "line_id", "received_at", "event_code", "device_id", guard().alias("guarded"),
+        F.when(tuning, int_last("attrs", "Duration")).when(recording, int_last_nonempty("attrs", "DurationSecs")).alias("duration"),
+        F.when(tuning, int_last("attrs", "ChannelNumber")).alias("channel_number"),
+        F.when(tuning, text_last("attrs", "ChannelType")).alias("channel_type"),
+        F.when(code == an.POWER, text_last("attrs", "PowerState")).alias("power_state"),
+        F.when(purchase, text_last("attrs", "OfferId")).alias("offer_id"),
+        F.when(purchase, decimal_last_nonempty("attrs", "Price")).alias("price"),
+        F.when(code == an.BUTTON, text_last_nonempty("attrs", "ButtonName")).alias("button_name"),
+        F.when(recording, text_last("attrs", "ProgramId")).alias("program_id"),
+        F.when(recording, text_last_nonempty("attrs", "Frequency")).alias("frequency"),
+        F.when(code == an.DIAGNOSTIC, has_attribute("attrs", an.BAD_BLOCKS)).alias("has_bad_blocks"))
+    rows = registered_at_arrival(rows.dropDuplicates(["line_id"]), registry, ["household_id", "model", "firmware", "region_code"])
+    for table, key, name, out in ((lineup, "channel_number", "channel_name", "channel_name"),
+                                  (offers, "offer_id", "title", "offer_title"), (guide, "program_id", "title", "program_title")):
+        rows = rows.join(table.groupBy(key).agg(F.min(name).alias(out)), key, "left")
+    return rows.select(*ENRICHED)
+
+
+# ---------------------------------------------------------------------------
+# Bills.
+
+
+def judged_purchases(log: DataFrame, registry: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each priced purchase once, with its household and currency, and the ``problem`` that keeps it from being billed, if any.
+
+    A purchase without a currency of its own has that of the offer.  ``problem`` is the first that applies: ``no_household``
+    (the box wasn't registered then), ``no_currency``, or ``unknown_currency`` (the catalogue has no offer in it).
+    """
+    bought = profiles.priced_purchases(log).dropDuplicates(["line_id"])
+    owned = registered_at_arrival(bought, registry, ["household_id"])
+    listed = offers.groupBy("offer_id").agg(F.min("currency").alias("offer_currency"))
+    currencies = offers.where(F.col("currency").isNotNull()).select(F.col("currency").alias("known_currency")).distinct()
+    priced = owned.join(listed, "offer_id", "left").withColumn(
+        "currency", F.coalesce(F.nullif("currency", F.lit("")), "offer_currency"))
+    problem = (
+        F.when(F.col("household_id").isNull(), "no_household").when(F.coalesce("currency", F.lit("")) == "", "no_currency")
+        .when(F.col("known_currency").isNull(), "unknown_currency"))
+    return priced.join(currencies, F.col("currency") == F.col("known_currency"), "left").select(
+        "line_id", "received_at", "device_id", "household_id", "offer_id", "price", "currency", problem.alias("problem"))
+
+
+def household_bills(judged: DataFrame) -> DataFrame:
+    """Per household, UTC month of arrival and currency: its purchases without a ``problem``, and their sum."""
+    month = F.trunc(utc_day("received_at"), "month").alias("month")
+    return judged.where(F.col("problem").isNull()).groupBy("household_id", month, "currency").agg(
+        F.count("*").alias("purchases"), F.sum("price").alias("amount"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.operators import audience, recordings
+from boxlog.operators import audience, outages, reach, recordings
 from boxlog.operators import enrich as ops
-from boxlog.session import job_dir
+from boxlog.session import job_dir, run_dir, shared_dir
 from boxlog.sources.box_log import read_box_log, read_table
 
 REGISTRY_COLUMNS = ("device_id", "household_id", "model", "firmware", "region_code", "activated_on", "updated_at", "status")
@@ -101,3 +101,48 @@ def recordings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each channel's schedule was recorded."""
     return recordings.recordings_by_channel(
         read_box_log(spark, tables_dir), read_table(spark, tables_dir, "airings"), read_table(spark, tables_dir, "channel_lineup"))
+
+
+def audience_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers of every broadcast who stay for the next one, switch or stop."""
+    shared_dir(spark)
+    return audience.audience_flow(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "airings"))
+
+
+def vod_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most boxes that streamed video on demand at once, per region and day."""
+    return audience.vod_peak_load(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
+
+
+def regional_outages(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """Hours in which less than ``share`` of a region's usual boxes reported."""
+    return outages.regional_outages(read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"), share)
+
+
+def channel_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels in the order that reaches most households soonest."""
+    shared_dir(spark)
+    return reach.channel_reach_plan(
+        read_box_log(spark, tables_dir), read_table(spark, tables_dir, "device_registry"), read_table(spark, tables_dir, "channel_lineup"))
+
+
+def enriched_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide event table and return it."""
+    out = out_dir or run_dir(spark, "enriched_events")
+    events = ops.enriched_events(read_box_log(spark, tables_dir), *[
+        read_table(spark, tables_dir, t) for t in ("device_registry", "channel_lineup", "vod_offers", "program_guide")])
+    events.write.parquet(out)
+    return spark.read.schema(events.schema).parquet(out)
+
+
+def household_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly bills; purchases that can't be billed are written to ``out_dir/unbilled``, each with its problem.
+
+    All purchases are written to ``out_dir/purchases`` first, so that both results come from one pass over the log.
+    """
+    out = out_dir or run_dir(spark, "household_bills")
+    judged = ops.judged_purchases(read_box_log(spark, tables_dir), *[read_table(spark, tables_dir, t) for t in ("device_registry", "vod_offers")])
+    judged.write.parquet(f"{out}/purchases")
+    judged = spark.read.schema(judged.schema).parquet(f"{out}/purchases")
+    judged.where(F.col("problem").isNotNull()).write.parquet(f"{out}/unbilled")
+    return ops.household_bills(judged)

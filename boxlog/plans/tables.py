@@ -9,11 +9,14 @@ re-running the decode.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxlog.functions.xml import ATTRIBUTES
 from boxlog.operators import profiles, tables
 from boxlog.operators.decode import DECODED_COLUMNS, decoded_table
+from boxlog.operators.pseudonyms import pseudonymise
 from boxlog.session import run_dir
 from boxlog.sources.box_log import BOX_LOG_SCHEMA, read_box_log
 
@@ -203,3 +206,14 @@ def viewing_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours for which a collector delivered no file."""
     return profiles.collector_gaps(_log(spark, tables_dir))
+
+
+def pseudonymised_log(spark: SparkSession, tables_dir: str, secret: bytes | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the log with pseudonyms for device ids and return it.
+
+    Pass the same ``secret`` to get the same pseudonyms again.  Without one, a random secret is used and forgotten, so nobody
+    can link the copy to the log or to other copies.
+    """
+    out = out_dir or run_dir(spark, "pseudonymised_log")
+    pseudonymise(read_box_log(spark, tables_dir), secret or secrets.token_bytes(32)).write.parquet(out)
+    return spark.read.schema(BOX_LOG_SCHEMA).parquet(out)
