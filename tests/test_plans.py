@@ -82,6 +82,14 @@ def test_no_cartesian_products(spark, tables_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware])
+def test_registry_copies_are_not_broadcast(spark, tables_dir, job):
+    plan = _plan(job(spark, tables_dir), "extended")
+    physical = plan[plan.index("== Physical Plan =="):].splitlines()
+    joins = [line for line in physical if "Join" in line and "version_part" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 CORE = ["top_devices_by_duration", "top_channels_by_duration", "live_tv_events_by_device", "live_tv_device_total",
         "power_state_events_by_device", "power_state_device_totals", "max_price_by_offer", "duration_extremes",
         "junk_records", "junk_record_total", "devices_by_button", "button_press_counts", "durations_by_program",
