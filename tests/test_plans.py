@@ -82,7 +82,7 @@ def test_no_cartesian_products(spark, tables_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware])
+@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware])
 def test_registry_copies_are_not_broadcast(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):].splitlines()
