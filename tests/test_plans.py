@@ -14,8 +14,9 @@ import re
 import pytest
 
 from boxlog.operators import sessions as ops
+from boxlog.operators.enrich import judged_purchases
 from boxlog.plans import analyses, enrich, sessions, tables
-from boxlog.sources.box_log import read_box_log
+from boxlog.sources.box_log import read_box_log, read_table
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,11 @@ def test_no_cartesian_products(spark, tables_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware])
+def _judged_purchases(spark, tables_dir):
+    return judged_purchases(*[read_table(spark, tables_dir, t) for t in ("box_log", "device_registry", "vod_offers")])
+
+
+@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware, _judged_purchases])
 def test_registry_copies_are_not_broadcast(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):].splitlines()
