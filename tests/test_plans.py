@@ -87,7 +87,8 @@ def _judged_purchases(spark, tables_dir):
     return judged_purchases(*[read_table(spark, tables_dir, t) for t in ("box_log", "device_registry", "vod_offers")])
 
 
-@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware, _judged_purchases])
+@pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware, _judged_purchases,
+                                 enrich.regional_outages])
 def test_registry_copies_are_not_broadcast(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):].splitlines()
