@@ -88,7 +88,7 @@ def _judged_purchases(spark, tables_dir):
 
 
 @pytest.mark.parametrize("job", [enrich.bad_blocks_by_firmware, enrich.device_health_by_firmware, _judged_purchases,
-                                 enrich.regional_outages])
+                                 enrich.regional_outages, enrich.vod_peak_load])
 def test_registry_copies_are_not_broadcast(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir), "extended")
     physical = plan[plan.index("== Physical Plan =="):].splitlines()
