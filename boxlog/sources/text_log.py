@@ -13,10 +13,13 @@ LOG_SCHEMA = "line_id BIGINT, received_at TIMESTAMP, source_file STRING, line ST
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
-    """All imported rows with their ``batch``.  A batch that was written again after a failure counts once, as written last."""
+    """All imported rows with their ``batch``.  A batch that was written again after a failure counts once, as written last.
+
+    The list of batches, a few numbers each, is broadcast: shuffled by batch, all rows of one would be a single task's.
+    """
     rows = spark.read.schema(f"{LOG_SCHEMA}, batch BIGINT, written BIGINT").parquet(path)
     last = rows.groupBy("batch").agg(F.max("written").alias("written"))
-    return rows.join(last, ["batch", "written"]).drop("written")
+    return rows.join(F.broadcast(last), ["batch", "written"]).drop("written")
 
 
 def import_text_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import golden
 from boxlog.operators import analyses
-from boxlog.session import run_dir
+from boxlog.session import run_dir, settings
 from boxlog.sources.text_log import import_text_logs
 from conftest import make_log
+from pyspark.sql import functions as F
 
 
 def test_each_file_is_imported_once(spark, tmp_path):
@@ -26,6 +29,28 @@ def test_each_file_is_imported_once(spark, tmp_path):
     assert all(r.source_file.endswith((".log",)) and r.received_at for r in second.values())
 
 
+def test_imported_rows_are_not_shuffled_by_batch(spark, tmp_path):
+    (tmp_path / "a.log").write_text("x^1\nx^2\n")
+    log = import_text_logs(spark, str(tmp_path), run_dir(spark, "text_log_test"))
+    out = io.StringIO()
+    # A table of any size: Spark doesn't choose a broadcast by itself.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), contextlib.redirect_stdout(out):
+        log.explain()
+    joins = [line for line in out.getvalue().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+
+
+def test_a_batch_written_again_counts_once(spark, tmp_path):
+    target = run_dir(spark, "text_log_test")
+    (tmp_path / "a.log").write_text("x^1\nx^2\n")
+    before = import_text_logs(spark, str(tmp_path), target)
+    rows = before.collect()
+    # Made up for the test: what a failed attempt at the first batch left behind.
+    before.withColumns({"batch": F.lit(0).cast("bigint"), "written": F.lit(1).cast("bigint")}).write.mode("append").partitionBy(
+        "batch", "written").parquet(f"{target}/log")
+    assert sorted(import_text_logs(spark, str(tmp_path), target).collect()) == sorted(rows)
+
+
 def test_analyses_agree_on_text_and_table(spark, tmp_path):
     (tmp_path / "log.txt").write_text("\n".join(golden.GOLDEN_LINES) + "\n")
     log = import_text_logs(spark, str(tmp_path), run_dir(spark, "text_log_test"))
