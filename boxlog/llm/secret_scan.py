Secret scan: shuffle the texts of candidates only

Symptom: The secret scan (document_secrets) shuffled every text to join it with the list of candidates, although about 2 % of the documents are candidates.
Evidence: Over 0.51 GB of documents, 569 MB were written to the shuffle and read again, 563 MB of them texts for that join.
Fix: A Bloom filter of the candidates drops other texts before the shuffle. Patterns without trigrams are searched where the text is read, and only the places of matches are joined. Neither join broadcasts a list that grows with the documents.
Effect: at 0.6 GB of input CPU 422 -> 454 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 2601 -> 2436 s, shuffle 6.95 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.14 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 261 -> 236 s, shuffle 0.20 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -4,6 +4,9 @@ Every text that matches a pattern holds certain runs of three characters.  From
 alternatives, each a set of such trigrams.  The index posts every document under the trigrams it holds; a
 document is a candidate for a rule when the postings of all trigrams of one alternative have it.  Only
 candidates are searched with the expression.  A pattern without such trigrams is searched in every text.
+
+Texts are long and few of them are candidates, so only theirs are shuffled to meet the index.  Patterns that every
+text is searched for are searched where the text is read, and only the places of their matches move on.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlog.llm.blocks import text_or_empty
+from boxlog.llm.blocks import FILTER_TEXTS, save, text_or_empty, unused
+from boxlog.session import settings
 
 #: More alternatives than this are cut back to shorter, less selective ones.
 MOST_ALTERNATIVES = 64
@@ -45,6 +49,9 @@ RULES = (
 BASE = 3
 #: Matches whose places are added up together.  Appending copies a list, so one list of all matches would take quadratic time.
 TOGETHER = 128
+#: The list of candidates grows with the documents, so it isn't broadcast.  Tasks that read texts get a Bloom filter of it instead,
+#: which has 1 MB at any size.  It suits about a million candidates; with many more, other texts are shuffled too.
+CHOOSE_TEXTS = FILTER_TEXTS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 #: Stands for any text between two literal runs.
 GAP = "\n"
 
@@ -116,6 +123,14 @@ def _named(spans: Column, order: int, kind: str) -> Column:
         s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+
+
 def postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The inverted index of the given trigrams: a row for each of them and each document that holds it."""
     lower = docs.select(F.col(id_col).alias("id"), F.inline(F.array(F.struct(F.lower(text_or_empty(text_col)).alias("text")))))
@@ -133,23 +148,38 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "
     return whole.where("bits = every").groupBy("id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def indexed_spans(texts: DataFrame, named: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The spans that the candidates in ``named`` hold of the kinds they are named for, by ``row`` and ``digest`` of the text."""
+    # Spark drops other texts before the shuffle only if the table that chooses them is under a condition.
+    chosen = texts.join(named.where(F.size("kinds") > 0), texts["row"] == named["id"])
+    each = [_named(F.when(F.array_contains("kinds", rule.kind), _found(F.col("text"), rule)), order, rule.kind)
+            for order, rule in enumerate(rules) if trigram_query(rule.pattern)]
+    return chosen.select("row", _digest(F.col("text")).alias("digest"), F.concat(_no_spans(), *each).alias("spans")).dropDuplicates(["row", "digest"])
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The spans of all secrets in each text: ``found`` has a start and end for every match of every kind.
 
     Positions are code points, the end exclusive, in the order of start and then of ``rules``.  The text is dropped,
-    all other columns stay, but one called ``found`` is replaced.  Null and empty texts have no secrets.  Rows that share an id, null too, are searched for
-    the kinds that any of them may hold.  Finding the spans of one text takes memory for all its matches.
+    all other columns stay, but one called ``found`` is replaced.  Null and empty texts have no secrets.  Rows may share
+    an id or have none.  Finding the spans of one text takes memory for all its matches.  The candidates and the spans
+    found in them are saved at once; the other patterns are searched when the result is read.
     """
-    named = candidates(docs, rules, id_col, text_col).withColumnRenamed("id", "_id").withColumnRenamed("kinds", "_kinds")
-    joined = docs.join(named, docs[id_col].eqNullSafe(named["_id"]), "left")
-    text, each = text_or_empty(docs[text_col]), []
-    for order, rule in enumerate(rules):
-        spans = _found(text, rule)
-        if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains(named["_kinds"], rule.kind), spans)
-        each.append(_named(spans, order, rule.kind))
-    others = [docs[c] for c in docs.columns if c not in (text_col, "found")]
-    return joined.select(*others, F.inline(F.array(F.struct(F.array_sort(F.concat(*each)).alias("found")))))
+    text = text_or_empty(docs[text_col])
+    # The number spreads rows over tasks, also those without an id.  The digest says for certain which text was searched.
+    number, digest = F.xxhash64(docs[id_col], text), _digest(text)
+    texts = docs.select(number.alias("row"), text.alias("text"))
+    named = save(candidates(texts, rules, "row", "text"), "secret_scan_candidates")
+    with settings(docs.sparkSession, CHOOSE_TEXTS):
+        indexed = save(indexed_spans(texts, named, rules), "secret_scan_spans")
+
+    row, sha, rest = (unused(name, docs) for name in ("_row", "_digest", "_spans"))
+    each = [_named(_found(text, rule), order, rule.kind) for order, rule in enumerate(rules) if not trigram_query(rule.pattern)]
+    others = [c for c in docs.columns if c not in (text_col, "found")]
+    searched = docs.select(*(docs[c] for c in others), number.alias(row), digest.alias(sha), F.concat(_no_spans(), *each).alias(rest))
+    joined = searched.join(indexed.hint("merge"), (searched[row] == indexed["row"]) & (searched[sha] == indexed["digest"]), "left")
+    found = F.array_sort(F.concat(searched[rest], F.coalesce(indexed["spans"], _no_spans())))
+    return joined.select(*(searched[c] for c in others), F.inline(F.array(F.struct(found.alias("found")))))
 
 
 def _listed(found: Column) -> Column:

@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxlog.llm import secret_scan as sc
+from boxlog.session import settings
 
 SCHEMA = "doc_id bigint, text string, found string"
 TEXTS = [None, "", "password = 'abcdefghijkl'", "Token: short token=api_key:abcdefghijklmnop", "é😀 SECRET:  \"0123456789abcdef0123\" x",
@@ -60,3 +62,31 @@ def test_very_many_matches(spark):
 
 def test_empty_table(spark):
     assert sc.find_secrets(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    ids = [None, None, 7, 7, 7, 7, 8]
+    texts = ["token=abcdefghijklmnop", "x token=abcdefghijklmnop", "AKIA" + "A1" * 7, "AKIA" + "A1" * 7, "0123456789abcdef", None, ""]
+    docs = spark.createDataFrame([(i, t, str(k)) for k, (i, t) in enumerate(zip(ids, texts, strict=True))], "doc_id bigint, text string, place string")
+    rows = sorted(sc.find_secrets(docs.withColumn("nothing", F.lit(None))).collect(), key=lambda row: row.place)
+    assert [(r.doc_id, r.nothing, [(s.kind, s.start, s.end) for s in r.found]) for r in rows] == [(i, None, expected(t)) for i, t in zip(ids, texts, strict=True)]
+
+
+def _joined_columns(plan):
+    """The columns on both sides of all joins of an optimized plan."""
+    below = [plan.children().apply(k) for k in range(plan.children().size())]
+    here = [child.output().apply(k).name() for child in below for k in range(child.output().size())] if plan.nodeName() == "Join" else []
+    return here + [name for child in below for name in _joined_columns(child)]
+
+
+def test_only_texts_of_candidates_are_shuffled(spark, tmp_path):
+    spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    columns = _joined_columns(sc.find_secrets(docs)._jdf.queryExecution().optimizedPlan())
+    assert "doc_id" in columns and "text" not in columns
+
+    texts = docs.select(F.col("doc_id").alias("row"), "text")
+    sc.candidates(texts, id_col="row").write.parquet(f"{tmp_path}/named")
+    with settings(spark, sc.CHOOSE_TEXTS):
+        plan = sc.indexed_spans(texts, spark.read.parquet(f"{tmp_path}/named"))._jdf.queryExecution().executedPlan().toString()
+    assert "might_contain" in plan and "Broadcast" not in plan
